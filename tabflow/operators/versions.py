@@ -1,0 +1,123 @@
+"""The model registry, and scoring with several of its versions at once.
+
+A registry is a table with one row per version: ``model_id``, ``saved_at``, ``intercept``,
+``weights``, a ``<column>_fill`` per filled column and a ``<column>_vocab`` per category. Versions
+are compiled into expressions, so scoring with all of them takes one scan and no join.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from datetime import datetime
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from tabflow.functions.dates import instant
+from tabflow.functions.numeric import predicted_class, sigmoid
+from tabflow.operators.classifier import Classifier, Coefficients, with_scores
+from tabflow.operators.encoding import FeatureEncoder
+from tabflow.operators.features import FeatureSpec
+from tabflow.sources.tables import small_table
+
+# Each version adds its own expression to a plan.
+MAX_VERSIONS = 256
+
+
+@dataclass(frozen=True)
+class ModelVersion:
+    """A classifier as the registry knows it. The greatest id is the current one."""
+
+    model_id: int
+    saved_at: datetime
+    classifier: Classifier
+
+    @property
+    def id_column(self) -> Column:
+        """The id as the column ``model_id``."""
+        return F.lit(self.model_id).cast("bigint").alias("model_id")
+
+
+def current_version(registry: DataFrame, spec: FeatureSpec) -> ModelVersion:
+    """The version with the greatest id."""
+    return all_versions(registry.orderBy(F.desc("model_id")).limit(1), spec)[0]
+
+
+def all_versions(registry: DataFrame, spec: FeatureSpec) -> list[ModelVersion]:
+    """Every version, by rising id. Too many for one plan is an error, never a partial list."""
+    rows = registry.take(MAX_VERSIONS + 1)
+    if not rows:
+        raise ValueError("The registry holds no model")
+    if len(rows) > MAX_VERSIONS:
+        raise ValueError(f"Filter the registry to at most {MAX_VERSIONS} versions at a time")
+    return [_from_row(row, spec) for row in sorted(rows, key=lambda row: row.model_id)]
+
+
+def registry_entry(spark: SparkSession, version: ModelVersion) -> DataFrame:
+    """The version as a row to append to a registry."""
+    encoder, coefficients = version.classifier.encoder, version.classifier.coefficients
+    if too_long := [name for name in encoder.spec.categories if name not in encoder.listed]:
+        raise ValueError(f"Vocabularies too long for a registry row: {', '.join(too_long)}")
+    columns = {
+        "model_id bigint": version.model_id,
+        "saved_at timestamp_ntz": version.saved_at,
+        "intercept double": coefficients.intercept,
+        "weights array<double>": list(coefficients.weights),
+    }
+    for name, fill in {**encoder.means, **encoder.spec.constant_fills}.items():
+        columns[f"{name}_fill {'string' if isinstance(fill, str) else 'double'}"] = fill
+    for name, values in encoder.listed.items():
+        columns[f"{name}_vocab array<string>"] = list(values)
+    return small_table(spark, [tuple(columns.values())], ", ".join(columns))
+
+
+def score_with_each(rows: DataFrame, versions: Sequence[ModelVersion]) -> DataFrame:
+    """One row per scorable row and version, with ``model_id`` and ``margin``."""
+    first = versions[0].classifier
+    margins = [F.struct(v.id_column, v.classifier.margin().alias("margin")) for v in versions]
+    prepared = first.encoder.prepare(rows.where(first.spec.is_scorable()))
+    return prepared.select(*rows.columns, F.inline(F.array(*margins)))
+
+
+def score_as_of(rows: DataFrame, versions: Sequence[ModelVersion], time: str) -> DataFrame:
+    """Score each row with the version saved last at its time; all null before the first one."""
+    first = versions[0].classifier
+    newest_first = sorted(versions, key=lambda v: (v.saved_at, v.model_id), reverse=True)
+    available = [F.when(F.col(time) >= instant(v.saved_at), v.id_column) for v in newest_first]
+    margin = F.when(~first.spec.is_scorable(), None)
+    for version in newest_first:
+        margin = margin.when(F.col("model_id") == version.model_id, version.classifier.margin())
+    assigned = first.encoder.prepare(rows).withColumn("model_id", F.coalesce(*available))
+    scored = with_scores(assigned, margin)
+    return scored.select(*rows.columns, "model_id", "margin", "probability", "prediction")
+
+
+def version_changes(rows: DataFrame, versions: Sequence[ModelVersion], key: str) -> DataFrame:
+    """How predictions move from each version to the next. Rows with one key must be copies."""
+    first = versions[0].classifier
+    probabilities = [sigmoid(v.classifier.margin()).alias(f"p{i}") for i, v in enumerate(versions)]
+    prepared = first.encoder.prepare(rows.where(first.spec.is_scorable()))
+    scored = prepared.select(key, *probabilities).distinct()
+
+    steps = []
+    for position, (previous, version) in enumerate(pairwise(versions)):
+        before, after = F.col(f"p{position}"), F.col(f"p{position + 1}")
+        flip, change = predicted_class(after) - predicted_class(before), F.abs(after - before)
+        ids = [version.id_column, previous.id_column]
+        counts = [F.count("*"), F.count_if(flip > 0), F.count_if(flip < 0)]
+        steps.append(F.struct(*ids, *counts, F.avg(change), F.max(change)))
+    named = F.array(*steps).cast(
+        "array<struct<model_id: bigint, previous_model_id: bigint, row_count: bigint,"
+        " flips_up: bigint, flips_down: bigint, mean_change: double, max_change: double>>"
+    )
+    return scored.agg(named.alias("steps")).select(F.inline("steps"))
+
+
+def _from_row(row: Row, spec: FeatureSpec) -> ModelVersion:
+    encoder = FeatureEncoder(
+        replace(spec, constant_fills={name: row[f"{name}_fill"] for name in spec.constant_fills}),
+        means={name: row[f"{name}_fill"] for name in spec.mean_fills},
+        listed={name: row[f"{name}_vocab"] for name in spec.categories},
+    )
+    classifier = Classifier(encoder, Coefficients(row.intercept, row.weights))
+    return ModelVersion(row.model_id, row.saved_at, classifier)
