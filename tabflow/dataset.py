@@ -17,12 +17,12 @@ from tabflow.sources.csv_files import read_csv
 class Dataset:
     """How a raw CSV table is read, turned into features, split and fitted.
 
-    Without a ``layout``, column types are inferred. See ``read_csv`` for ``multi_line``.
+    Without a ``layout``, column types are inferred. See ``read_csv`` for ``line_breaks``.
     """
 
     spec: FeatureSpec
     layout: Layout | None = None
-    multi_line: bool = True
+    line_breaks: bool = True
     holdout: Holdout = Holdout()
     budget: FitBudget = FitBudget()
 
@@ -39,4 +39,4 @@ class Dataset:
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The raw rows at a path."""
-        return read_csv(spark, path, self.layout, self.multi_line)
+        return read_csv(spark, path, self.layout, self.line_breaks)

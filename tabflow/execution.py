@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -21,8 +22,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that one's last tasks do not leave the cluster idle."""
+    in_job_group = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        started = [pool.submit(copy_context().run, action) for action in in_job_group]
         return [action.result() for action in started]
 
 

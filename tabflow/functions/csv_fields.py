@@ -10,48 +10,55 @@ from pyspark.sql import functions as F
 
 from tabflow.functions.numeric import finite_or_null
 
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-_WHOLE_LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
-_NEXT_FIELD = rf"\G({_FIELD}),"
-_INTEGER = r"\A[+-]?[0-9]++\z"
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+# Directly after the last match: a field's content, in quotes or free of them, and its comma.
+_NEXT_FIELD = r'\G("?+)((?<=")[^"]*+(?:""[^"]*+)*+|[^",]*+)\1,'
+# No line holds a line break, so it can stand for the end of one.
+_END = "\n"
+_INTEGER = r"\A[+-]?\d++\z"
+_DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 # From narrow to wide: text that fits one of these types fits all later ones.
 FIELD_TYPES = ("int", "bigint", "double", "string")
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields, still in their quotes; null if its quoting is broken."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
-    return F.when(line.rlike(_WHOLE_LINE), fields)
+    """The line's fields without their outer quotes, followed by an end mark.
+
+    Splitting stops where the quoting is broken, so the mark is there only if the line is sound.
+    """
+    return F.regexp_extract_all(F.concat(line, F.lit(f",{_END},")), F.lit(_NEXT_FIELD), 2)
+
+
+def field_count(fields: Column) -> Column:
+    """The number of fields that ``split_fields`` found; null if the line's quoting is broken."""
+    return F.when(F.try_element_at(fields, F.lit(-1)) == _END, F.size(fields) - 1)
 
 
-def unquote(field: Column) -> Column:
-    """A field's text without its outer quotes and with inner quotes undoubled."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def has_odd_quotes(line: Column) -> Column:
+    """True for a line that opens or closes a quoted field with a line break in it."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
 
 
-def header_names(line: Column) -> Column:
-    """The names in a header line, verbatim; null if there is no readable header."""
-    return F.transform(split_fields(line), unquote)
+def field_text(field: Column) -> Column:
+    """The text that a field stands for: its inner quotes are no longer doubled."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
-def parse_as(text: Column, type_name: str) -> Column:
-    """The text as one of ``FIELD_TYPES``; null if it is empty or does not fit.
+def parse_as(field: Column, type_name: str) -> Column:
+    """The field as one of ``FIELD_TYPES``; null if it is empty or does not fit.
 
     A plain cast is too lenient: it accepts outer spaces, ``NaN``, ``1d`` and hexadecimal floats.
     """
     if type_name == "string":
-        return F.when(text != "", text)
+        return F.when(field != "", field_text(field))
     if type_name == "double":
-        return F.when(text.rlike(_DECIMAL), finite_or_null(text.try_cast("double")))
+        return F.when(field.rlike(_DECIMAL), finite_or_null(field.try_cast("double")))
     if type_name in FIELD_TYPES:
-        return F.when(text.rlike(_INTEGER), text.try_cast(type_name))
+        return F.when(field.rlike(_INTEGER), field.try_cast(type_name))
     raise ValueError(f"Deliveries can hold {', '.join(FIELD_TYPES)}, but not {type_name}")
 
 
-def narrowest_type(text: Column) -> Column:
-    """The position in ``FIELD_TYPES`` of the first type the text fits; null if it is empty."""
-    fits = [F.when(parse_as(text, name).isNotNull(), at) for at, name in enumerate(FIELD_TYPES)]
+def narrowest_type(field: Column) -> Column:
+    """The position in ``FIELD_TYPES`` of the first type the field fits; null if it is empty."""
+    fits = [F.when(parse_as(field, name).isNotNull(), at) for at, name in enumerate(FIELD_TYPES)]
     return F.coalesce(*fits)

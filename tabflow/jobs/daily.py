@@ -11,6 +11,8 @@ from tabflow.jobs.export import export_csv
 from tabflow.jobs.preprocess import preprocess
 from tabflow.jobs.train import Training, train
 from tabflow.passengers import DATASET
+from tabflow.schema import Layout
+from tabflow.sources.csv_files import read_csv
 from tabflow.sources.files import read_json, write_json
 from tabflow.sources.tables import read_table, small_table
 
@@ -61,7 +63,7 @@ class Workflow:
             self.spark, paths.model_table, paths.input, paths.model, paths.predictions, self.dataset
         )
 
-    def export(self) -> list[DataFrame]:
+    def export(self) -> list[Layout]:
         """Replace the CSV copies of the readable table and of the report."""
         spark, paths = self.spark, self.paths
         return run_together(
@@ -74,13 +76,16 @@ class Workflow:
         """Run all three steps, and return one row that counts the written outputs."""
         self.preprocess()
         training = self.train()
-        readable_csv, report_csv = self.export()
-        model_table = read_table(self.spark, self.paths.model_table)
+        readable_layout, report_layout = self.export()
+        spark, paths = self.spark, self.paths
         readable_rows, model_rows, report_rows = run_together(
-            self.spark, readable_csv.count, model_table.count, report_csv.count
+            spark,
+            lambda: read_csv(spark, paths.readable_csv, readable_layout).count(),
+            lambda: read_table(spark, paths.model_table).count(),
+            lambda: read_csv(spark, paths.predictions_csv, report_layout).count(),
         )
         return small_table(
-            self.spark,
+            spark,
             [(readable_rows, model_rows, training.test_rows, report_rows, training.auc)],
             "readable_rows bigint, model_rows bigint, test_rows bigint, report_rows bigint,"
             " auc double",

@@ -1,13 +1,17 @@
 """Handing stored tables to tools that read CSV."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from tabflow.schema import Layout
 from tabflow.sources.csv_files import write_csv
 from tabflow.sources.tables import read_table
 
 
 def export_csv(
     spark: SparkSession, table_path: str, csv_path: str, single_file: bool = True
-) -> DataFrame:
-    """Replace a folder with a Parquet table as headed CSV, nested columns as text."""
+) -> Layout:
+    """Replace a folder with a Parquet table as headed CSV, nested columns as text.
+
+    Returns the layout with which ``read_csv`` gets the rows back.
+    """
     return write_csv(read_table(spark, table_path), csv_path, single_file)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabflow.execution import cached, run_together
 from tabflow.operators.checks import Rule, separate_invalid
-from tabflow.operators.deliveries import accepted_records, check_files, read_lines, rejected_records
+from tabflow.operators.deliveries import accepted_records, check_files, rejected_records
 from tabflow.passengers import LAYOUT, PASSENGER_RULES
 from tabflow.schema import Layout
+from tabflow.sources.lines import read_lines
 from tabflow.sources.tables import replace_table
 
 

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tabflow.execution import run_together
+from tabflow.functions.generators import stack_columns
 from tabflow.functions.numeric import log_loss
+from tabflow.functions.windows import sum_before
 from tabflow.operators.classifier import Classifier, FitBudget
 from tabflow.operators.joins import look_up
 from tabflow.operators.metrics import evaluate
-from tabflow.operators.ordering import sum_before
-from tabflow.operators.profile import stack_columns
-from tabflow.operators.versions import ModelVersion, current_version, registry_entry
+from tabflow.operators.registry import ModelVersion
 from tabflow.passengers import FEATURES, booked_features
 from tabflow.sources.scratch import stored
 from tabflow.sources.tables import small_table, write_table
@@ -50,9 +50,9 @@ def retrain_and_promote(
     a challenger that lost has no ``model_id``.
     """
     spark = passengers.sparkSession
-    current = current_version(registry, FEATURES)
+    current = ModelVersion.current(registry, FEATURES)
     training, recent = _training_and_recent(passengers, bookings, outcomes, rule.recent_share)
-    challenger = Classifier.fit(training, FEATURES, FitBudget(max_iterations=100))
+    challenger = Classifier.fit(stored(training), FEATURES, FitBudget(max_iterations=100))
 
     scored = recent.withColumn("label", F.col(FEATURES.label))
     for role, classifier in zip(_ROLES, (current.classifier, challenger)):
@@ -76,7 +76,7 @@ def retrain_and_promote(
     new_id = current.model_id + 1 if promoted else None
     if promoted:
         version = ModelVersion(new_id, datetime.now(UTC).replace(tzinfo=None), challenger)
-        write_table(registry_entry(spark, version), publish_path, mode="append")
+        write_table(version.to_entry(spark), publish_path, mode="append")
 
     def measures(result: Row) -> tuple:
         return result.rows, result.log_loss, result.auc, result.accuracy

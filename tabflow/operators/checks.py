@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabflow.functions.numeric import is_finite
 from tabflow.functions.text import names_where
-from tabflow.operators.ordering import RANGE, in_ranges
+from tabflow.operators.ordering import RANGE, in_ranges, task_per_range
 from tabflow.schema import require_columns, verbatim
 from tabflow.sources.scratch import stored
 
@@ -103,7 +103,7 @@ def key_findings(rows: DataFrame, key: str) -> DataFrame:
     )
     next_in_range = F.lead("id").over(Window.partitionBy(RANGE).orderBy("id"))
     range_ends = ids.groupBy(RANGE).agg(F.min("id").alias("first"), F.max("id").alias("id"))
-    neighbours = ids.select("id", next_in_range.alias("next")).unionByName(
+    neighbours = task_per_range(ids).select("id", next_in_range.alias("next")).unionByName(
         range_ends.select("id", F.lead("first").over(Window.orderBy(RANGE)).alias("next"))
     )
     gaps = neighbours.where(F.col("next") - 1 > F.col("id")).select(

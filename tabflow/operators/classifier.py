@@ -12,7 +12,6 @@ from tabflow.functions.numeric import predicted_class, sigmoid
 from tabflow.operators.encoding import FeatureEncoder, model_table
 from tabflow.operators.features import FeatureSpec
 from tabflow.sources.files import read_json, write_json
-from tabflow.sources.scratch import stored
 
 _COEFFICIENTS_FILE = "_coefficients.json"
 
@@ -24,6 +23,10 @@ class FitBudget:
     max_iterations: int = 10
     tolerance: float = 1e-6
 
+    def regression(self) -> LogisticRegression:
+        """Spark ML's unpenalised logistic regression with intercept, held to this budget."""
+        return LogisticRegression(maxIter=self.max_iterations, tol=self.tolerance)
+
 
 @dataclass(frozen=True)
 class Coefficients:
@@ -46,11 +49,11 @@ class Coefficients:
 
 
 def fit_coefficients(table: DataFrame, budget: FitBudget = FitBudget()) -> Coefficients:
-    """Fit an unpenalised logistic regression with intercept to a model table."""
+    """Fit a logistic regression to a model table."""
     rows = table.count()
     if not rows:
         raise ValueError("Cannot fit a classifier: there are no usable training rows")
-    fitted = LogisticRegression(maxIter=budget.max_iterations, tol=budget.tolerance).fit(table)
+    fitted = budget.regression().fit(table)
     weights, summary = fitted.coefficients.toArray().tolist(), fitted.summary
     return Coefficients(
         fitted.intercept, weights, summary.totalIterations, rows, summary.objectiveHistory[-1]
@@ -79,10 +82,12 @@ class Classifier:
 
     @classmethod
     def fit(cls, raw: DataFrame, spec: FeatureSpec, budget: FitBudget = FitBudget()) -> Self:
-        """Fit statistics to all raw rows and coefficients to the usable ones, reading them once."""
-        narrow = stored(spec.narrow(raw))
-        encoder = FeatureEncoder.fit(narrow, spec)
-        return cls(encoder, fit_coefficients(model_table(encoder.transform(narrow), spec), budget))
+        """Fit statistics to all raw rows and coefficients to the usable ones.
+
+        The rows are read a few times. If they are costly, pass ``stored(spec.narrow(raw))``.
+        """
+        encoder = FeatureEncoder.fit(raw, spec)
+        return cls(encoder, fit_coefficients(model_table(encoder.transform(raw), spec), budget))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:

@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabflow.functions.literals import array_literal, index_in
 from tabflow.functions.numeric import finite_or_null
 from tabflow.operators.features import FeatureSpec
 from tabflow.operators.joins import look_up
@@ -106,6 +107,11 @@ class FeatureEncoder:
         size = len(self.listed[name]) if name in self.listed else self._vocabulary(name).count()
         return self._encoded(name) < size
 
+    def require_listed(self, purpose: str) -> None:
+        """Raise unless every vocabulary is short enough to be held in memory."""
+        if too_long := [name for name in self.spec.categories if name not in self.listed]:
+            raise ValueError(f"Vocabularies too long for {purpose}: {', '.join(too_long)}")
+
     def _vocabulary(self, name: str) -> DataFrame:
         return self.table.where(F.col("feature") == name)
 
@@ -119,12 +125,8 @@ class FeatureEncoder:
             return self._filled(name)
         if name not in self.listed:
             return F.col(self.spec.categories[name])
-        values = list(self.listed[name])
-        if not values:
-            return F.lit(0.0)
-        indices = F.map_from_arrays(F.lit(values), F.sequence(F.lit(0), F.lit(len(values) - 1)))
-        index = F.try_element_at(indices, self.spec.category(name))
-        return F.coalesce(index, F.lit(len(values))).cast("double")
+        vocabulary = array_literal(list(self.listed[name]), "array<string>")
+        return index_in(vocabulary, self.spec.category(name))
 
 
 def save_statistics(statistics: DataFrame, spec: FeatureSpec, path: str) -> None:

@@ -10,6 +10,7 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabflow.functions.generators import stack_columns
 from tabflow.functions.hashing import fold_number, percent_draw
 from tabflow.functions.numeric import log_loss
 from tabflow.operators.classifier import Classifier, FitBudget
@@ -17,15 +18,13 @@ from tabflow.operators.encoding import FeatureEncoder
 from tabflow.operators.features import FeatureSpec
 from tabflow.operators.joint_fit import TO_CONVERGENCE, Candidate, Estimate, fit_jointly
 from tabflow.operators.metrics import evaluate
-from tabflow.operators.profile import stack_columns
 from tabflow.operators.split import Holdout
-from tabflow.sources.scratch import stored
 from tabflow.sources.tables import small_table
 
 
 @dataclass(frozen=True)
 class Study:
-    """The usable rows of a table, encoded once with statistics from all of its rows."""
+    """The usable rows of a table, encoded with statistics from all of its rows."""
 
     encoder: FeatureEncoder
     rows: DataFrame
@@ -33,10 +32,9 @@ class Study:
 
     @classmethod
     def of(cls, raw: DataFrame, spec: FeatureSpec, holdout: Holdout = Holdout()) -> Self:
-        """Prepare raw rows. They are read once; later passes read a narrow stored copy."""
-        narrow = stored(spec.narrow(raw))
-        encoder = FeatureEncoder.fit(narrow, spec)
-        return cls(encoder, encoder.transform(narrow.where(spec.is_usable())), holdout)
+        """Fit the statistics. An experiment reads the rows twice more: to fit, and to test."""
+        encoder = FeatureEncoder.fit(raw, spec)
+        return cls(encoder, encoder.transform(raw.where(spec.is_usable())), holdout)
 
     @property
     def spec(self) -> FeatureSpec:

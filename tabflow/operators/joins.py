@@ -21,6 +21,7 @@ HOT_KEY_ROWS = 50_000
 # A key beyond this many of the largest holds under 0.001% of the rows, and takes the plain join.
 MAX_HOT_KEYS = 100_000
 
+_SIGHTINGS_OF_HOT_KEY = 100
 _SIDES = ("_left", "_right")
 
 
@@ -50,19 +51,28 @@ class HotKeys:
 
 
 def find_hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame | None = None) -> HotKeys:
-    """Count the rows per key on one or both sides of a join, reading only the key columns."""
-    hashes = left.select(_key_hash(keys).alias("_hash"), F.lit("_left").alias("side"))
+    """Estimate the rows per key on one or both sides of a join, reading only the key columns.
+
+    A thin sample is enough, since the answer decides only how work is divided, never its result.
+    """
+    share = min(_SIGHTINGS_OF_HOT_KEY / HOT_KEY_ROWS, 1.0)
+
+    def sightings(rows: DataFrame, side: str) -> DataFrame:
+        sampled = rows.select(*keys).sample(share, seed=0)
+        return sampled.select(_key_hash(keys).alias("_hash"), F.lit(side).alias("side"))
+
+    seen = sightings(left, "_left")
     if right is not None:
-        hashes = hashes.union(right.dropna(subset=keys).select(_key_hash(keys), F.lit("_right")))
-    counts = hashes.groupBy("_hash").agg(
-        *[F.count_if(F.col("side") == side).alias(side) for side in _SIDES]
+        seen = seen.union(sightings(right.dropna(subset=keys), "_right"))
+    sizes = seen.groupBy("_hash").agg(
+        *[(F.count_if(F.col("side") == side) / share).alias(side) for side in _SIDES]
     )
     size = F.greatest(*_SIDES)
-    largest = counts.where(size > HOT_KEY_ROWS).orderBy(size.desc()).limit(MAX_HOT_KEYS).collect()
+    largest = sizes.where(size > HOT_KEY_ROWS).orderBy(size.desc()).limit(MAX_HOT_KEYS).collect()
     most_shards = 4 * shuffle_partitions(left.sparkSession)
 
-    def shards(count: int) -> int:
-        return min(count // HOT_KEY_ROWS + 1, most_shards)
+    def shards(rows: float) -> int:
+        return min(int(rows // HOT_KEY_ROWS) + 1, most_shards)
 
     return HotKeys(keys, [(key, shards(lefts), shards(rights)) for key, lefts, rights in largest])
 

@@ -11,8 +11,10 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabflow.functions.numeric import DECISION_THRESHOLD, log_loss, sigmoid, softplus
-from tabflow.operators.ordering import RANGE, in_ranges, running_totals, sum_before
+from tabflow.functions.generators import computed_once
+from tabflow.functions.numeric import log_loss, predicted_class, sigmoid, softplus
+from tabflow.functions.windows import sum_before
+from tabflow.operators.ordering import RANGE, in_ranges, running_totals, task_per_range
 from tabflow.sources.scratch import stored
 
 
@@ -25,9 +27,9 @@ def evaluate(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     and its positives also beat all negatives of the ranges below.
     """
     margin, positives, negatives = F.col("margin"), F.col("positives"), F.col("negatives")
-    flagged = sigmoid(margin) > DECISION_THRESHOLD
+    flagged = _is_flagged()
     piece = [*by, RANGE]
-    per_margin = in_ranges(_tallies(scored, by), [*by, "margin"]).withColumns(
+    per_margin = task_per_range(in_ranges(_tallies(scored, by), [*by, "margin"])).withColumns(
         {
             "wins": positives * (sum_before(negatives, piece, ["margin"]) + negatives / 2),
             "flagged": F.when(flagged, F.col("rows")).otherwise(0),
@@ -57,7 +59,7 @@ def evaluate(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def confusion(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group: ``tp``, ``fp``, ``tn``, ``fn``, ``accuracy``, ``f1`` and ``log_loss``."""
     tp, fp, tn, fn = F.col("tp"), F.col("fp"), F.col("tn"), F.col("fn")
-    flagged = sigmoid(F.col("margin")) > DECISION_THRESHOLD
+    flagged = _is_flagged()
     positive, negative = F.col("label") == 1, F.col("label") == 0
     counts = scored.groupBy(*by).agg(
         F.count_if(flagged & positive).alias("tp"),
@@ -225,10 +227,9 @@ def confident_mistakes(scored: DataFrame, key: str, top: int = 100) -> DataFrame
     sees ``top`` rows per task and label rather than all mistakes.
     """
     margin, label = F.col("margin"), F.col("label")
-    flagged = sigmoid(margin) > DECISION_THRESHOLD
-    # Picking each key's worst row first keeps the filter from recomputing the margin in the scan.
-    worst = F.when(label == 0, F.max(margin)).when(label == 1, F.min(margin))
-    mistakes = scored.groupBy("label", key).agg(worst.alias("margin")).where(flagged == (label == 0))
+    is_wrong = label.isin(0, 1) & (predicted_class(sigmoid(margin)) != label)
+    wrong = scored.select("label", key, computed_once(margin).alias("margin")).where(is_wrong)
+    mistakes = wrong.groupBy("label", key).agg(F.max_by(margin, F.abs(margin)).alias("margin"))
     ranking = Window.partitionBy("label").orderBy(F.abs(margin).desc(), key)
     ranked = mistakes.withColumn("error_rank", F.row_number().over(ranking))
     return ranked.where(F.col("error_rank") <= top).select(
@@ -236,6 +237,10 @@ def confident_mistakes(scored: DataFrame, key: str, top: int = 100) -> DataFrame
     )
 
 
+def _is_flagged() -> Column:
+    return predicted_class(sigmoid(F.col("margin"))) == 1
+
+
 def _tallies(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return scored.groupBy(*by, "margin").agg(*_label_counts())
 

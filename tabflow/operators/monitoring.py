@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabflow.functions.generators import stack_columns
 from tabflow.functions.numeric import is_finite
 from tabflow.operators.classifier import Classifier
 from tabflow.operators.encoding import FeatureEncoder
 from tabflow.operators.joins import look_up
-from tabflow.operators.profile import stack_columns
 from tabflow.sources.scratch import stored
 
 # Shares are raised to this, so that a bin missing on one side has a finite effect.

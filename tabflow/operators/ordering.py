@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabflow.execution import shuffle_partitions
+from tabflow.functions.windows import sum_before
 from tabflow.operators.joins import find_hot_keys, join_spread
 from tabflow.sources.scratch import stored
 
@@ -24,10 +26,9 @@ def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id())
 
 
-def sum_before(value: Column | str, by: Sequence[str], order: Sequence[Column | str]) -> Column:
-    """The sum of a value over the earlier rows of a window partition; 0 for its first row."""
-    earlier = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+def task_per_range(ranged: DataFrame) -> DataFrame:
+    """Prepare for a window over each ``RANGE``, which by itself would hash several into one task."""
+    return ranged.repartitionById(shuffle_partitions(ranged.sparkSession), RANGE)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -49,7 +50,8 @@ def running_totals(
 ) -> DataFrame:
     """Add ``<value>_before``, the sum over earlier rows, and ``<value>_total`` for each value.
 
-    Sums start again in each group of ``by``. Groups must be non-null and the order free of ties.
+    Sums start again in each group of ``by``. Groups must be non-null and of a bounded number, such
+    as hot keys, and the order must be free of ties.
     """
     ranged = stored(in_ranges(rows, [*by, *order]))
     piece = [*by, RANGE]
@@ -62,8 +64,8 @@ def running_totals(
             *[F.sum(v).over(Window.partitionBy(*by)).alias(f"{v}_total") for v in values],
         )
     )
-    # Without groups there is one summary per shuffle partition, however many rows there are.
-    joined = ranged.join(summaries if by else F.broadcast(summaries), piece)
+    # Groups follow each other along the ranges, so there is one summary per range plus one per group.
+    joined = task_per_range(ranged).join(F.broadcast(summaries), piece)
     before = {f"{v}_before": F.col(f"{v}_before") + sum_before(v, piece, order) for v in values}
     return joined.withColumns(before).drop(RANGE)
 

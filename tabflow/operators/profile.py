@@ -1,12 +1,13 @@
 """Descriptions of a table's columns and of how they relate to each other."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import combinations, combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, StructField
 
+from tabflow.functions.generators import stack_columns
 from tabflow.functions.numeric import finite_or_null, is_finite
 from tabflow.functions.text import blank_to_null, names_where
 from tabflow.schema import verbatim
@@ -16,12 +17,6 @@ from tabflow.sources.tables import small_table
 _SKETCH_BITS = 14
 
 
-def stack_columns(values: Mapping[str, Column], name: str, value: str) -> Column:
-    """Generate one row per named value of the same type, null values included."""
-    cells = [F.struct(F.lit(key).alias(name), cell.alias(value)) for key, cell in values.items()]
-    return F.inline(F.array(*cells))
-
-
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column with its missing values, exact distinct count and range, in one pass.
 

@@ -12,6 +12,7 @@ from itertools import groupby
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tabflow.functions.literals import array_literal
 from tabflow.functions.numeric import finite_or_null
 from tabflow.operators.features import FeatureSpec
 from tabflow.operators.ordering import number_rows
@@ -25,20 +26,23 @@ INLINE_LIMIT = 1_000
 
 def tally_features(rows: DataFrame, spec: FeatureSpec, by: Sequence[str] = ()) -> DataFrame:
     """Count every category, after filling, and sum every mean-filled column. Works on streams."""
-    no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
-    cells = [(name, no_text, finite_or_null(F.col(name))) for name in spec.mean_fills]
-    cells += [(name, spec.category(name), no_number) for name in spec.categories]
-    packed = F.array(*[F.struct(F.lit(name), text, number) for name, text, number in cells])
-    named = packed.cast("array<struct<feature: string, category: string, value: double>>")
-    return (
-        spec.extract(rows)
-        .select(*by, F.inline(named))
-        .groupBy(*by, "feature", "category")
-        .agg(
-            (F.count("category") + F.count("value")).alias("row_count"),
-            F.sum("value").alias("total"),
-        )
+    # A row becomes one cell per feature. Until the cells are counted they carry a position instead
+    # of a name, and numbers carry empty text instead of null: Spark groups such keys much faster.
+    numbers = F.array(*[finite_or_null(F.col(name)) for name in spec.mean_fills])
+    texts = F.array(*[F.lit("") for _ in spec.mean_fills], *map(spec.category, spec.categories))
+    cells = spec.extract(rows).select(
+        *by,
+        numbers.cast("array<double>").alias("numbers"),
+        F.posexplode(texts.cast("array<string>")).alias("position", "text"),
     )
+    number = F.get("numbers", "position")
+    category = F.when(F.col("position") >= len(spec.mean_fills), F.col("text"))
+    counted = cells.groupBy(*by, "position", "text").agg(
+        (F.count(category) + F.count(number)).alias("row_count"), F.sum(number).alias("total")
+    )
+    names = array_literal([*spec.mean_fills, *spec.categories], "array<string>")
+    feature = F.get(names, "position").alias("feature")
+    return counted.select(*by, feature, category.alias("category"), "row_count", "total")
 
 
 def merge_tallies(tallies: DataFrame) -> DataFrame:

@@ -4,13 +4,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
+from tabflow.functions.generators import stack_columns
 from tabflow.operators import metrics
-from tabflow.operators.profile import stack_columns
-from tabflow.operators.versions import score_with_each
 from tabflow.plans.inputs import current_model, labelled_passengers, saved_models
-from tabflow.sources.tables import small_table
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +29,7 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against observed survival in ten bands of probability, for every saved model."""
-    scored = score_with_each(labelled_passengers(spark, data_dir), saved_models(spark, data_dir))
+    scored = saved_models(spark, data_dir).score_with_each(labelled_passengers(spark, data_dir))
     return metrics.calibration(scored, ["model_id"], bins=10)
 
 
@@ -82,9 +79,6 @@ def _scored_by_current(spark: SparkSession, data_dir: str) -> DataFrame:
 def _for_every_model(
     spark: SparkSession, data_dir: str, measure: Callable[[DataFrame, list[str]], DataFrame]
 ) -> DataFrame:
-    """One row of a measure per model; its counts are zero if there is nothing to score."""
-    versions = saved_models(spark, data_dir)
-    results = measure(score_with_each(labelled_passengers(spark, data_dir), versions), ["model_id"])
-    models = small_table(spark, [(version.model_id,) for version in versions], "model_id bigint")
-    counts = [field.name for field in results.schema if field.dataType == LongType()]
-    return models.join(F.broadcast(results), "model_id", "left").fillna(0, counts)
+    models = saved_models(spark, data_dir)
+    scored = models.score_with_each(labelled_passengers(spark, data_dir))
+    return models.for_every_version(measure(scored, ["model_id"]))

@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.operators.versions import ModelVersion, all_versions, current_version
+from tabflow.operators.registry import ModelHistory, ModelVersion
 from tabflow.passengers import FEATURES
 from tabflow.sources.tables import load_table
 
 
 def current_model(spark: SparkSession, data_dir: str) -> ModelVersion:
     """The saved model with the greatest id."""
-    return current_version(load_table(spark, data_dir, "saved_models"), FEATURES)
+    return ModelVersion.current(load_table(spark, data_dir, "saved_models"), FEATURES)
 
 
-def saved_models(spark: SparkSession, data_dir: str) -> list[ModelVersion]:
-    """All saved models, by rising id."""
-    return all_versions(load_table(spark, data_dir, "saved_models"), FEATURES)
+def saved_models(spark: SparkSession, data_dir: str) -> ModelHistory:
+    """All saved models."""
+    return ModelHistory.of(load_table(spark, data_dir, "saved_models"), FEATURES)
 
 
 def labelled_passengers(spark: SparkSession, data_dir: str) -> DataFrame:

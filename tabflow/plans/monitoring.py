@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tabflow.functions.dates import month_start
 from tabflow.operators.metrics import evaluate
 from tabflow.operators.monitoring import equal_width_bin, population_stability, unknown_categories
-from tabflow.operators.versions import version_changes
 from tabflow.passengers import FEATURES, booked_passengers
 from tabflow.plans.inputs import current_model, saved_models
 from tabflow.sources.tables import load_table
@@ -54,4 +53,4 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many booking predictions flip from each saved model to the next, and by how much."""
     bookings = load_table(spark, data_dir, "bookings")
-    return version_changes(bookings, saved_models(spark, data_dir), "booking_id")
+    return saved_models(spark, data_dir).changes(bookings, "booking_id")

@@ -12,7 +12,6 @@ from tabflow.jobs.train import enrich_predictions
 from tabflow.operators.monitoring import leading_reasons
 from tabflow.operators.ordering import group_standings
 from tabflow.operators.split import Holdout
-from tabflow.operators.versions import score_as_of
 from tabflow.passengers import FEATURES
 from tabflow.plans.inputs import current_model, saved_models
 from tabflow.sources.scratch import scratch_folder
@@ -61,7 +60,7 @@ def incremental_scoring(spark: SparkSession, data_dir: str, runs: int = 3) -> Da
 def point_in_time_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each booking with the model that was current when it arrived."""
     bookings = load_table(spark, data_dir, "bookings")
-    scored = score_as_of(bookings, saved_models(spark, data_dir), "received_at")
+    scored = saved_models(spark, data_dir).score_as_of(bookings, "received_at")
     columns = ["booking_id", "passenger_id", "model_id", "probability", "prediction"]
     return scored.select(columns).distinct()
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tabflow.execution import run_together
 from tabflow.jobs.export import export_csv
-from tabflow.sources.csv_files import nested_as_text
+from tabflow.sources.csv_files import nested_as_text, read_csv
 from tabflow.sources.scratch import scratch_folder
 from tabflow.sources.tables import (
     load_table,
@@ -28,12 +28,12 @@ _FORMATS = {
 
 def export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the passenger list as one CSV file, and read it back."""
-    return export_csv(spark, table_path(data_dir, "passengers"), scratch_folder(spark, "export"))
+    return _exported(spark, data_dir, "passengers")
 
 
 def nested_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the bookings as one CSV file, and read back the text of their nested columns."""
-    exported = export_csv(spark, table_path(data_dir, "bookings"), scratch_folder(spark, "export"))
+    exported = _exported(spark, data_dir, "bookings")
     return exported.select("booking_id", "passenger_id", "requests", "desk")
 
 
@@ -78,6 +78,12 @@ def table_write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, steps, schema)
 
 
+def _exported(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    csv_path = scratch_folder(spark, "export")
+    layout = export_csv(spark, table_path(data_dir, name), csv_path)
+    return read_csv(spark, csv_path, layout)
+
+
 def _write_unless_refused(rows: DataFrame, path: str, mode: str) -> bool:
     try:
         write_table(rows, path, mode=mode)

@@ -2,6 +2,8 @@
 
 from functools import partial
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tabflow.jobs import retrain
 from tabflow.operators.backtest import backtest
 from tabflow.operators.classifier import Classifier
 from tabflow.operators.experiments import Study
+from tabflow.operators.portable import fit_portable_model
 from tabflow.passengers import FEATURES, booked_features
 from tabflow.sources.scratch import scratch_folder
 from tabflow.sources.tables import load_table, small_table
@@ -48,6 +51,21 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return after.select(columns).distinct()
 
 
+def portable_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the classifier as a standard Spark ML model, and score bookings with Spark ML alone."""
+    path = scratch_folder(spark, "portable-model")
+    model = fit_portable_model(load_table(spark, data_dir, "passengers"), FEATURES)
+    model.write().overwrite().save(path)
+    scored = PipelineModel.load(path).transform(load_table(spark, data_dir, "bookings"))
+    return scored.select(
+        "booking_id",
+        "passenger_id",
+        vector_to_array(F.col("rawPrediction"))[1].alias("margin"),
+        vector_to_array(F.col("probability"))[1].alias("probability"),
+        "prediction",
+    ).distinct()
+
+
 def cross_validated_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the classifier on five folds, which is steadier than one split."""
     return _study(spark, data_dir).cross_validate(folds=5)

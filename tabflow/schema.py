@@ -46,13 +46,14 @@ def require_columns(rows: DataFrame, required: Iterable[str], source: str = "The
 
 def to_ddl(layout: Layout) -> str:
     """The layout as a schema string."""
-    return ", ".join(f"{_quoted(field.name)} {field.type}" for field in layout)
+    return ", ".join(f"{quoted(field.name)} {field.type}" for field in layout)
 
 
 def verbatim(name: str) -> Column:
     """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col(_quoted(name))
+    return F.col(quoted(name))
 
 
-def _quoted(name: str) -> str:
+def quoted(name: str) -> str:
+    """The name as a Spark SQL identifier."""
     return "`" + name.replace("`", "``") + "`"

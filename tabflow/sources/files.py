@@ -1,15 +1,19 @@
-"""Small JSON documents on whichever file system a path names (local, HDFS or an object store)."""
+"""File operations on whichever file system a path names (local, HDFS or an object store)."""
 
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql.utils import to_java_array
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` for a path, using the session's settings."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _path_class(spark)(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -41,3 +45,52 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
         return None
     finally:
         stream.close()
+
+
+def can_concatenate(spark: SparkSession, path: str) -> bool:
+    """Whether the path's file system can join files by itself."""
+    file_system, location = locate(spark, path)
+    return _without_checksums(file_system).hasPathCapability(location, "fs.capability.paths.concat")
+
+
+@contextmanager
+def parts_to_append(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Give a new path for a Spark write, then append its files to the folder's only part file.
+
+    The write's success marker moves to the folder last, when that file is complete.
+    """
+    parts_path = f"{folder}/_parts-{uuid.uuid4().hex}"
+    yield parts_path
+
+    file_system, parts = locate(spark, parts_path)
+    (target,) = _part_files(file_system, parts.getParent())
+    # HDFS joins only files of one folder, and a local disk only into an empty file.
+    start, joined, marker = (parts.suffix(f"/{name}") for name in ("start", "joined", "_SUCCESS"))
+    pieces = [start, *_part_files(file_system, parts)]
+    _move(file_system, target, start)
+    raw = _without_checksums(file_system)
+    raw.create(joined).close()
+    raw.concat(joined, to_java_array(spark.sparkContext._gateway, _path_class(spark), pieces))
+    _move(file_system, joined, target)
+    if file_system.exists(marker):
+        _move(file_system, marker, parts.getParent().suffix("/_SUCCESS"))
+    file_system.delete(parts, True)
+
+
+def _part_files(file_system: JavaObject, folder: JavaObject) -> list[JavaObject]:
+    filled = [status for status in file_system.listStatus(folder) if status.getLen()]
+    paths = [status.getPath() for status in filled]
+    return sorted((path for path in paths if path.getName().startswith("part-")), key=str)
+
+
+def _path_class(spark: SparkSession) -> JavaClass:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
+def _without_checksums(file_system: JavaObject) -> JavaObject:
+    return file_system.getRawFileSystem() if "getRawFileSystem" in dir(file_system) else file_system
+
+
+def _move(file_system: JavaObject, source: JavaObject, target: JavaObject) -> None:
+    if not file_system.rename(source, target):
+        raise OSError(f"Could not move {source} to {target}")

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,8 @@ from tabflow.sources.files import locate
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under the shared folder that ``spark.checkpoint.dir`` names."""
@@ -19,16 +24,30 @@ def stored(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a scratch Parquet table, and read them from there.
 
     This cuts the lineage like a checkpoint, but readers can still prune columns and the planner
-    knows the table's size. The table is removed when the application ends.
+    knows the table's size. The table lasts until its ``scratch_scope`` or the application ends.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "stored")
+    spark, scope = rows.sparkSession, _scope_folder.get()
+    path = f"{scope}/{uuid.uuid4().hex}" if scope else scratch_folder(spark, "stored")
     rows.write.parquet(path)
-    file_system, location = locate(spark, path)
-    file_system.deleteOnExit(location)
+    if not scope:
+        file_system, location = locate(spark, path)
+        file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give a block its own folder for ``stored`` tables, and remove that folder afterwards."""
+    folder = scratch_folder(spark, "stored")
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()

@@ -1,15 +1,18 @@
 """Opening folders as streams, and starting queries over them."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from tabflow.operators.deliveries import read_lines
 from tabflow.schema import require_columns
+from tabflow.sources.lines import read_lines
+from tabflow.sources.scratch import scratch_scope
 
 # Rows may be late by any amount, so state never expires and has to live on disk, not on the heap.
 _STATE_ON_DISK = {
@@ -38,6 +41,21 @@ class StreamRun:
         with _defaults(spark, _STATE_ON_DISK):
             return writer.trigger(**trigger).start()
 
+    def for_each_batch(
+        self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+    ) -> StreamingQuery:
+        """Start a query that hands over each batch with its id, and frees its scratch tables.
+
+        After a failure the last batch comes again, so handling it twice must change nothing.
+        """
+
+        def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(batch.sparkSession):
+                handle(batch, batch_id)
+
+        writer = rows.writeStream.outputMode(mode).foreachBatch(handle_in_scope)
+        return self.start(rows.sparkSession, writer)
+
 
 def open_feed(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
@@ -64,8 +82,20 @@ def open_deliveries(
 
 
 def first_copies(feed: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Drop repeated deliveries, however late they come. The state holds nothing but the ids."""
-    return feed.dropDuplicates(list(identity))
+    """Drop repeated deliveries, however late they come. The state holds nothing but the ids.
+
+    On a stream, Spark sends all copies of a row to one task. They are thinned out where they are
+    read, so a flood of one message cannot hold up a batch.
+    """
+    keys = list(identity)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
+            first = ids.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(first["_row_min"].combine_chunks())
+
+    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates(keys)
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

@@ -25,7 +25,7 @@ def load_deliveries(
         folders = batch_folder(table_path, batch_id), batch_folder(quarantine_path, batch_id)
         load_lines(batch, layout, *folders)
 
-    return run.start(lines.sparkSession, lines.writeStream.foreachBatch(load))
+    return run.for_each_batch(lines, load)
 
 
 def watch_quality(
@@ -60,4 +60,4 @@ def watch_quality(
     def store(counts: DataFrame, _batch_id: int) -> None:
         write_table(counts, table_path)
 
-    return run.start(days.sparkSession, days.writeStream.outputMode("complete").foreachBatch(store))
+    return run.for_each_batch(days, store, mode="complete")

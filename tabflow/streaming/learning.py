@@ -12,7 +12,7 @@ from tabflow.operators.joint_fit import Candidate, Estimate, fit_jointly
 from tabflow.operators.statistics import tally_features, to_statistics
 from tabflow.schema import require_columns
 from tabflow.sources.files import read_json, write_json
-from tabflow.sources.tables import replace_table
+from tabflow.sources.scratch import stored
 from tabflow.streaming.feeds import StreamRun
 
 # A batch's optimum is only a step on the way, so it need not be found to the last digit.
@@ -30,12 +30,10 @@ def track_statistics(
     """
 
     def store(tallies: DataFrame, _batch_id: int) -> None:
-        # Writing the tallies out runs every state partition once and to its end, as a commit needs.
-        current = replace_table(tallies, f"{run.checkpoint_path}/tallies")
-        save_statistics(to_statistics(current, spec), spec, statistics_path)
+        # Storing the tallies runs every state partition once and to its end, as a commit needs.
+        save_statistics(to_statistics(stored(tallies), spec), spec, statistics_path)
 
-    writer = tally_features(rows, spec).writeStream.outputMode("complete").foreachBatch(store)
-    return run.start(rows.sparkSession, writer)
+    return run.for_each_batch(tally_features(rows, spec), store, mode="complete")
 
 
 def learn_classifier(
@@ -59,7 +57,7 @@ def learn_classifier(
         write_json(spark, _state_path(run, batch_id), fits["update"].to_dict())
         Classifier(encoder, fits["update"].coefficients).save(spark, model_path)
 
-    return run.start(spark, rows.writeStream.foreachBatch(learn))
+    return run.for_each_batch(rows, learn)
 
 
 def _prior(spark: SparkSession, run: StreamRun, batch_id: int, spec: FeatureSpec) -> Estimate:

@@ -2,14 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabflow.functions.dates import instant
 from tabflow.operators.classifier import Classifier
 from tabflow.operators.joins import find_hot_keys, join_spread
-from tabflow.operators.versions import ModelVersion
+from tabflow.operators.registry import ModelVersion
 from tabflow.schema import require_columns
 from tabflow.sources.tables import read_table, replace_table, write_table
 from tabflow.streaming.feeds import StreamRun, first_copies
@@ -42,8 +42,7 @@ def keep_current_predictions(
         staging_path, order = f"{run.checkpoint_path}/staging", ["booked_at", "booking_id"]
         upsert_batch(batch, batch_id, table_path, staging_path, "passenger_id", order)
 
-    writer = _scored(bookings, classifier).writeStream.foreachBatch(merge)
-    return run.start(bookings.sparkSession, writer)
+    return run.for_each_batch(_scored(bookings, classifier), merge)
 
 
 def match_outcomes(
@@ -69,8 +68,7 @@ def match_outcomes(
         nearby = _remember(batch, batch_id, f"{run.checkpoint_path}/history", within)
         write_table(_new_pairs(nearby, batch_id, within), batch_folder(table_path, batch_id))
 
-    writer = first_copies(messages, ["booking_id", "outcome_id"]).writeStream.foreachBatch(match)
-    return run.start(bookings.sparkSession, writer)
+    return run.for_each_batch(first_copies(messages, ["booking_id", "outcome_id"]), match)
 
 
 def _scored(bookings: DataFrame, classifier: Classifier) -> DataFrame:
@@ -94,15 +92,24 @@ def _remember(batch: DataFrame, batch_id: int, history_path: str, within: timede
 
 
 def _new_pairs(messages: DataFrame, batch_id: int, within: timedelta) -> DataFrame:
-    """The pairs whose later message came in this batch, so each pair is made exactly once."""
+    """The pairs whose later message came in this batch, so each pair is made exactly once.
+
+    Time is cut into spans as long as the period. A booking meets only the outcomes of its own span
+    and the next, never a passenger's whole history.
+    """
+
+    def span(time: str) -> Column:
+        return F.floor(F.unix_date(F.to_date(time)) / (within.days + 1))
 
     def bookings(rows: DataFrame) -> DataFrame:
-        return rows.where(F.isnotnull("probability")).select(*_BOOKING_COLUMNS, "probability")
+        spans = F.explode(F.array(span("booked_at"), span("booked_at") + 1)).alias("span")
+        return rows.where(F.isnotnull("probability")).select(*_BOOKING_COLUMNS, "probability", spans)
 
     def outcomes(rows: DataFrame) -> DataFrame:
-        return rows.where(F.isnotnull("survived")).select(*_OUTCOME_COLUMNS)
+        own_span = span("reported_at").alias("span")
+        return rows.where(F.isnotnull("survived")).select(*_OUTCOME_COLUMNS, own_span)
 
-    key = ["passenger_id"]
+    key = ["passenger_id", "span"]
     new, old = messages.where(F.col(BATCH) == batch_id), messages.where(F.col(BATCH) < batch_id)
     hot = find_hot_keys(key, bookings(messages), outcomes(messages))
     pairs = join_spread(bookings(new), outcomes(messages), key, "inner", hot).unionByName(
