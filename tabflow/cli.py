@@ -1,0 +1,160 @@
+"""Run tabflow's batch jobs and reports. Paths may be on any file system that Spark can reach."""
+
+import json
+import logging
+import sys
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from pathlib import Path
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
+
+from tabflow.dataset import Dataset
+from tabflow.jobs.daily import TASKS, DailyRun, Paths, UnfinishedTaskError, Workflow
+from tabflow.jobs.export import export_csv
+from tabflow.jobs.ingest import ingest_deliveries
+from tabflow.jobs.preprocess import preprocess
+from tabflow.jobs.retrain import retrain_and_promote
+from tabflow.jobs.score import score_deliveries
+from tabflow.jobs.train import train
+from tabflow.operators.classifier import Classifier
+from tabflow.passengers import DATASET
+from tabflow.plans.catalog import PLANS
+from tabflow.sources.tables import read_table, write_table
+
+# Faults of the input or the call, whose message says all there is to say.
+_PLAIN_ERRORS = (AnalysisException, FileNotFoundError, UnfinishedTaskError, ValueError)
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command, and return the exit status."""
+    args = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tabflow").setLevel(logging.INFO)
+    try:
+        args.command(args)
+    except _PLAIN_ERRORS as error:
+        print(f"tabflow: {error}", file=sys.stderr)
+        return 1
+    return 0
+
+
+def _preprocess(args: Namespace) -> None:
+    """Turn a raw CSV into the model table and the readable feature table."""
+    preprocess(_spark(args), args.input, args.model_table, args.readable, _dataset(args))
+
+
+def _train(args: Namespace) -> None:
+    """Train from a model table; save the model and the report on the held-out rows."""
+    train(_spark(args), args.model_table, args.input, args.model, args.predictions, _dataset(args))
+
+
+def _export(args: Namespace) -> None:
+    """Export a Parquet table as headed CSV."""
+    export_csv(_spark(args), args.table, args.csv, single_file=not args.many_files)
+
+
+def _run(args: Namespace) -> None:
+    """Preprocess, train and export in one application."""
+    _workflow(args).run().show(truncate=False)
+
+
+def _daily(args: Namespace) -> None:
+    """Run one task of a scheduled run, or all that the run has not finished yet."""
+    run = DailyRun(_workflow(args), args.run_id, f"{args.output_dir}/progress.json")
+    if args.task:
+        run.run_task(args.task)
+    else:
+        run.resume()
+
+
+def _ingest(args: Namespace) -> None:
+    """Load a folder of CSV deliveries into a typed table and a quarantine."""
+    layout = _dataset(args).declared_layout()
+    ingest_deliveries(_spark(args), args.deliveries, args.table, args.quarantine, layout)
+
+
+def _score(args: Namespace) -> None:
+    """Score a folder of CSV deliveries with a saved model, and write the predictions as CSV."""
+    spark, layout = _spark(args), _dataset(args).declared_layout()
+    classifier = Classifier.load(spark, args.model)
+    score_deliveries(spark, args.deliveries, classifier, args.csv, args.quarantine, layout)
+
+
+def _retrain(args: Namespace) -> None:
+    """Retrain with labelled bookings, and add the model to the registry if it is better."""
+    spark = _spark(args)
+    paths = args.passengers, args.bookings, args.outcomes, args.registry
+    tables = [read_table(spark, path) for path in paths]
+    retrain_and_promote(*tables, publish_path=args.registry).show(truncate=False)
+
+
+def _report(args: Namespace) -> None:
+    """Run a ready-made report on a folder of Parquet tables."""
+    if args.name not in PLANS:
+        raise ValueError(f"There is no report named {args.name}; `tabflow reports` lists them")
+    result = PLANS[args.name](_spark(args), args.data_dir)
+    if args.output:
+        write_table(result, args.output)
+    else:
+        result.show(truncate=False)
+
+
+def _reports(_args: Namespace) -> None:
+    """List the ready-made reports."""
+    print("\n".join(f"{name:27}{plan.__doc__.splitlines()[0]}" for name, plan in PLANS.items()))
+
+
+def _parser() -> ArgumentParser:
+    session, dataset, csv = (ArgumentParser(add_help=False) for _ in range(3))
+    session.add_argument(
+        "--conf",
+        action="append",
+        default=["spark.ui.enabled=false"],
+        metavar="KEY=VALUE",
+        help="a Spark setting; the web UI is off unless it is turned on here",
+    )
+    dataset.add_argument("--dataset", help="a JSON file describing the table (default: passengers)")
+    csv.add_argument("--many-files", action="store_true", help="write a CSV file per task")
+
+    parser = ArgumentParser(prog="tabflow", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(command: Callable, positionals: str, *options: ArgumentParser) -> ArgumentParser:
+        name, summary = command.__name__.lstrip("_"), command.__doc__
+        added = commands.add_parser(name, help=summary, description=summary, parents=options)
+        added.set_defaults(command=command)
+        for positional in positionals.split():
+            added.add_argument(positional)
+        return added
+
+    add(_run, "input output_dir", session, dataset, csv)
+    add(_preprocess, "input model_table readable", session, dataset)
+    add(_train, "model_table input model predictions", session, dataset)
+    add(_export, "table csv", session, csv)
+    daily = add(_daily, "run_id input output_dir", session, dataset, csv)
+    daily.add_argument("--task", choices=TASKS, help="run only this task")
+    add(_ingest, "deliveries table quarantine", session, dataset)
+    add(_score, "model deliveries csv quarantine", session, dataset)
+    add(_retrain, "passengers bookings outcomes registry", session)
+    report = add(_report, "name data_dir", session)
+    report.add_argument("--output", help="store all rows as Parquet instead of showing the first")
+    add(_reports, "")
+    return parser
+
+
+def _spark(args: Namespace) -> SparkSession:
+    settings = dict(setting.split("=", 1) for setting in args.conf)
+    return SparkSession.builder.appName("tabflow").config(map=settings).getOrCreate()
+
+
+def _dataset(args: Namespace) -> Dataset:
+    if args.dataset is None:
+        return DATASET
+    return Dataset.from_dict(json.loads(Path(args.dataset).read_text(encoding="utf-8")))
+
+
+def _workflow(args: Namespace) -> Workflow:
+    paths = Paths.under(args.output_dir, args.input)
+    return Workflow(_spark(args), paths, _dataset(args), single_file=not args.many_files)

@@ -37,6 +37,12 @@ class Dataset:
         }
         return cls(**{**document, **parts})
 
+    def declared_layout(self) -> Layout:
+        """The layout, for jobs that cannot infer one because their files differ."""
+        if self.layout is None:
+            raise ValueError("This job needs a dataset with a layout")
+        return self.layout
+
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The raw rows at a path."""
         return read_csv(spark, path, self.layout, self.line_breaks)

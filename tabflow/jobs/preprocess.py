@@ -7,7 +7,7 @@ from tabflow.execution import run_together
 from tabflow.operators.encoding import FeatureEncoder, model_table, readable_table
 from tabflow.operators.features import FeatureSpec
 from tabflow.passengers import DATASET
-from tabflow.sources.scratch import stored
+from tabflow.sources.scratch import scratch_scope, stored
 from tabflow.sources.tables import replace_table, write_table
 
 
@@ -33,20 +33,16 @@ def preprocess_rows(
     statistics (``encoder_path``) and the rows that it had to leave out (``set_aside_path``).
     """
     spark = raw.sparkSession
-    narrow = stored(spec.narrow(raw))
-    encoder = FeatureEncoder.fit(narrow, spec)
-    readable = readable_table(encoder.transform(narrow), spec)
-    unusable = readable.where(~spec.is_usable()).withColumn("lacking", spec.lacking())
-
-    def write_model_table() -> None:
-        write_table(model_table(readable, spec), model_table_path)
-        run_together(
+    with scratch_scope(spark):
+        narrow = stored(spec.narrow(raw))
+        encoder = FeatureEncoder.fit(narrow, spec)
+        readable = readable_table(encoder.transform(narrow), spec)
+        written, _ = run_together(
             spark,
-            lambda: write_table(unusable, set_aside_path(model_table_path)),
-            lambda: encoder.save(spark, encoder_path(model_table_path)),
+            lambda: replace_table(readable, readable_path),
+            lambda: _write_model_table(readable, encoder, model_table_path),
         )
-
-    return run_together(spark, lambda: replace_table(readable, readable_path), write_model_table)[0]
+    return written
 
 
 def encoder_path(model_table_path: str) -> str:
@@ -57,3 +53,14 @@ def encoder_path(model_table_path: str) -> str:
 def set_aside_path(model_table_path: str) -> str:
     """Where a model table keeps the rows it left out, each with the columns it was ``lacking``."""
     return f"{model_table_path}/_preparation/set_aside"
+
+
+def _write_model_table(encoded: DataFrame, encoder: FeatureEncoder, path: str) -> None:
+    spark, spec = encoded.sparkSession, encoder.spec
+    write_table(model_table(encoded, spec), path)
+    unusable = encoded.where(~spec.is_usable()).withColumn("lacking", spec.lacking())
+    run_together(
+        spark,
+        lambda: write_table(unusable, set_aside_path(path)),
+        lambda: encoder.save(spark, encoder_path(path)),
+    )

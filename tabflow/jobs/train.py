@@ -18,7 +18,7 @@ from tabflow.operators.metrics import evaluate
 from tabflow.passengers import DATASET
 from tabflow.schema import require_columns
 from tabflow.sources.files import write_json
-from tabflow.sources.scratch import stored
+from tabflow.sources.scratch import scratch_scope, stored
 from tabflow.sources.tables import read_table, replace_table
 
 _log = logging.getLogger(__name__)
@@ -53,14 +53,15 @@ def train(
     require_columns(raw, [spec.key, spec.label, *spec.inputs], input_path)
     encoder = FeatureEncoder.load(spark, encoder_path(model_table_path))
 
-    # The split depends on the key alone, so raw rows of the training side need not be joined.
-    raw_test, (classifier, tested) = run_together(
-        spark,
-        lambda: stored(raw.where(dataset.holdout.holds(spec.key))),
-        lambda: _fit_and_test(table, encoder, dataset),
-    )
-    report = enrich_predictions(tested, raw_test, spec.key)
-    return _finish(classifier, tested, report, model_path, predictions_path)
+    with scratch_scope(spark):
+        # The split depends on the key alone, so raw rows of the training side need not be joined.
+        raw_test, (classifier, tested) = run_together(
+            spark,
+            lambda: stored(raw.where(dataset.holdout.holds(spec.key))),
+            lambda: _fit_and_test(table, encoder, dataset),
+        )
+        report = enrich_predictions(tested, raw_test, spec.key)
+        return _finish(classifier, tested, report, model_path, predictions_path)
 
 
 def train_and_score(
@@ -76,19 +77,21 @@ def train_and_score(
     the fills and vocabularies see no held-out row.
     """
     spec, holdout = dataset.spec, dataset.holdout
-    narrow = stored(spec.narrow(raw))
-    seen = {"all": narrow, "train": narrow.where(~holdout.holds(spec.key))}[statistics_from]
-    encoder = FeatureEncoder.fit(seen, spec)
-    table = model_table(encoder.transform(narrow), spec)
-    classifier, tested = _fit_and_test(table, encoder, dataset)
-    predictions = classifier.score(narrow).select(
-        spec.key,
-        F.when(spec.is_labelled(), F.col(spec.label).cast("double")).alias("label"),
-        F.when(spec.is_labelled(), holdout.side(spec.key)).otherwise("unlabelled").alias("side"),
-        "probability",
-        "prediction",
-    )
-    return _finish(classifier, tested, predictions, model_path, predictions_path)
+    labelled = spec.is_labelled()
+    with scratch_scope(raw.sparkSession):
+        narrow = stored(spec.narrow(raw))
+        seen = {"all": narrow, "train": narrow.where(~holdout.holds(spec.key))}[statistics_from]
+        encoder = FeatureEncoder.fit(seen, spec)
+        table = model_table(encoder.transform(narrow), spec)
+        classifier, tested = _fit_and_test(table, encoder, dataset)
+        predictions = classifier.score(narrow).select(
+            spec.key,
+            F.when(labelled, F.col(spec.label).cast("double")).alias("label"),
+            F.when(labelled, holdout.side(spec.key)).otherwise("unlabelled").alias("side"),
+            "probability",
+            "prediction",
+        )
+        return _finish(classifier, tested, predictions, model_path, predictions_path)
 
 
 def enrich_predictions(scored: DataFrame, raw: DataFrame, key: str) -> DataFrame:
@@ -108,7 +111,8 @@ def _fit_and_test(
     training, test = dataset.holdout.split_by_key(table, dataset.spec.key)
     coefficients = fit_coefficients(training, dataset.budget)
     scored = with_scores(unpack(test, names), coefficients.margin([F.col(name) for name in names]))
-    return Classifier(encoder, coefficients), scored
+    tested = scored.select(dataset.spec.key, "label", "margin", "probability", "prediction")
+    return Classifier(encoder, coefficients), stored(tested)
 
 
 def _finish(

@@ -32,10 +32,13 @@ def population_stability(
     absent bins count without ever pairing all periods with all bins.
     """
     cells = stack_columns({name: F.col(name).cast("string") for name in features}, "feature", "bin")
-    both = baseline.select(F.lit(True).alias("in_baseline"), cells).unionByName(
-        current.select(F.lit(False).alias("in_baseline"), period, cells), allowMissingColumns=True
-    )
-    counts = stored(both.groupBy(*both.columns).count())
+
+    def count_bins(rows: DataFrame, *by: str) -> DataFrame:
+        counted = rows.select(*by, cells).groupBy(*by, "feature", "bin").count()
+        return counted.withColumn("in_baseline", F.lit(not by))
+
+    both = count_bins(baseline).unionByName(count_bins(current, period), allowMissingColumns=True)
+    counts = stored(both)
 
     def shares(rows: DataFrame, *whole: str) -> DataFrame:
         totals = rows.groupBy(*whole).agg(F.sum("count").alias("total"))

@@ -1,5 +1,6 @@
 """Comparing Spark results with DuckDB, and brute-force versions of the statistics."""
 
+import csv
 import math
 from contextlib import contextmanager
 from functools import cache
@@ -47,6 +48,25 @@ def settings(spark, values):
             spark.conf.set(key, value)
 
 
+def write_csv_file(path, rows, line_end="\n"):
+    """Write rows with Python's own CSV writer, and return the path as text."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator=line_end).writerows(rows)
+    return str(path)
+
+
+def read_csv_file(path):
+    """The rows of a file, as Python's own CSV reader sees them."""
+    with path.open(newline="", encoding="utf-8") as file:
+        return list(csv.reader(file))
+
+
+def physical_plan(result):
+    """The plan that Spark would run, as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_matches_sql(result, sql, data_dir):
     """The DataFrame has the columns, types and rows of the SQL."""
     cursor = database(data_dir).execute(sql)
