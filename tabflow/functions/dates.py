@@ -1,6 +1,6 @@
 """Calendar buckets that do not depend on the session time zone for zone-less timestamps."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,5 +12,7 @@ def month_start(timestamp: Column | str) -> Column:
 
 
 def instant(moment: datetime) -> Column:
-    """A ``timestamp_ntz`` literal. ``lit`` alone would read the moment in the local zone."""
+    """A ``timestamp_ntz`` literal in UTC. ``lit`` would read a naive moment in the local zone."""
+    if moment.tzinfo:
+        moment = moment.astimezone(UTC).replace(tzinfo=None)
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tabflow.functions.literals import array_literal, index_in
 from tabflow.functions.numeric import finite_or_null
 from tabflow.operators.features import FeatureSpec
-from tabflow.operators.joins import look_up
+from tabflow.operators.joins import look_up, measure
 from tabflow.operators.statistics import (
     STATISTICS_SCHEMA,
     collect_if_few,
@@ -169,6 +169,7 @@ def _join_index(
     rows: DataFrame, category: Column, vocabulary: DataFrame, index_name: str
 ) -> DataFrame:
     entries = vocabulary.select("category", "statistic").toDF("_category", "_index")
-    joined = look_up(rows.withColumn("_category", category), entries, ["_category"])
-    index = F.coalesce("_index", F.lit(float(vocabulary.count())))
+    size = measure(entries)
+    joined = look_up(rows.withColumn("_category", category), entries, ["_category"], size)
+    index = F.coalesce("_index", F.lit(float(size.rows)))
     return joined.withColumn(index_name, index).drop("_category", "_index")

@@ -92,7 +92,8 @@ class Study:
         candidates = {name: Candidate(dropped=[name]) for name in self.spec.features}
         margins = self._margins(self._fit(train, candidates | {"none": Candidate()}))
         scored = test.select(self._label, stack_columns(margins, "dropped_feature", "margin"))
-        return evaluate(scored, ["dropped_feature"]).select(
+        fitted = self._table([(name,) for name in margins], "dropped_feature string")
+        return fitted.join(evaluate(scored, ["dropped_feature"]), "dropped_feature", "left").select(
             "dropped_feature",
             F.col("auc").alias("test_auc"),
             F.col("log_loss").alias("test_log_loss"),

@@ -6,7 +6,7 @@ and never on the right of a left join. These joins spread hot keys in every case
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,13 @@ _SIGHTINGS_OF_HOT_KEY = 100
 _SIDES = ("_left", "_right")
 
 
+class TableSize(NamedTuple):
+    """How many rows a table has, and about how much memory they take."""
+
+    rows: int
+    bytes: int
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys with too many rows for one task.
@@ -105,25 +112,28 @@ def join_spread(
     return joined.where(genuine).drop(*_SIDES, "_left_copies", "_right_copies")
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], size: TableSize | None = None
+) -> DataFrame:
     """Left-join a table with one row per key: by broadcast if it measures small, else spread.
 
     The table is read twice, so it should be stored or cheap to compute.
     """
-    if _measured_bytes(table) <= BROADCAST_BYTES:
+    if (size or measure(table)).bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), "left")
     return join_spread(rows, table, keys, hot=find_hot_keys(keys, rows))
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    # Hashing the text form lets an int key on one side meet a bigint key on the other.
-    return F.xxhash64(*[F.col(key).cast("string") for key in keys])
-
-
-def _measured_bytes(table: DataFrame) -> int:
+def measure(table: DataFrame) -> TableSize:
+    """Count a table's rows and bytes. The planner's estimate rests on compressed file sizes."""
     row_bytes = F.lit(8 * (len(table.columns) + 1))
     for field in table.schema:
         is_atomic = isinstance(field.dataType, AtomicType)
         if not is_atomic or isinstance(field.dataType, (StringType, BinaryType)):
             row_bytes += F.zeroifnull(F.octet_length(verbatim(field.name).cast("string")))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    return TableSize(*table.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first())
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    # Hashing the text form lets an int key on one side meet a bigint key on the other.
+    return F.xxhash64(*[F.col(key).cast("string") for key in keys])

@@ -19,8 +19,7 @@ from tabflow.sources.scratch import stored
 
 
 def evaluate(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group: ``rows``, ``positives``, ``negatives``, ``predicted_rate``, ``accuracy``,
-    ``log_loss`` and the exact ``auc``, in one pass.
+    """Per group: row counts, ``predicted_rate``, ``accuracy``, ``log_loss`` and the exact ``auc``.
 
     The AUC is the share of positive-negative pairs in which the positive has the greater margin,
     ties counting half; it is null unless both labels occur. A range counts the pairs inside it,
@@ -31,7 +30,7 @@ def evaluate(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     piece = [*by, RANGE]
     per_margin = task_per_range(in_ranges(_tallies(scored, by), [*by, "margin"])).withColumns(
         {
-            "wins": positives * (sum_before(negatives, piece, ["margin"]) + negatives / 2),
+            "wins": _wins(piece, "margin"),
             "flagged": F.when(flagged, F.col("rows")).otherwise(0),
             "correct": F.when(flagged, positives).otherwise(negatives),
             "loss": _times(positives, softplus(-margin)) + _times(negatives, softplus(margin)),
@@ -95,7 +94,7 @@ def binned_auc(
     )
     pairs = positives.cast("double") * negatives
     estimates = stored(
-        histogram.withColumn("wins", positives * (sum_before(negatives, by, ["bin"]) + negatives / 2))
+        histogram.withColumn("wins", _wins(by, "bin"))
         .withColumn("doubt", F.when(F.col("mixed"), pairs / 2))
         .groupBy(*by)
         .agg(*_sums("rows", "positives", "negatives", "wins", "doubt"))
@@ -127,7 +126,8 @@ def auc_interval(scored: DataFrame, confidence: float = 0.95) -> DataFrame:
 
     positives, auc, positive_variance = moments("positives", "negatives")
     negatives, _, negative_variance = moments("negatives", "positives")
-    reach = NormalDist().inv_cdf(0.5 + confidence / 2) * F.sqrt(positive_variance + negative_variance)
+    standard_error = F.sqrt(positive_variance + negative_variance)
+    reach = NormalDist().inv_cdf(0.5 + confidence / 2) * standard_error
     enough = F.least(positives, negatives) >= 2
     return ranked.agg(
         F.when(enough, auc).alias("auc"),
@@ -198,7 +198,8 @@ def gains(scored: DataFrame, tiers: int = 10) -> DataFrame:
     """
     ranked = running_totals(_tallies(scored), [F.desc("margin")], ["rows", "positives"])
     tier = F.expr(f"1 + {tiers} * rows_before div rows_total").cast("int").alias("tier")
-    per_tier = ranked.groupBy(tier, "rows_total", "positives_total").agg(*_sums("rows", "positives"))
+    sums = _sums("rows", "positives")
+    per_tier = ranked.groupBy(tier, "rows_total", "positives_total").agg(*sums)
     captured = F.col("positives") + sum_before("positives", [], ["tier"])
     overall_rate = F.col("positives_total") / F.col("rows_total")
     return per_tier.select(
@@ -253,6 +254,11 @@ def _label_counts() -> list[Column]:
     ]
 
 
+def _wins(by: Sequence[str], order: str) -> Column:
+    """The pairs that a tally's positives win within their group; a tie counts half."""
+    return F.col("positives") * (sum_before("negatives", by, [order]) + F.col("negatives") / 2)
+
+
 def _sums(*names: str) -> list[Column]:
     return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
 

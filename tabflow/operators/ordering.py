@@ -27,7 +27,7 @@ def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 
 def task_per_range(ranged: DataFrame) -> DataFrame:
-    """Prepare for a window over each ``RANGE``, which by itself would hash several into one task."""
+    """Prepare for a window per ``RANGE``, which by itself would hash several into one task."""
     return ranged.repartitionById(shuffle_partitions(ranged.sparkSession), RANGE)
 
 
@@ -64,7 +64,7 @@ def running_totals(
             *[F.sum(v).over(Window.partitionBy(*by)).alias(f"{v}_total") for v in values],
         )
     )
-    # Groups follow each other along the ranges, so there is one summary per range plus one per group.
+    # Groups follow each other, so there is at most one summary per range plus one per group.
     joined = task_per_range(ranged).join(F.broadcast(summaries), piece)
     before = {f"{v}_before": F.col(f"{v}_before") + sum_before(v, piece, order) for v in values}
     return joined.withColumns(before).drop(RANGE)

@@ -29,14 +29,14 @@ def feature_stages(encoder: FeatureEncoder) -> list[Transformer]:
     encoder.require_listed("a Spark ML model")
     spec = encoder.spec
     prepared = {name: f"{name}_prepared" for name in spec.used}
-    columns = ", ".join(f"{_prepared(encoder, name)} AS {quoted(prepared[name])}" for name in prepared)
+    columns = [f"{_prepared(encoder, name)} AS {quoted(alias)}" for name, alias in prepared.items()]
     indexers = [
         StringIndexerModel.from_labels(list(encoder.listed[name]), prepared[name], index, "keep")
         for name, index in spec.categories.items()
     ]
     features = [spec.categories.get(name, prepared[name]) for name in spec.features]
     return [
-        SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
+        SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__"),
         *indexers,
         VectorAssembler(inputCols=features, outputCol="features", handleInvalid="skip"),
     ]

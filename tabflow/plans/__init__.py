@@ -1,6 +1,6 @@
 """Ready-made reports over a folder of Parquet tables.
 
-Every plan is a function of ``(spark, data_dir)`` that returns a DataFrame. Plans that store
-something do so in a new scratch folder; the functions in ``tabflow.jobs`` take explicit paths.
+Every plan is a function of ``(spark, data_dir)`` that returns a DataFrame. Plans that store tables
+or models replace subfolders of an optional ``output_dir``, by default a new scratch folder.
 The ``*_sql`` modules state the same results in DuckDB SQL, and the tests compare the two.
 """

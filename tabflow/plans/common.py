@@ -1,10 +1,11 @@
-"""The saved models of a data folder, and the rows that several plans start from."""
+"""What the plans have in common: saved models, labelled rows and a place for their files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.operators.registry import ModelHistory, ModelVersion
 from tabflow.passengers import FEATURES
+from tabflow.sources.scratch import scratch_folder
 from tabflow.sources.tables import load_table
 
 
@@ -22,3 +23,8 @@ def labelled_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passengers that can be scored and have a valid ``label``."""
     usable = load_table(spark, data_dir, "passengers").where(FEATURES.is_usable())
     return usable.withColumn("label", F.col(FEATURES.label))
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """The folder that the caller chose for a plan's files, or else a new scratch folder."""
+    return output_dir or scratch_folder(spark, "report")

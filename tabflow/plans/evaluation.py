@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabflow.functions.generators import stack_columns
 from tabflow.operators import metrics
-from tabflow.plans.inputs import current_model, labelled_passengers, saved_models
+from tabflow.plans.common import current_model, labelled_passengers, saved_models
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,13 +66,14 @@ DECILE_GAINS = f"""
 WITH deciles AS (
     SELECT decile, count(*) AS row_count, {POSITIVES} AS survivors
     FROM (
-        SELECT survived,
-               (1 + 10 * (rank() OVER (ORDER BY margin DESC) - 1) // count(*) OVER ())::INT AS decile
+        SELECT survived, rank() OVER (ORDER BY margin DESC) - 1 AS higher,
+               (1 + 10 * higher // count(*) OVER ())::INT AS decile
         FROM {SCORED_BY_CURRENT}
     )
     GROUP BY decile
 )
-SELECT *, sum(survivors) OVER (ORDER BY decile) / nullif(sum(survivors) OVER (), 0) AS captured_share,
+SELECT *,
+       sum(survivors) OVER (ORDER BY decile) / nullif(sum(survivors) OVER (), 0) AS captured_share,
        survivors / row_count * sum(row_count) OVER () / nullif(sum(survivors) OVER (), 0) AS lift
 FROM deciles
 """

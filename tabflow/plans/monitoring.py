@@ -7,7 +7,7 @@ from tabflow.functions.dates import month_start
 from tabflow.operators.metrics import evaluate
 from tabflow.operators.monitoring import equal_width_bin, population_stability, unknown_categories
 from tabflow.passengers import FEATURES, booked_passengers
-from tabflow.plans.inputs import current_model, saved_models
+from tabflow.plans.common import current_model, saved_models
 from tabflow.sources.tables import load_table
 
 

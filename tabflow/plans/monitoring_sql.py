@@ -23,7 +23,8 @@ FROM {with_midranks(_MONTHLY, "month_start")} GROUP BY month_start
 
 
 def _in_tens(column: str) -> str:
-    return f"CASE WHEN isfinite({column}) THEN least(greatest(floor({column} / 10), 0), 10)::INT END"
+    tens = f"least(greatest(floor({column} / 10), 0), 10)::INT"
+    return f"CASE WHEN isfinite({column}) THEN {tens} END"
 
 
 _BINS = f"""

@@ -8,7 +8,7 @@ from tabflow.jobs.preprocess import preprocess_rows
 from tabflow.jobs.train import train_and_score
 from tabflow.operators.features import Extraction, FeatureSpec
 from tabflow.operators.joins import look_up
-from tabflow.sources.scratch import scratch_folder
+from tabflow.plans.common import output_folder
 from tabflow.sources.tables import load_table
 
 ORDER_FEATURES = FeatureSpec(
@@ -31,14 +31,16 @@ DOCUMENT_FEATURES = FeatureSpec(
 )
 
 
-def configured_preprocess_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def configured_preprocess_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Prepare orders with their customers for predicting whether an order is finished."""
     customers = load_table(spark, data_dir, "customer").select(
         F.col("c_custkey").alias("o_custkey"), "c_acctbal", "c_mktsegment"
     )
     orders = look_up(load_table(spark, data_dir, "orders"), customers, ["o_custkey"])
     labelled = orders.withColumn("label", (F.col("o_orderstatus") == "F").cast("double"))
-    folder = scratch_folder(spark, "orders")
+    folder = output_folder(spark, output_dir)
     paths = f"{folder}/model_table", f"{folder}/readable"
     return preprocess_rows(labelled, ORDER_FEATURES, *paths).select(
         "o_orderkey",
@@ -51,11 +53,13 @@ def configured_preprocess_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def configured_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def configured_training_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn the quality label from length, language and source, and score all documents."""
     labels = load_table(spark, data_dir, "labels")
     documents = load_table(spark, data_dir, "documents").join(labels, "doc_id", "left")
-    folder = scratch_folder(spark, "documents")
+    folder = output_folder(spark, output_dir)
     training = train_and_score(
         documents, Dataset(DOCUMENT_FEATURES), f"{folder}/model", f"{folder}/predictions"
     )

@@ -18,7 +18,7 @@ from tabflow.operators.encoding import (
 from tabflow.operators.split import Holdout
 from tabflow.operators.statistics import STATISTICS_SCHEMA, fit_statistics
 from tabflow.passengers import FEATURES
-from tabflow.sources.scratch import scratch_folder
+from tabflow.plans.common import output_folder
 from tabflow.sources.tables import load_table, read_table, replace_table
 
 _FILLS_ONLY = replace(FEATURES, categories={})
@@ -75,10 +75,12 @@ def clean_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("passenger_id", "age", "fare", "embarked", "title", "filled_count")
 
 
-def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_vocabulary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Save the vocabularies of sex, port and title, most frequent value first, and show them."""
     statistics = fit_statistics(load_table(spark, data_dir, "passengers"), _CATEGORIES_ONLY)
-    path = scratch_folder(spark, "vocabularies")
+    path = f"{output_folder(spark, output_dir)}/vocabularies"
     save_statistics(statistics, _CATEGORIES_ONLY, path)
     saved = read_table(spark, path, schema=STATISTICS_SCHEMA)
     return saved.withColumnRenamed("statistic", "category_index")
@@ -90,15 +92,20 @@ def ticket_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_by_frequency(tickets, "ticket", "ticket_index")
 
 
-def model_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_table_roundtrip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the usable passengers as labelled vectors, and read the vectors' elements back."""
     table = model_table(readable_features(spark, data_dir), FEATURES)
-    return unpack(replace_table(table, scratch_folder(spark, "model-table")), _VECTOR_ELEMENTS)
+    path = f"{output_folder(spark, output_dir)}/model_table"
+    return unpack(replace_table(table, path), _VECTOR_ELEMENTS)
 
 
-def encode_new_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_new_bookings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Encode each booking with the saved means and vocabularies of the passenger list."""
-    path = scratch_folder(spark, "encoder")
+    path = f"{output_folder(spark, output_dir)}/encoder"
     FeatureEncoder.fit(load_table(spark, data_dir, "passengers"), FEATURES).save(spark, path)
     encoded = FeatureEncoder.load(spark, path).transform(load_table(spark, data_dir, "bookings"))
     return encoded.select("booking_id", "passenger_id", *FEATURES.encoded).distinct()

@@ -7,7 +7,7 @@ from tabflow.operators.checks import count_violations, key_findings
 from tabflow.operators.deliveries import infer_types, missing_headings, rejected_lines
 from tabflow.operators.profile import estimate_cardinality, estimate_quantiles, profile_columns
 from tabflow.passengers import COMMON_TITLE_RULE, FEATURES, LAYOUT, PASSENGER_RULES
-from tabflow.sources.scratch import scratch_folder
+from tabflow.plans.common import output_folder
 from tabflow.sources.tables import load_table, replace_table
 
 
@@ -17,10 +17,12 @@ def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_violations(passengers, [*PASSENGER_RULES, COMMON_TITLE_RULE])
 
 
-def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_invalid_rows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store valid and invalid passengers apart, and show the latter with the rules they break."""
     passengers = load_table(spark, data_dir, "passengers")
-    folder = scratch_folder(spark, "validation")
+    folder = output_folder(spark, output_dir)
     _, quarantine = quarantine_invalid(passengers, f"{folder}/valid", f"{folder}/quarantine")
     return quarantine
 
@@ -59,7 +61,9 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_types(load_table(spark, data_dir, "manifest_lines"))
 
 
-def manifest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def manifest_rejects(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Quarantine every delivered record that cannot be loaded, with its place and the reason."""
     rejects = rejected_lines(load_table(spark, data_dir, "manifest_lines"), LAYOUT)
-    return replace_table(rejects, scratch_folder(spark, "quarantine"))
+    return replace_table(rejects, f"{output_folder(spark, output_dir)}/quarantine")

@@ -24,7 +24,8 @@ def broken(rule: str) -> str:
 
 RULE_VIOLATIONS = " UNION ALL ".join(
     f"""SELECT '{rule}' AS rule_name, count(*) AS total_rows,
-               count(*) - count({column}) AS null_rows, count(*) FILTER (NOT ({test})) AS failed_rows
+               count(*) - count({column}) AS null_rows,
+               count(*) FILTER (NOT ({test})) AS failed_rows
         FROM passengers"""
     for rule, (column, test) in (RULES | _TITLE_RULE).items()
 )

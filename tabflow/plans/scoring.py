@@ -13,15 +13,14 @@ from tabflow.operators.monitoring import leading_reasons
 from tabflow.operators.ordering import group_standings
 from tabflow.operators.split import Holdout
 from tabflow.passengers import FEATURES
-from tabflow.plans.inputs import current_model, saved_models
-from tabflow.sources.scratch import scratch_folder
+from tabflow.plans.common import current_model, output_folder, saved_models
 from tabflow.sources.tables import load_table
 
 
-def logistic_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the current model's margin, probabilities and prediction for every passenger."""
     passengers, model = load_table(spark, data_dir, "passengers"), current_model(spark, data_dir)
-    folder = scratch_folder(spark, "scores")
+    folder = output_folder(spark, output_dir)
     return score_table(passengers, model, f"{folder}/scored", f"{folder}/set_aside")
 
 
@@ -32,9 +31,11 @@ def held_out_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_predictions(scored, held_out, "passenger_id")
 
 
-def prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store and export each booked passenger's record with its prediction and known outcome."""
-    folder = scratch_folder(spark, "report")
+    folder = output_folder(spark, output_dir)
     return report_predictions(
         load_table(spark, data_dir, "bookings"),
         load_table(spark, data_dir, "outcomes"),
@@ -44,11 +45,13 @@ def prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def incremental_scoring(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
+def incremental_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 3
+) -> DataFrame:
     """Backfill the prediction table in runs over arrival time, then retry the first run."""
     bookings = load_table(spark, data_dir, "bookings")
     classifier = current_model(spark, data_dir).classifier
-    path = scratch_folder(spark, "predictions")
+    path = f"{output_folder(spark, output_dir)}/predictions"
     ranges = _arrival_ranges(bookings, runs)
     for start, end in [*ranges, ranges[0]]:
         score_received(bookings, classifier, path, start, end)

@@ -57,7 +57,9 @@ WITH cells AS (
 SELECT booking_id, (row_number() OVER (
            PARTITION BY booking_id ORDER BY abs(contribution) DESC, position))::INT AS reason_rank,
        feature, contribution
-FROM (SELECT *, weight * (value - avg(value) OVER (PARTITION BY feature)) AS contribution FROM cells)
+FROM (
+    SELECT *, weight * (value - avg(value) OVER (PARTITION BY feature)) AS contribution FROM cells
+)
 QUALIFY reason_rank <= 3
 """
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tabflow.execution import run_together
 from tabflow.jobs.export import export_csv
+from tabflow.plans.common import output_folder
 from tabflow.sources.csv_files import nested_as_text, read_csv
-from tabflow.sources.scratch import scratch_folder
 from tabflow.sources.tables import (
     load_table,
     read_table,
@@ -26,14 +26,16 @@ _FORMATS = {
 }
 
 
-def export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the passenger list as one CSV file, and read it back."""
-    return _exported(spark, data_dir, "passengers")
+    return _exported(spark, data_dir, "passengers", output_dir)
 
 
-def nested_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def nested_csv_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export the bookings as one CSV file, and read back the text of their nested columns."""
-    exported = _exported(spark, data_dir, "bookings")
+    exported = _exported(spark, data_dir, "bookings", output_dir)
     return exported.select("booking_id", "passenger_id", "requests", "desk")
 
 
@@ -42,10 +44,12 @@ def stringify_complex(spark: SparkSession, data_dir: str) -> DataFrame:
     return nested_as_text(load_table(spark, data_dir, "bookings"))
 
 
-def table_write_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_write_formats(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the passengers as partitioned Parquet, ORC and compressed JSON, and read all back."""
     passengers = load_table(spark, data_dir, "passengers")
-    folder = scratch_folder(spark, "formats")
+    folder = output_folder(spark, output_dir)
 
     def copy_as(file_format: str) -> DataFrame:
         path = f"{folder}/{file_format}"
@@ -56,7 +60,9 @@ def table_write_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, copies)
 
 
-def table_write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_write_modes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Create, extend, protect and replace one table, counting its rows after every write."""
     passengers = load_table(spark, data_dir, "passengers")
     bookings = load_table(spark, data_dir, "bookings").to(passengers.schema)
@@ -67,7 +73,7 @@ def table_write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
         (passengers, "error"),
         (bookings, "overwrite"),
     ]
-    path = scratch_folder(spark, "modes")
+    path = f"{output_folder(spark, output_dir)}/modes"
     steps = []
     for step_no, (rows, mode) in enumerate(writes, start=1):
         refused = not _write_unless_refused(rows, path, mode)
@@ -78,8 +84,8 @@ def table_write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, steps, schema)
 
 
-def _exported(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    csv_path = scratch_folder(spark, "export")
+def _exported(spark: SparkSession, data_dir: str, name: str, output_dir: str | None) -> DataFrame:
+    csv_path = f"{output_folder(spark, output_dir)}/export"
     layout = export_csv(spark, table_path(data_dir, name), csv_path)
     return read_csv(spark, csv_path, layout)
 

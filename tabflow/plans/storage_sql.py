@@ -15,7 +15,9 @@ SELECT * REPLACE (
 FROM bookings
 """
 
-EXPORTED_NESTED_COLUMNS = f"SELECT booking_id, passenger_id, requests, desk FROM ({BOOKINGS_AS_TEXT})"
+EXPORTED_NESTED_COLUMNS = f"""
+SELECT booking_id, passenger_id, requests, desk FROM ({BOOKINGS_AS_TEXT})
+"""
 
 PASSENGERS_PER_FORMAT = """
 SELECT unnest(['parquet', 'orc', 'json']) AS file_format, * FROM passengers

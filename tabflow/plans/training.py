@@ -15,14 +15,14 @@ from tabflow.operators.classifier import Classifier
 from tabflow.operators.experiments import Study
 from tabflow.operators.portable import fit_portable_model
 from tabflow.passengers import FEATURES, booked_features
-from tabflow.sources.scratch import scratch_folder
+from tabflow.plans.common import output_folder
 from tabflow.sources.tables import load_table, small_table
 
 
-def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save the classifier within ten iterations, and show its coefficients and loss."""
     classifier = Classifier.fit(load_table(spark, data_dir, "passengers"), FEATURES)
-    classifier.save(spark, scratch_folder(spark, "model"))
+    classifier.save(spark, f"{output_folder(spark, output_dir)}/model")
     fit = classifier.coefficients
     return small_table(
         spark,
@@ -39,10 +39,10 @@ def logistic_fit_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     return _study(spark, data_dir).effects()
 
 
-def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score raw bookings with a fitted classifier, and again with its saved and reloaded copy."""
     fitted = Classifier.fit(load_table(spark, data_dir, "passengers"), FEATURES)
-    path = scratch_folder(spark, "model")
+    path = f"{output_folder(spark, output_dir)}/model"
     fitted.save(spark, path)
     bookings = load_table(spark, data_dir, "bookings").where(FEATURES.is_scorable())
     before = fitted.score(bookings).withColumnRenamed("probability", "p_fitted")
@@ -51,9 +51,11 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return after.select(columns).distinct()
 
 
-def portable_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def portable_model_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Save the classifier as a standard Spark ML model, and score bookings with Spark ML alone."""
-    path = scratch_folder(spark, "portable-model")
+    path = f"{output_folder(spark, output_dir)}/portable_model"
     model = fit_portable_model(load_table(spark, data_dir, "passengers"), FEATURES)
     model.write().overwrite().save(path)
     scored = PipelineModel.load(path).transform(load_table(spark, data_dir, "bookings"))
@@ -71,17 +73,21 @@ def cross_validated_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return _study(spark, data_dir).cross_validate(folds=5)
 
 
-def regularization_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def regularization_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Compare ridge penalties on the held-out rows, and save the best model."""
     results, best = _study(spark, data_dir).search_penalty([0, 0.001, 0.01, 0.1, 1])
-    best.save(spark, scratch_folder(spark, "model"))
+    best.save(spark, f"{output_folder(spark, output_dir)}/model")
     return results
 
 
-def per_class_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def per_class_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fit, save and test one classifier per travel class."""
     results, models = _study(spark, data_dir).fit_per_segment("pclass", [1, 2, 3])
-    folder = scratch_folder(spark, "models")
+    folder = output_folder(spark, output_dir)
     saves = [partial(model.save, spark, f"{folder}/class-{name}") for name, model in models.items()]
     run_together(spark, *saves)
     return results
@@ -110,11 +116,13 @@ def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest(history, FEATURES).withColumnRenamed("period", "month_start")
 
 
-def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Retrain with the labelled bookings, and publish the model if it beats the current one."""
     names = ("passengers", "bookings", "outcomes", "saved_models")
     tables = [load_table(spark, data_dir, name) for name in names]
-    return retrain.retrain_and_promote(*tables, publish_path=scratch_folder(spark, "registry"))
+    return retrain.retrain_and_promote(*tables, f"{output_folder(spark, output_dir)}/registry")
 
 
 def _study(spark: SparkSession, data_dir: str) -> Study:

@@ -101,19 +101,17 @@ def _new_pairs(messages: DataFrame, batch_id: int, within: timedelta) -> DataFra
     def span(time: str) -> Column:
         return F.floor(F.unix_date(F.to_date(time)) / (within.days + 1))
 
-    def bookings(rows: DataFrame) -> DataFrame:
-        spans = F.explode(F.array(span("booked_at"), span("booked_at") + 1)).alias("span")
-        return rows.where(F.isnotnull("probability")).select(*_BOOKING_COLUMNS, "probability", spans)
-
-    def outcomes(rows: DataFrame) -> DataFrame:
-        own_span = span("reported_at").alias("span")
-        return rows.where(F.isnotnull("survived")).select(*_OUTCOME_COLUMNS, own_span)
-
-    key = ["passenger_id", "span"]
-    new, old = messages.where(F.col(BATCH) == batch_id), messages.where(F.col(BATCH) < batch_id)
-    hot = find_hot_keys(key, bookings(messages), outcomes(messages))
-    pairs = join_spread(bookings(new), outcomes(messages), key, "inner", hot).unionByName(
-        join_spread(bookings(old), outcomes(new), key, "inner", hot)
+    own_and_next_span = F.explode(F.array(span("booked_at"), span("booked_at") + 1))
+    bookings = messages.dropna(subset="probability").select(
+        *_BOOKING_COLUMNS, "probability", BATCH, own_and_next_span.alias("span")
+    )
+    outcomes = messages.dropna(subset="survived").select(
+        *_OUTCOME_COLUMNS, BATCH, span("reported_at").alias("span")
+    )
+    keys, is_new = ["passenger_id", "span"], F.col(BATCH) == batch_id
+    hot = find_hot_keys(keys, bookings, outcomes)
+    pairs = join_spread(bookings.where(is_new), outcomes, keys, "inner", hot).union(
+        join_spread(bookings.where(~is_new), outcomes.where(is_new), keys, "inner", hot)
     )
     in_time = F.col("reported_at").between(F.col("booked_at"), F.col("booked_at") + within)
     return pairs.where(in_time).select(

@@ -2,14 +2,16 @@
 
 import json
 import random
+from pathlib import Path
 
 import pytest
 
 from tabflow.cli import main
-from tabflow.sources.tables import read_table
+from tabflow.sources.tables import read_table, table_path
 from tests.made_up_passengers import HEADINGS, rows
-from tests.support import read_csv_file, write_csv_file
+from tests.support import assert_rows, read_csv_file, write_csv_file
 
+EXAMPLES = Path(__file__).parents[1] / "examples"
 ORDERS = {
     "spec": {
         "key": "OrderId",
@@ -69,9 +71,42 @@ def test_another_table_runs_from_a_json_description(tabflow, tmp_path, capsys):
     assert "auc" in capsys.readouterr().out
 
 
-def test_reports_are_listed_and_stored(spark, tabflow, awkward_dir, tmp_path, capsys):
+def test_example_description_keeps_the_headings_of_the_file(spark, tabflow, tmp_path):
+    raw = write_csv_file(tmp_path / "in.csv", [HEADINGS, *rows(range(60))])
+    table, readable, model, report = (tmp_path / name for name in "abcd")
+    described = "--dataset", EXAMPLES / "passengers_by_heading.json"
+    assert tabflow("preprocess", raw, table, readable, *described) == 0
+    assert tabflow("train", table, raw, model, report, *described) == 0
+
+    def schema(folder):
+        return ", ".join(map(" ".join, read_table(spark, str(folder)).dtypes))
+
+    assert schema(table) == "PassengerId int, features vector, label double"
+    assert schema(readable) == (
+        "PassengerId int, Survived int, Pclass int, Sex_Index double, Age double, SibSp int,"
+        " Parch int, Fare double, Embarked_Index double, Title_Index double"
+    )
+    assert read_table(spark, str(report)).columns == [*HEADINGS, "prediction", "probability"]
+
+
+def test_scheduled_and_streamed_scoring_agree(spark, tabflow, awkward_dir, tmp_path):
+    inputs = [table_path(awkward_dir, name) for name in ("saved_models", "bookings")]
+    scheduled, streamed = tmp_path / "scheduled", tmp_path / "streamed"
+    assert tabflow("score-received", *inputs, scheduled, "2024-01-01", "2025-01-01T01:00+01") == 0
+    assert tabflow("stream-score", *inputs, streamed, "--checkpoint", tmp_path / "checkpoint") == 0
+
+    def scores(folder):
+        return read_table(spark, str(folder)).select("booking_id", "probability").dropna()
+
+    assert_rows(scores(scheduled), scores(streamed).collect())
+    assert not scores(scheduled).isEmpty()
+
+
+def test_reports_are_listed_and_stored(tabflow, awkward_dir, tmp_path, capsys):
     assert tabflow("reports") == 0
     assert "constraint_report" in capsys.readouterr().out
-    assert tabflow("report", "constraint_report", awkward_dir, "--output", tmp_path) == 0
-    assert read_table(spark, str(tmp_path)).count() == 9
+    assert tabflow("report", "constraint_report", awkward_dir) == 0
+    assert "age_range" in capsys.readouterr().out
+    assert tabflow("report", "quarantine_invalid_rows", awkward_dir, "--output-dir", tmp_path) == 0
+    assert {path.name for path in tmp_path.iterdir()} == {"result", "valid", "quarantine"}
     assert tabflow("report", "no_such_report", awkward_dir) == 1

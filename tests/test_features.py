@@ -13,7 +13,9 @@ from tabflow.schema import MissingColumnsError, missing_columns
 from tabflow.sources.tables import load_table, small_table
 from tests.support import assert_rows
 
-SPEC = FeatureSpec("id", "label", ("size", "kind"), mean_fills=("size",), categories={"kind": "rank"})
+SPEC = FeatureSpec(
+    "id", "label", ("size", "kind"), mean_fills=("size",), categories={"kind": "rank"}
+)
 
 
 def things(spark, rows, size_type="double"):

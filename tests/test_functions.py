@@ -47,7 +47,8 @@ def test_lines_split_like_a_strict_parser(spark):
     lines = all_texts('a",', 8) + all_texts(' \\ ",', 4)
     fields = split_fields(F.col(VALUE))
     texts = F.transform(F.slice(fields, 1, field_count(fields)), field_text)
-    assert_rows(apply(spark, lines, "string", texts), [(line, strict_fields(line)) for line in lines])
+    expected = [(line, strict_fields(line)) for line in lines]
+    assert_rows(apply(spark, lines, "string", texts), expected)
 
 
 def test_title_pattern_finds_the_first_letters_before_a_dot(spark):

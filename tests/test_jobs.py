@@ -15,7 +15,7 @@ from tabflow.jobs.train import train
 from tabflow.operators.classifier import Classifier
 from tabflow.operators.registry import ModelVersion
 from tabflow.passengers import COLUMNS, FEATURES, PASSENGER_SCHEMA
-from tabflow.plans.inputs import current_model
+from tabflow.plans.common import current_model
 from tabflow.schema import MissingColumnsError
 from tabflow.sources.tables import load_table, read_table, small_table, write_table
 from tests.made_up_passengers import HEADINGS, rows
@@ -130,7 +130,8 @@ def test_valid_rows_and_quarantine_make_up_the_input(spark, awkward_dir, out):
 
 def test_unscorable_rows_are_set_aside(spark, model, out):
     table = small_table(spark, rows([1], survived=None) + rows([2], sibsp=None), PASSENGER_SCHEMA)
-    assert_rows(score_table(table, model, out("scored"), out("aside")).select("passenger_id"), [[1]])
+    scored = score_table(table, model, out("scored"), out("aside"))
+    assert_rows(scored.select("passenger_id"), [(1,)])
     assert_rows(read_table(spark, out("aside")), [(*rows([2], sibsp=None)[0], "sibsp")])
 
 
@@ -138,8 +139,9 @@ def test_deliveries_are_scored_without_a_readable_label(spark, model, tmp_path,
     records = rows([1], survived="?") + rows([2], pclass=None)
     folder = write_csv_file(tmp_path / "in.csv", [HEADINGS, *records])
     scored = score_deliveries(spark, folder, model.classifier, out("csv"), out("quarantine"))
+    quarantine = read_table(spark, out("quarantine"))
     assert_rows(scored.select("passenger_id"), [(1,)])
-    assert_rows(read_table(spark, out("quarantine")).select("line_no", "reason"), [(3, "incomplete")])
+    assert_rows(quarantine.select("line_no", "reason"), [(3, "incomplete")])
 
 
 def test_overlapping_runs_add_late_bookings_to_their_day_once(spark, model, out):

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabflow.plans import (
     evaluation,
@@ -89,5 +90,5 @@ def test_prediction_report_shows_raw_values_and_both_probabilities(spark, data_d
 
 def test_held_out_report_pairs_scores_with_all_raw_rows_of_their_id(spark, data_dir):
     report = scoring.held_out_report(spark, data_dir)
-    parsed = report.selectExpr("* EXCEPT (probability)", "from_json(probability, 'array<double>')[1]")
+    parsed = report.withColumn("probability", F.from_json("probability", "array<double>")[1])
     assert_rows(parsed, database(data_dir).execute(scoring_sql.HELD_OUT_REPORT).fetchall())

@@ -80,7 +80,8 @@ def test_running_totals_carry_over_ranges_and_restart_per_group(spark, as_if_hug
         for group, size in sizes.items()
         for n, before in zip(range(size), accumulate(range(size), initial=0))
     ]
-    totals = running_totals(small_table(spark, rows, "group string, n int"), ["n"], ["n"], ["group"])
+    table = small_table(spark, rows, "group string, n int")
+    totals = running_totals(table, order=["n"], values=["n"], by=["group"])
     assert_rows(totals.select("group", "n", "n_before", "n_total"), expected)
 
 

@@ -2,14 +2,16 @@
 
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
 from tabflow.operators.classifier import Classifier
 from tabflow.operators.encoding import FeatureEncoder
 from tabflow.passengers import BOOKING_SCHEMA, COLUMNS, FEATURES, OUTCOME_SCHEMA, PASSENGER_SCHEMA
-from tabflow.plans.inputs import current_model
+from tabflow.plans.common import current_model
 from tabflow.schema import MissingColumnsError
 from tabflow.sources.tables import read_table, small_table, write_table
 from tabflow.streaming.feeds import StreamRun, open_deliveries, open_feed
@@ -37,14 +39,15 @@ class CrashingRun(StreamRun):
 class Site:
     """The folders of one test."""
 
-    spark: object
-    folder: object
+    spark: SparkSession
+    folder: Path
 
     def path(self, name="table"):
         return str(self.folder / name)
 
     def land(self, name, schema, messages):
-        write_table(small_table(self.spark, messages, schema).coalesce(1), self.path(name), mode="append")
+        one_file = small_table(self.spark, messages, schema).coalesce(1)
+        write_table(one_file, self.path(name), mode="append")
         return open_feed(self.spark, self.path(name), schema)
 
     def run(self, start):
@@ -84,8 +87,8 @@ def outcome(outcome_id, passenger_id, day, survived=1):
 
 
 def test_each_booking_is_scored_once_however_late_its_copy(site, model):
-    waves = [booking(1, 1, 0), booking(2, 2, 900)], [booking(1, 1, 0), booking(3, 1, 0, pclass=None)]
-    for wave in waves:
+    first = booking(1, 1, day=0)
+    for wave in [first, booking(2, 2, day=900)], [first, booking(3, 1, day=0, pclass=None)]:
         feed = site.land("bookings", BOOKING_SCHEMA, wave)
         site.run(lambda run: score_bookings(feed, model, site.path(), run))
     scored = site.table().selectExpr("booking_id", "prediction is not null")
