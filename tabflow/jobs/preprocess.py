@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tabflow.dataset import Dataset
-from tabflow.execution import run_together
+from tabflow.execution import cached, run_together
 from tabflow.operators.encoding import FeatureEncoder, model_table, readable_table
 from tabflow.operators.features import FeatureSpec
 from tabflow.passengers import DATASET
-from tabflow.sources.scratch import scratch_scope, stored
+from tabflow.sources.scratch import scratch_scope
 from tabflow.sources.tables import replace_table, write_table
 
 
@@ -33,8 +33,7 @@ def preprocess_rows(
     statistics (``encoder_path``) and the rows that it had to leave out (``set_aside_path``).
     """
     spark = raw.sparkSession
-    with scratch_scope(spark):
-        narrow = stored(spec.narrow(raw))
+    with scratch_scope(spark), cached(spec.narrow(raw)) as narrow:
         encoder = FeatureEncoder.fit(narrow, spec)
         readable = readable_table(encoder.transform(narrow), spec)
         written, _ = run_together(

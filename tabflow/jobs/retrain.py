@@ -6,7 +6,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tabflow.execution import run_together
+from tabflow.execution import cached, run_together
 from tabflow.functions.generators import stack_columns
 from tabflow.functions.numeric import log_loss
 from tabflow.functions.windows import sum_before
@@ -52,7 +52,8 @@ def retrain_and_promote(
     spark = passengers.sparkSession
     current = ModelVersion.current(registry, FEATURES)
     training, recent = _training_and_recent(passengers, bookings, outcomes, rule.recent_share)
-    challenger = Classifier.fit(stored(training), FEATURES, FitBudget(max_iterations=100))
+    with cached(training):
+        challenger = Classifier.fit(training, FEATURES, FitBudget(max_iterations=100))
 
     scored = recent.withColumn("label", F.col(FEATURES.label))
     for role, classifier in zip(_ROLES, (current.classifier, challenger)):

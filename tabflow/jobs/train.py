@@ -2,13 +2,14 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.dataset import Dataset
-from tabflow.execution import run_together
+from tabflow.execution import cached, run_together
 from tabflow.functions.text import probability_pair
 from tabflow.jobs.preprocess import encoder_path
 from tabflow.operators.classifier import Classifier, fit_coefficients, with_scores
@@ -18,7 +19,6 @@ from tabflow.operators.metrics import evaluate
 from tabflow.passengers import DATASET
 from tabflow.schema import require_columns
 from tabflow.sources.files import write_json
-from tabflow.sources.scratch import scratch_scope, stored
 from tabflow.sources.tables import read_table, replace_table
 
 _log = logging.getLogger(__name__)
@@ -53,15 +53,14 @@ def train(
     require_columns(raw, [spec.key, spec.label, *spec.inputs], input_path)
     encoder = FeatureEncoder.load(spark, encoder_path(model_table_path))
 
-    with scratch_scope(spark):
-        # The split depends on the key alone, so raw rows of the training side need not be joined.
-        raw_test, (classifier, tested) = run_together(
-            spark,
-            lambda: stored(raw.where(dataset.holdout.holds(spec.key))),
-            lambda: _fit_and_test(table, encoder, dataset),
-        )
-        report = enrich_predictions(tested, raw_test, spec.key)
-        return _finish(classifier, tested, report, model_path, predictions_path)
+    # The split depends on the key alone, so raw rows of the training side need not be joined.
+    with cached(raw.where(dataset.holdout.holds(spec.key))) as raw_test:
+        fit = partial(_fit_and_test, table, encoder, dataset)
+        # Counting fills the cache, so the CSV is parsed while the fit runs.
+        (classifier, tested), _ = run_together(spark, fit, raw_test.count)
+        with cached(tested):
+            report = enrich_predictions(tested, raw_test, spec.key)
+            return _finish(classifier, tested, report, model_path, predictions_path)
 
 
 def train_and_score(
@@ -78,8 +77,7 @@ def train_and_score(
     """
     spec, holdout = dataset.spec, dataset.holdout
     labelled = spec.is_labelled()
-    with scratch_scope(raw.sparkSession):
-        narrow = stored(spec.narrow(raw))
+    with cached(spec.narrow(raw)) as narrow:
         seen = {"all": narrow, "train": narrow.where(~holdout.holds(spec.key))}[statistics_from]
         encoder = FeatureEncoder.fit(seen, spec)
         table = model_table(encoder.transform(narrow), spec)
@@ -112,7 +110,7 @@ def _fit_and_test(
     coefficients = fit_coefficients(training, dataset.budget)
     scored = with_scores(unpack(test, names), coefficients.margin([F.col(name) for name in names]))
     tested = scored.select(dataset.spec.key, "label", "margin", "probability", "prediction")
-    return Classifier(encoder, coefficients), stored(tested)
+    return Classifier(encoder, coefficients), tested
 
 
 def _finish(

@@ -84,7 +84,7 @@ class Classifier:
     def fit(cls, raw: DataFrame, spec: FeatureSpec, budget: FitBudget = FitBudget()) -> Self:
         """Fit statistics to all raw rows and coefficients to the usable ones.
 
-        The rows are read a few times. If they are costly, pass ``stored(spec.narrow(raw))``.
+        The rows are read a few times. If they are costly, cache ``spec.narrow(raw)`` and pass that.
         """
         encoder = FeatureEncoder.fit(raw, spec)
         return cls(encoder, fit_coefficients(model_table(encoder.transform(raw), spec), budget))

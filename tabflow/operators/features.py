@@ -102,7 +102,7 @@ class FeatureSpec:
     def narrow(self, rows: DataFrame, *keep: str) -> DataFrame:
         """Only what fitting needs, with long texts reduced to their extractions.
 
-        This is the form to store when rows are read several times.
+        This is the form to cache when rows are read several times.
         """
         extracted = self.extract(rows)
         names = [self.key, self.label, *self.used, *self.extractions, *self.shown, *keep]

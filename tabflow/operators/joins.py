@@ -4,6 +4,7 @@ Adaptive execution splits a skewed partition only when both sides come straight
 and never on the right of a left join. These joins spread hot keys in every case.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
@@ -22,6 +23,8 @@ HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 100_000
 
 _SIGHTINGS_OF_HOT_KEY = 100
+# Shards are hashed to tasks. Several small ones per task even out where a few would collide.
+_SHARDS_PER_TASK = 4
 _SIDES = ("_left", "_right")
 
 
@@ -65,7 +68,7 @@ def find_hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame | None
     share = min(_SIGHTINGS_OF_HOT_KEY / HOT_KEY_ROWS, 1.0)
 
     def sightings(rows: DataFrame, side: str) -> DataFrame:
-        sampled = rows.select(*keys).sample(share, seed=0)
+        sampled = rows.select(*keys).sample(fraction=share, seed=0)
         return sampled.select(_key_hash(keys).alias("_hash"), F.lit(side).alias("side"))
 
     seen = sightings(left, "_left")
@@ -76,10 +79,11 @@ def find_hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame | None
     )
     size = F.greatest(*_SIDES)
     largest = sizes.where(size > HOT_KEY_ROWS).orderBy(size.desc()).limit(MAX_HOT_KEYS).collect()
-    most_shards = 4 * shuffle_partitions(left.sparkSession)
+    most_tasks = shuffle_partitions(left.sparkSession)
 
     def shards(rows: float) -> int:
-        return min(int(rows // HOT_KEY_ROWS) + 1, most_shards)
+        tasks = min(math.ceil(rows / HOT_KEY_ROWS), most_tasks)
+        return tasks * _SHARDS_PER_TASK if rows > HOT_KEY_ROWS else 1
 
     return HotKeys(keys, [(key, shards(lefts), shards(rights)) for key, lefts, rights in largest])
 

@@ -23,6 +23,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly under a folder; none if it does not exist."""
+    file_system, location = locate(spark, folder)
+    listed = file_system.listStatus(location) if file_system.exists(location) else []
+    return [status.getPath().getName() for status in listed]
+
+
 def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
     """Write a document to one file, replacing an earlier one."""
     file_system, location = locate(spark, path)

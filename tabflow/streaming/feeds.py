@@ -28,17 +28,22 @@ class StreamRun:
     """Where a query keeps its progress, and how often it looks for new files.
 
     Without an ``interval`` (such as ``"5 minutes"``) the query works through what has landed and
-    stops, which suits a scheduler. The checkpoint folder must be on shared storage.
+    stops, which suits a scheduler. The checkpoint folder must be on shared storage. It fixes the
+    number of ``partitions`` of the state for good; the default is that of the session's shuffles.
     """
 
     checkpoint_path: str
     interval: str | None = None
+    partitions: int | None = None
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start the query, or resume it if the checkpoint exists."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.checkpoint_path}/query")
-        with _defaults(spark, _STATE_ON_DISK):
+        settings = {key: spark.conf.get(key, default) for key, default in _STATE_ON_DISK.items()}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
+        with _while_starting(spark, settings):
             return writer.trigger(**trigger).start()
 
     def for_each_batch(
@@ -105,13 +110,16 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has not chosen. A query copies them when it starts."""
-    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
+def _while_starting(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so they can then be put back."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

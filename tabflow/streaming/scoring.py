@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -63,10 +63,13 @@ def match_outcomes(
     labels = outcomes.where(F.col("survived").isin(0, 1)).select(*_OUTCOME_COLUMNS)
     scores = _scored(bookings, classifier).drop("prediction")
     messages = scores.unionByName(labels, allowMissingColumns=True)
+    history_path = f"{run.checkpoint_path}/history"
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        nearby = _remember(batch, batch_id, f"{run.checkpoint_path}/history", within)
-        write_table(_new_pairs(nearby, batch_id, within), batch_folder(table_path, batch_id))
+        new = replace_table(batch, batch_folder(history_path, batch_id))
+        history = read_table(batch.sparkSession, history_path, schema=new.schema)
+        earlier = _near_in_time(history.where(F.col(BATCH) < batch_id).drop(BATCH), new, within)
+        write_table(_new_pairs(new, earlier, within), batch_folder(table_path, batch_id))
 
     return run.for_each_batch(first_copies(messages, ["booking_id", "outcome_id"]), match)
 
@@ -76,42 +79,38 @@ def _scored(bookings: DataFrame, classifier: Classifier) -> DataFrame:
     return classifier.score(bookings).select(*_BOOKING_COLUMNS, "probability", "prediction")
 
 
-def _remember(batch: DataFrame, batch_id: int, history_path: str, within: timedelta) -> DataFrame:
-    """Add the batch to the history, and return it with the messages that it could pair with."""
-    new = replace_table(batch, batch_folder(history_path, batch_id))
+def _near_in_time(history: DataFrame, new: DataFrame, within: timedelta) -> DataFrame:
+    """The messages that new ones could pair with. Parquet skips the files of other times."""
     time = F.coalesce("booked_at", "reported_at")
     first, last = new.agg(F.min(time), F.max(time)).first()
-    new = new.withColumn(BATCH, F.lit(batch_id))
     if first is None:
-        return new
-    history = read_table(batch.sparkSession, history_path, schema=new.schema)
+        return history.limit(0)
     return history.where(
         F.col("booked_at").between(instant(first) - within, instant(last))
         | F.col("reported_at").between(instant(first), instant(last) + within)
     )
 
 
-def _new_pairs(messages: DataFrame, batch_id: int, within: timedelta) -> DataFrame:
-    """The pairs whose later message came in this batch, so each pair is made exactly once.
+def _new_pairs(new: DataFrame, earlier: DataFrame, within: timedelta) -> DataFrame:
+    """The pairs with at least one new message, so that each pair is made exactly once.
 
     Time is cut into spans as long as the period. A booking meets only the outcomes of its own span
     and the next, never a passenger's whole history.
     """
-
-    def span(time: str) -> Column:
-        return F.floor(F.unix_date(F.to_date(time)) / (within.days + 1))
-
-    own_and_next_span = F.explode(F.array(span("booked_at"), span("booked_at") + 1))
-    bookings = messages.dropna(subset="probability").select(
-        *_BOOKING_COLUMNS, "probability", BATCH, own_and_next_span.alias("span")
-    )
-    outcomes = messages.dropna(subset="survived").select(
-        *_OUTCOME_COLUMNS, BATCH, span("reported_at").alias("span")
-    )
-    keys, is_new = ["passenger_id", "span"], F.col(BATCH) == batch_id
-    hot = find_hot_keys(keys, bookings, outcomes)
-    pairs = join_spread(bookings.where(is_new), outcomes, keys, "inner", hot).union(
-        join_spread(bookings.where(~is_new), outcomes.where(is_new), keys, "inner", hot)
+    day = F.unix_date(F.to_date(F.coalesce("booked_at", "reported_at")))
+    span = F.floor(day / (within.days + 1))
+    own_and_next_span = F.explode(F.array(span, span + 1)).alias("span")
+
+    def sides(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+        bookings = messages.select(*_BOOKING_COLUMNS, "probability", own_and_next_span)
+        outcomes = messages.select(*_OUTCOME_COLUMNS, span.alias("span"))
+        return bookings.where(F.isnotnull("probability")), outcomes.where(F.isnotnull("survived"))
+
+    (new_bookings, new_outcomes), (old_bookings, old_outcomes) = sides(new), sides(earlier)
+    keys, all_outcomes = ["passenger_id", "span"], new_outcomes.union(old_outcomes)
+    hot = find_hot_keys(keys, new_bookings.union(old_bookings), all_outcomes)
+    pairs = join_spread(new_bookings, all_outcomes, keys, "inner", hot).union(
+        join_spread(old_bookings, new_outcomes, keys, "inner", hot)
     )
     in_time = F.col("reported_at").between(F.col("booked_at"), F.col("booked_at") + within)
     return pairs.where(in_time).select(
