@@ -12,8 +12,8 @@ from tabflow.dataset import Dataset
 from tabflow.execution import cached, run_together
 from tabflow.functions.text import probability_pair
 from tabflow.jobs.preprocess import encoder_path
-from tabflow.operators.classifier import Classifier, fit_coefficients, with_scores
-from tabflow.operators.encoding import FeatureEncoder, model_table, unpack
+from tabflow.operators.classifier import Classifier, fit_coefficients
+from tabflow.operators.encoding import FeatureEncoder, model_table
 from tabflow.operators.joins import join_spread
 from tabflow.operators.metrics import evaluate
 from tabflow.passengers import DATASET
@@ -84,7 +84,7 @@ def train_and_score(
         classifier, tested = _fit_and_test(table, encoder, dataset)
         predictions = classifier.score(narrow).select(
             spec.key,
-            F.when(labelled, F.col(spec.label).cast("double")).alias("label"),
+            F.when(labelled, spec.numeric_label()).alias("label"),
             F.when(labelled, holdout.side(spec.key)).otherwise("unlabelled").alias("side"),
             "probability",
             "prediction",
@@ -105,12 +105,9 @@ def enrich_predictions(scored: DataFrame, raw: DataFrame, key: str) -> DataFrame
 def _fit_and_test(
     table: DataFrame, encoder: FeatureEncoder, dataset: Dataset
 ) -> tuple[Classifier, DataFrame]:
-    names = encoder.spec.encoded
     training, test = dataset.holdout.split_by_key(table, dataset.spec.key)
     coefficients = fit_coefficients(training, dataset.budget)
-    scored = with_scores(unpack(test, names), coefficients.margin([F.col(name) for name in names]))
-    tested = scored.select(dataset.spec.key, "label", "margin", "probability", "prediction")
-    return Classifier(encoder, coefficients), tested
+    return Classifier(encoder, coefficients), coefficients.score_vectors(test)
 
 
 def _finish(

@@ -50,7 +50,7 @@ def _known_before(rows: DataFrame, start: date) -> DataFrame:
 def _replay(
     history: DataFrame, tallies: DataFrame, spec: FeatureSpec, starts: Sequence[date]
 ) -> list[tuple]:
-    spark, label = history.sparkSession, F.col(spec.label)
+    spark, label = history.sparkSession, spec.numeric_label()
 
     def encoder_at(start: date) -> FeatureEncoder:
         statistics = to_statistics(merge_tallies(_known_before(tallies, start)), spec)

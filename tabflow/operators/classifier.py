@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.functions.numeric import predicted_class, sigmoid
-from tabflow.operators.encoding import FeatureEncoder, model_table
+from tabflow.operators.encoding import FeatureEncoder, model_table, unpack
 from tabflow.operators.features import FeatureSpec
 from tabflow.sources.files import read_json, write_json
 
@@ -43,6 +43,12 @@ class Coefficients:
         terms = zip(self.weights, features, strict=True)
         return sum((feature * weight for weight, feature in terms), F.lit(self.intercept))
 
+    def score_vectors(self, table: DataFrame) -> DataFrame:
+        """Replace the ``features`` of a model table with their scores."""
+        elements = [f"_element_{position}" for position in range(len(self.weights))]
+        margin = self.margin([F.col(name) for name in elements])
+        return with_scores(unpack(table, elements), margin).drop(*elements)
+
     def by_term(self, features: Sequence[str]) -> dict[str, float]:
         """The coefficients by name, ``intercept`` first."""
         return {"intercept": self.intercept, **dict(zip(features, self.weights, strict=True))}

@@ -1,7 +1,7 @@
 """Applying fitted means and vocabularies to rows, and the tables that result."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
 
@@ -21,6 +21,7 @@ from tabflow.operators.statistics import (
     rank_by_frequency,
 )
 from tabflow.sources.files import read_json, write_json
+from tabflow.sources.scratch import stored
 from tabflow.sources.tables import read_table, small_table, write_table
 
 _SPEC_FILE = "_features.json"
@@ -61,16 +62,19 @@ class FeatureEncoder:
                 means[name] = rows[0].statistic
             elif rows is not None:
                 listed[name] = [row.category for row in sorted(rows, key=lambda r: r.statistic)]
+        if everything is not None:
+            statistics = small_table(statistics.sparkSession, everything, STATISTICS_SCHEMA)
         return cls(spec, means, listed, statistics)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        """Read an encoder that ``save`` wrote."""
+        """Read an encoder that ``save`` wrote. It keeps working when that folder is replaced."""
         spec = read_json(spark, f"{path}/{_SPEC_FILE}")
         if spec is None:
             raise FileNotFoundError(f"No complete feature statistics are saved at {path}")
         statistics = read_table(spark, path, schema=STATISTICS_SCHEMA)
-        return cls.from_statistics(statistics, FeatureSpec.from_dict(spec))
+        encoder = cls.from_statistics(statistics, FeatureSpec.from_dict(spec))
+        return encoder if encoder.table.isLocal() else replace(encoder, table=stored(statistics))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Replace a folder with the statistics and the spec."""
@@ -150,7 +154,7 @@ def readable_table(encoded: DataFrame, spec: FeatureSpec) -> DataFrame:
 def model_table(encoded: DataFrame, spec: FeatureSpec) -> DataFrame:
     """The usable rows as key, ``features`` vector and ``label``: the input of Spark ML."""
     vectors = assemble(encoded.where(spec.is_usable()), spec.encoded)
-    return vectors.select(spec.key, "features", F.col(spec.label).cast("double").alias("label"))
+    return vectors.select(spec.key, "features", spec.numeric_label().alias("label"))
 
 
 def assemble(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

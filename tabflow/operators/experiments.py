@@ -119,7 +119,7 @@ class Study:
 
     @property
     def _label(self) -> Column:
-        return F.col(self.spec.label).alias("label")
+        return self.spec.numeric_label().alias("label")
 
     def _table(self, rows: Iterable[tuple], schema: str) -> DataFrame:
         return small_table(self.rows.sparkSession, rows, schema)
@@ -135,14 +135,14 @@ class Study:
         budget: FitBudget = TO_CONVERGENCE,
     ) -> dict[Any, Estimate]:
         columns = dict(zip(self.spec.features, map(F.col, self.spec.encoded)))
-        return fit_jointly(rows, columns, F.col(self.spec.label), candidates, cohort, budget)
+        return fit_jointly(rows, columns, self.spec.numeric_label(), candidates, cohort, budget)
 
     def _margins(self, estimates: Mapping[Any, Estimate]) -> dict[Any, Column]:
         columns = [F.col(name) for name in self.spec.encoded]
         return {name: fit.coefficients.margin(columns) for name, fit in estimates.items()}
 
     def _test_losses(self, test: DataFrame, estimates: Mapping[Any, Estimate]) -> dict:
-        label = F.col(self.spec.label)
+        label = self.spec.numeric_label()
         losses = [F.avg(log_loss(margin, label)) for margin in self._margins(estimates).values()]
         return dict(zip(estimates, test.agg(*losses).first()))
 

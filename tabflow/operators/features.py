@@ -58,6 +58,11 @@ class FeatureSpec:
             raise ValueError(f"The label {self.label} cannot be a feature too")
         if twice := set(self.mean_fills) & {*self.constant_fills, *self.categories}:
             raise ValueError(f"Mean-filled columns take no other treatment: {sorted(twice)}")
+        if sources := {cut.source for cut in self.extractions.values()} & set(self.extractions):
+            raise ValueError(f"Extractions must be cut from raw columns: {sorted(sources)}")
+        names = [self.key, self.label, *self.inputs, *self.encoded, *self.shown]
+        if dotted := [name for name in names if "." in name]:
+            raise ValueError(f"Spark ML cannot use names with dots; rename in a layout: {dotted}")
 
     @classmethod
     def from_dict(cls, document: Mapping[str, Any]) -> Self:
@@ -119,9 +124,13 @@ class FeatureSpec:
         """A category column as it is counted and looked up: filled, and as text."""
         return self.filled(name).cast("string")
 
+    def numeric_label(self) -> Column:
+        """The label as a double, be it stored as a number, a boolean or text."""
+        return F.col(self.label).cast("double")
+
     def is_labelled(self) -> Column:
         """True where the label is 0 or 1, and never null."""
-        label = F.col(self.label)
+        label = self.numeric_label()
         return label.isNotNull() & label.isin(0, 1)
 
     def is_scorable(self) -> Column:

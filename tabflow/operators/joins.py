@@ -17,15 +17,19 @@ from tabflow.execution import shuffle_partitions
 from tabflow.schema import verbatim
 from tabflow.sources.tables import small_table
 
+# The session setting for the largest table to broadcast, and its default.
+BROADCAST_SETTING = "spark.tabflow.broadcastBytes"
 BROADCAST_BYTES = 32 * 2**20
+# A key is hot if its task would have to produce more rows than this.
 HOT_KEY_ROWS = 50_000
-# A key beyond this many of the largest holds under 0.001% of the rows, and takes the plain join.
+# A key beyond this many of the largest makes under 0.001% of the rows, and takes the plain join.
 MAX_HOT_KEYS = 100_000
 
+# How often a key with HOT_KEY_ROWS rows shows in the sample, and how often any key must to count.
 _SIGHTINGS_OF_HOT_KEY = 100
+_LEAST_SIGHTINGS = 4
 # Shards are hashed to tasks. Several small ones per task even out where a few would collide.
 _SHARDS_PER_TASK = 4
-_SIDES = ("_left", "_right")
 
 
 class TableSize(NamedTuple):
@@ -39,53 +43,74 @@ class TableSize(NamedTuple):
 class HotKeys:
     """The keys with too many rows for one task.
 
-    ``shards`` holds a key's 64-bit hash and the number of shards it deserves on the left and on
-    the right. That is at most ``MAX_HOT_KEYS`` entries of sixteen bytes, safe to broadcast.
+    An entry holds a key's 64-bit hash, its number of shards, and whether most of its rows are on
+    the right of the join. At most ``MAX_HOT_KEYS`` such entries are safe to broadcast.
     """
 
     keys: Sequence[str]
-    shards: Sequence[tuple[int, int, int]]
+    entries: Sequence[tuple[int, int, bool]] = ()
 
     def __bool__(self) -> bool:
-        return bool(self.shards)
+        return bool(self.entries)
 
     def flag(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a column that is true for the rows of hot keys."""
-        return self.with_shards(rows).withColumn(name, F.greatest(*_SIDES) > 1).drop(*_SIDES)
-
-    def with_shards(self, rows: DataFrame) -> DataFrame:
-        """Add each row's number of shards on either side, which is 1 for ordinary keys."""
-        listed = small_table(rows.sparkSession, self.shards, "_hash bigint, _left int, _right int")
-        hashed = rows.withColumn("_hash", _key_hash(self.keys))
-        return hashed.join(F.broadcast(listed), "_hash", "left").drop("_hash").fillna(1, _SIDES)
+        return self._with_entry(rows).select(rows["*"], F.isnotnull("_shards").alias(name))
+
+    def shard(self, rows: DataFrame, is_right: bool) -> DataFrame:
+        """Add each row's ``_shard`` for one side of the join, and whether the row ``_is_copy``.
+
+        The larger side of a hot key is dealt over its shards, and the other side is copied to all
+        of them. The deal hashes a row with its input partition: that parts identical rows, and
+        unlike a random number it is the same when a task is retried.
+        """
+        flat = [verbatim(f.name) for f in rows.schema if isinstance(f.dataType, AtomicType)]
+        is_copy = F.col("_larger_on_right").eqNullSafe(not is_right)
+        shards = (
+            F.when(F.isnull("_shards"), F.array(F.lit(0)))
+            .when(is_copy, F.sequence(F.lit(0), F.col("_shards") - 1))
+            .otherwise(F.array(F.pmod(F.hash("_partition", *flat), "_shards")))
+        )
+        placed = self._with_entry(rows).withColumn("_partition", F.spark_partition_id())
+        added = is_copy.alias("_is_copy"), F.explode(shards).alias("_shard")
+        # With a fixed number of partitions, small shards that make many pairs are not merged again.
+        partitions = shuffle_partitions(rows.sparkSession)
+        return placed.select(rows["*"], *added).repartition(partitions, *self.keys, "_shard")
+
+    def _with_entry(self, rows: DataFrame) -> DataFrame:
+        schema = "_hash bigint, _shards int, _larger_on_right boolean"
+        entries = small_table(rows.sparkSession, self.entries, schema)
+        return rows.join(F.broadcast(entries), _key_hash(self.keys) == F.col("_hash"), "left")
 
 
 def find_hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame | None = None) -> HotKeys:
-    """Estimate the rows per key on one or both sides of a join, reading only the key columns.
+    """Estimate the rows per key of a table, or of its join with another, from the key columns.
 
     A thin sample is enough, since the answer decides only how work is divided, never its result.
     """
     share = min(_SIGHTINGS_OF_HOT_KEY / HOT_KEY_ROWS, 1.0)
 
-    def sightings(rows: DataFrame, side: str) -> DataFrame:
+    def sightings(rows: DataFrame, is_right: bool) -> DataFrame:
         sampled = rows.select(*keys).sample(fraction=share, seed=0)
-        return sampled.select(_key_hash(keys).alias("_hash"), F.lit(side).alias("side"))
+        return sampled.select(_key_hash(keys).alias("hash"), F.lit(is_right).alias("is_right"))
 
-    seen = sightings(left, "_left")
+    seen = sightings(left, is_right=False)
     if right is not None:
-        seen = seen.union(sightings(right.dropna(subset=keys), "_right"))
-    sizes = seen.groupBy("_hash").agg(
-        *[(F.count_if(F.col("side") == side) / share).alias(side) for side in _SIDES]
+        seen = seen.union(sightings(right.dropna(subset=keys), is_right=True))
+    lefts, rights = F.count_if(~F.col("is_right")), F.count_if("is_right")
+    larger, smaller = F.greatest(lefts, rights), F.least(lefts, rights)
+    pairs = larger / share * F.greatest(smaller / share, F.lit(1))
+    sizes = seen.groupBy("hash").agg(
+        F.when(larger >= _LEAST_SIGHTINGS, pairs).alias("size"), rights > lefts
     )
-    size = F.greatest(*_SIDES)
-    largest = sizes.where(size > HOT_KEY_ROWS).orderBy(size.desc()).limit(MAX_HOT_KEYS).collect()
-    most_tasks = shuffle_partitions(left.sparkSession)
 
-    def shards(rows: float) -> int:
-        tasks = min(math.ceil(rows / HOT_KEY_ROWS), most_tasks)
-        return tasks * _SHARDS_PER_TASK if rows > HOT_KEY_ROWS else 1
-
-    return HotKeys(keys, [(key, shards(lefts), shards(rights)) for key, lefts, rights in largest])
+    largest = sizes.where(F.col("size") > HOT_KEY_ROWS).orderBy(F.desc("size")).limit(MAX_HOT_KEYS)
+    most_tasks = shuffle_partitions(left.sparkSession)
+    entries = [
+        (key, min(math.ceil(rows / HOT_KEY_ROWS), most_tasks) * _SHARDS_PER_TASK, larger_on_right)
+        for key, rows, larger_on_right in largest.collect()
+    ]
+    return HotKeys(keys, entries)
 
 
 def join_spread(
@@ -95,25 +120,15 @@ def join_spread(
     how: Literal["inner", "left"] = "left",
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """The result of a plain join, with the rows of each hot key dealt over many tasks.
-
-    A hot key's rows go to one of its shards, and their matches are copied to all of them. A row's
-    shard follows from its input partition: unlike a hash of the row this parts identical copies,
-    and unlike a random number it is the same when a task is retried.
-    """
+    """The result of a plain join, with the rows of each hot key dealt over many tasks."""
     hot = find_hot_keys(keys, left, right) if hot is None else hot
     if not hot:
         return left.join(right, list(keys), how)
-
-    def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
-        dealt = hot.with_shards(rows).withColumn(own, F.spark_partition_id() % F.col(own))
-        copies = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
-        return dealt.withColumn(f"{own}_copies", F.col(other)).withColumn(other, copies)
-
-    joined = deal(left, *_SIDES).join(deal(right, *reversed(_SIDES)), [*keys, *_SIDES], how)
+    rights = hot.shard(right, is_right=True).withColumnRenamed("_is_copy", "_match")
+    joined = hot.shard(left, is_right=False).join(rights, [*keys, "_shard"], how)
     # A left row is copied only if its key is on the right, so copies that met nothing are surplus.
-    genuine = (F.col("_left_copies") == 1) | F.isnotnull("_right_copies")
-    return joined.where(genuine).drop(*_SIDES, "_left_copies", "_right_copies")
+    surplus = F.col("_is_copy") & F.isnull("_match")
+    return joined.where(~surplus).drop("_shard", "_is_copy", "_match")
 
 
 def look_up(
@@ -121,11 +136,14 @@ def look_up(
 ) -> DataFrame:
     """Left-join a table with one row per key: by broadcast if it measures small, else spread.
 
-    The table is read twice, so it should be stored or cheap to compute.
+    The table is read twice, so it should be stored or cheap to compute. The keys of a stream
+    cannot be known beforehand, so it is not spread.
     """
-    if (size or measure(table)).bytes <= BROADCAST_BYTES:
+    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+    if (size or measure(table)).bytes <= limit:
         return rows.join(F.broadcast(table), list(keys), "left")
-    return join_spread(rows, table, keys, hot=find_hot_keys(keys, rows))
+    hot = HotKeys(keys) if rows.isStreaming else find_hot_keys(keys, rows)
+    return join_spread(rows, table, keys, hot=hot)
 
 
 def measure(table: DataFrame) -> TableSize:

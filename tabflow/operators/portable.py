@@ -21,7 +21,8 @@ def fit_portable_model(
     """Fit statistics to all raw rows and the classifier to the usable ones."""
     stages = feature_stages(FeatureEncoder.fit(raw, spec))
     regression = budget.regression().setLabelCol(spec.label)
-    return Pipeline(stages=[*stages, regression]).fit(raw.where(spec.is_usable()))
+    usable = raw.where(spec.is_usable()).withColumn(spec.label, spec.numeric_label())
+    return Pipeline(stages=[*stages, regression]).fit(usable)
 
 
 def feature_stages(encoder: FeatureEncoder) -> list[Transformer]:

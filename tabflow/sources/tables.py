@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tabflow.schema import verbatim
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a named table, as one file or as a folder of them."""
@@ -51,10 +53,10 @@ def replace_table(
     **options: Any,
 ) -> DataFrame:
     """Overwrite a table and return its stored rows, so later steps need not compute them again."""
-    write_table(rows, path, file_format, "overwrite", partition_by, **options)
-    return read_table(rows.sparkSession, path, file_format, rows.schema, **options).select(
-        rows.columns
-    )
+    all_partitions = {"partitionOverwriteMode": "static"}
+    write_table(rows, path, file_format, "overwrite", partition_by, **all_partitions, **options)
+    written = read_table(rows.sparkSession, path, file_format, rows.schema, **options)
+    return written.select(*map(verbatim, rows.columns))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabflow.operators.classifier import Classifier, FitBudget
@@ -53,7 +52,7 @@ def learn_classifier(
     def learn(batch: DataFrame, batch_id: int) -> None:
         update = {"update": Candidate(prior=_prior(spark, run, batch_id, spec))}
         usable = encoder.prepare(batch.where(spec.is_usable()))
-        fits = fit_jointly(usable, features, F.col(spec.label), update, budget=_BATCH_BUDGET)
+        fits = fit_jointly(usable, features, spec.numeric_label(), update, budget=_BATCH_BUDGET)
         write_json(spark, _state_path(run, batch_id), fits["update"].to_dict())
         Classifier(encoder, fits["update"].coefficients).save(spark, model_path)
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.feature import StringIndexer
 
 from tabflow.operators.encoding import FeatureEncoder, model_table
-from tabflow.operators.features import FeatureSpec
+from tabflow.operators.features import Extraction, FeatureSpec
 from tabflow.passengers import FEATURES, PASSENGER_SCHEMA
 from tabflow.schema import MissingColumnsError, missing_columns
 from tabflow.sources.tables import load_table, small_table
@@ -37,6 +37,14 @@ def test_three_passengers_become_these_vectors(spark):
     ]
 
 
+@pytest.mark.parametrize("label_type", ["bigint", "boolean", "string"])
+def test_labels_of_any_type_become_doubles(spark, label_type):
+    rows = things(spark, [(0, "a"), (1, "a"), (None, "a")], size_type="int")
+    labelled = rows.selectExpr("*", "size AS id", f"CAST(size AS {label_type}) AS label")
+    table = model_table(FeatureEncoder.fit(rows, SPEC).transform(labelled), SPEC)
+    assert_rows(table.drop("features"), [(0, 0.0), (1, 1.0)])
+
+
 def test_only_finite_values_count_towards_a_mean(spark):
     sizes = [-1.0, 4.0, None, math.nan, math.inf, -math.inf]
     rows = things(spark, [(size, "a") for size in sizes])
@@ -75,10 +83,11 @@ def test_indices_equal_those_of_spark_ml(spark, request, awkward_dir, huge):
     assert_rows(encoder.transform(tickets), indexer.transform(tickets).collect())
 
 
-def test_long_vocabulary_is_saved_and_loaded_without_being_collected(spark, tmp_path, as_if_huge):
+def test_long_vocabulary_stays_on_the_cluster_and_outlives_its_files(spark, tmp_path, as_if_huge):
     rows = things(spark, [(3.0, kind) for kind in "zzabcdefghijkl"])
     FeatureEncoder.fit(rows, SPEC).save(spark, str(tmp_path))
     loaded = FeatureEncoder.load(spark, str(tmp_path))
+    loaded.save(spark, str(tmp_path))
     new = things(spark, [(None, "z"), (1.0, "l"), (1.0, "?"), (1.0, None)])
     assert (loaded.spec, loaded.listed) == (SPEC, {})
     assert_rows(
@@ -96,7 +105,14 @@ def test_columns_are_required_case_sensitively(spark):
 
 @pytest.mark.parametrize(
     "change",
-    [{"features": []}, {"features": ["size", "size"]}, {"label": "size"}, {"mean_fills": ["kind"]}],
+    [
+        {"features": []},
+        {"features": ["size", "size"]},
+        {"label": "size"},
+        {"mean_fills": ["kind"]},
+        {"extractions": {"kind": Extraction("kind", "(.)")}},
+        {"key": "order.id"},
+    ],
 )
 def test_contradictory_spec_is_refused(change):
     with pytest.raises(ValueError):

@@ -72,6 +72,7 @@ def test_saving_replaces_the_earlier_model(spark, classifier, bookings, tmp_path
     earlier = replace(classifier, coefficients=replace(classifier.coefficients, intercept=9.0))
     for model in (earlier, classifier):
         model.save(spark, str(tmp_path))
+    Classifier.load(spark, str(tmp_path)).save(spark, str(tmp_path))
     loaded = Classifier.load(spark, str(tmp_path))
     assert loaded.coefficients == classifier.coefficients
     assert_rows(loaded.score(bookings), classifier.score(bookings).collect())

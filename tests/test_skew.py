@@ -42,6 +42,14 @@ def test_look_up_spreads_a_hot_key_when_the_table_is_large(skewed, monkeypatch):
     assert largest_share_of_hot_key(look_up(skewed, table, ["key"])) < 0.5
 
 
+def test_few_rows_that_make_many_pairs_are_spread_too(spark):
+    rows = spark.range(0, 6_000, 1, 1).select((F.col("id") / 6_000).cast("int").alias("key"), "id")
+    joined = join_spread(rows, rows.withColumnRenamed("id", "other"), ["key"])
+    counts = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(counts) == 6_000**2
+    assert max(counts) / sum(counts) < 0.5
+
+
 def test_standings_spread_a_hot_group(skewed):
     assert largest_share_of_hot_key(group_standings(skewed, "key", "score", "score")) < 0.5
 
