@@ -7,13 +7,14 @@ from typing import Self
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.functions.literals import array_literal, index_in
 from tabflow.functions.numeric import finite_or_null
 from tabflow.operators.features import FeatureSpec
-from tabflow.operators.joins import look_up, measure
+from tabflow.operators.joins import look_up
+from tabflow.operators.sizes import collect_model_part, measure
 from tabflow.operators.statistics import (
     STATISTICS_SCHEMA,
     collect_if_few,
@@ -61,7 +62,7 @@ class FeatureEncoder:
                     raise ValueError(f"Cannot fill {name} with its mean: it has no finite value")
                 means[name] = rows[0].statistic
             elif rows is not None:
-                listed[name] = [row.category for row in sorted(rows, key=lambda r: r.statistic)]
+                listed[name] = _in_order(rows)
         if everything is not None:
             statistics = small_table(statistics.sparkSession, everything, STATISTICS_SCHEMA)
         return cls(spec, means, listed, statistics)
@@ -111,10 +112,11 @@ class FeatureEncoder:
         size = len(self.listed[name]) if name in self.listed else self._vocabulary(name).count()
         return self._encoded(name) < size
 
-    def require_listed(self, purpose: str) -> None:
-        """Raise unless every vocabulary is short enough to be held in memory."""
-        if too_long := [name for name in self.spec.categories if name not in self.listed]:
-            raise ValueError(f"Vocabularies too long for {purpose}: {', '.join(too_long)}")
+    def categories(self, name: str) -> list[str]:
+        """A column's vocabulary in index order, for model formats that hold it in memory."""
+        if name in self.listed:
+            return list(self.listed[name])
+        return _in_order(collect_model_part(self._vocabulary(name), f"The vocabulary of {name}"))
 
     def _vocabulary(self, name: str) -> DataFrame:
         return self.table.where(F.col("feature") == name)
@@ -169,6 +171,10 @@ def unpack(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return as_array.withColumns(elements).drop("features")
 
 
+def _in_order(vocabulary: list[Row]) -> list[str]:
+    return [row.category for row in sorted(vocabulary, key=lambda row: row.statistic)]
+
+
 def _join_index(
     rows: DataFrame, category: Column, vocabulary: DataFrame, index_name: str
 ) -> DataFrame:

@@ -7,19 +7,17 @@ and never on the right of a left join. These joins spread hot keys in every case
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Literal, NamedTuple
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import AtomicType
 
 from tabflow.execution import shuffle_partitions
+from tabflow.operators.sizes import TableSize, measure
 from tabflow.schema import verbatim
 from tabflow.sources.tables import small_table
 
-# The session setting for the largest table to broadcast, and its default.
-BROADCAST_SETTING = "spark.tabflow.broadcastBytes"
-BROADCAST_BYTES = 32 * 2**20
 # A key is hot if its task would have to produce more rows than this.
 HOT_KEY_ROWS = 50_000
 # A key beyond this many of the largest makes under 0.001% of the rows, and takes the plain join.
@@ -32,13 +30,6 @@ _LEAST_SIGHTINGS = 4
 _SHARDS_PER_TASK = 4
 
 
-class TableSize(NamedTuple):
-    """How many rows a table has, and about how much memory they take."""
-
-    rows: int
-    bytes: int
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """The keys with too many rows for one task.
@@ -139,23 +130,12 @@ def look_up(
     The table is read twice, so it should be stored or cheap to compute. The keys of a stream
     cannot be known beforehand, so it is not spread.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-    if (size or measure(table)).bytes <= limit:
+    if (size or measure(table)).fits_broadcast:
         return rows.join(F.broadcast(table), list(keys), "left")
     hot = HotKeys(keys) if rows.isStreaming else find_hot_keys(keys, rows)
     return join_spread(rows, table, keys, hot=hot)
 
 
-def measure(table: DataFrame) -> TableSize:
-    """Count a table's rows and bytes. The planner's estimate rests on compressed file sizes."""
-    row_bytes = F.lit(8 * (len(table.columns) + 1))
-    for field in table.schema:
-        is_atomic = isinstance(field.dataType, AtomicType)
-        if not is_atomic or isinstance(field.dataType, (StringType, BinaryType)):
-            row_bytes += F.zeroifnull(F.octet_length(verbatim(field.name).cast("string")))
-    return TableSize(*table.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first())
-
-
 def _key_hash(keys: Sequence[str]) -> Column:
     # Hashing the text form lets an int key on one side meet a bigint key on the other.
     return F.xxhash64(*[F.col(key).cast("string") for key in keys])

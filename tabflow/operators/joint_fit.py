@@ -108,7 +108,7 @@ class _Sums:
 
 
 class _Search:
-    """Newton's method for one candidate; a step that raises the loss is halved."""
+    """Newton's method for one candidate; a step that raises the loss is cut to a quarter."""
 
     def __init__(self, candidate: Candidate, features: Sequence[str]):
         size = len(features) + 1
@@ -137,8 +137,8 @@ class _Search:
         offset = self.terms - self.prior.terms
         loss = sums.loss + offset @ self.pull @ offset / 2
         if not loss <= self.least_loss * (1 + 1e-12):
-            self.step = self.step / 2
-            self.terms = self.terms + self.step
+            self.step = self.step / 4
+            self.terms = self.estimate.terms - self.step
             return
 
         gradient = sums.gradient + self.pull @ offset

@@ -27,12 +27,11 @@ def fit_portable_model(
 
 def feature_stages(encoder: FeatureEncoder) -> list[Transformer]:
     """Stages that add the vector ``features`` to raw rows, whose own columns stay as they are."""
-    encoder.require_listed("a Spark ML model")
     spec = encoder.spec
     prepared = {name: f"{name}_prepared" for name in spec.used}
     columns = [f"{_prepared(encoder, name)} AS {quoted(alias)}" for name, alias in prepared.items()]
     indexers = [
-        StringIndexerModel.from_labels(list(encoder.listed[name]), prepared[name], index, "keep")
+        StringIndexerModel.from_labels(encoder.categories(name), prepared[name], index, "keep")
         for name, index in spec.categories.items()
     ]
     features = [spec.categories.get(name, prepared[name]) for name in spec.features]

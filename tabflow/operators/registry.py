@@ -21,11 +21,9 @@ from tabflow.functions.numeric import finite_or_null, predicted_class, sigmoid
 from tabflow.operators.classifier import Classifier, Coefficients, with_scores
 from tabflow.operators.encoding import FeatureEncoder
 from tabflow.operators.features import FeatureSpec
+from tabflow.operators.sizes import collect_model_part
 from tabflow.sources.tables import small_table
 
-# The most versions that are held in memory at once: a daily model for over ten years.
-MAX_VERSIONS = 4_096
-
 
 @dataclass(frozen=True)
 class ModelVersion:
@@ -58,7 +56,6 @@ class ModelVersion:
     def to_entry(self, spark: SparkSession) -> DataFrame:
         """The version as a row to append to a registry."""
         encoder, coefficients = self.classifier.encoder, self.classifier.coefficients
-        encoder.require_listed("a registry row")
         columns = {
             "model_id bigint": self.model_id,
             "saved_at timestamp_ntz": self.saved_at,
@@ -67,8 +64,8 @@ class ModelVersion:
         }
         for name, fill in {**encoder.means, **encoder.spec.constant_fills}.items():
             columns[f"{name}_fill {'string' if isinstance(fill, str) else 'double'}"] = fill
-        for name, values in encoder.listed.items():
-            columns[f"{name}_vocab array<string>"] = list(values)
+        for name in encoder.spec.categories:
+            columns[f"{name}_vocab array<string>"] = encoder.categories(name)
         return small_table(spark, [tuple(columns.values())], ", ".join(columns))
 
 
@@ -82,12 +79,10 @@ class ModelHistory:
 
     @classmethod
     def of(cls, registry: DataFrame, spec: FeatureSpec) -> Self:
-        """Fetch the versions. Too many is an error, never a partial history."""
-        entries = registry.take(MAX_VERSIONS + 1)
+        """Fetch the versions. If the registry is too large for that, pass a part at a time."""
+        entries = collect_model_part(registry, "The registry")
         if not entries:
             raise ValueError("The registry holds no model")
-        if len(entries) > MAX_VERSIONS:
-            raise ValueError(f"Filter the registry to at most {MAX_VERSIONS} versions at a time")
         return cls(spec, sorted(entries, key=lambda entry: entry.model_id), registry.schema)
 
     def score_with_each(self, rows: DataFrame) -> DataFrame:
@@ -153,5 +148,5 @@ class ModelHistory:
 def _complete(results: DataFrame, ids: Sequence[tuple[int, ...]], schema: str) -> DataFrame:
     counts = [field.name for field in results.schema if field.dataType == LongType()]
     versions = small_table(results.sparkSession, ids, schema)
-    # With one row per version, the results are bounded by MAX_VERSIONS.
+    # With one row per version, the results are smaller than the measured registry.
     return versions.join(F.broadcast(results), "model_id", "left").fillna(0, counts)

@@ -85,11 +85,9 @@ def collect_if_few(rows: DataFrame) -> list[Row] | None:
 
 
 def _statistics_of_few(tallies: list[Row], spec: FeatureSpec) -> list[tuple]:
-    statistics = [
-        (row.feature, None, row.row_count, row.total / row.row_count if row.row_count else None)
-        for row in tallies
-        if row.feature in spec.mean_fills
-    ]
+    summed = {row.feature: row for row in tallies if row.category is None and row.row_count}
+    means = {name: (row.row_count, row.total / row.row_count) for name, row in summed.items()}
+    statistics = [(name, None, *means.get(name, (0, None))) for name in spec.mean_fills]
     counted = [row for row in tallies if row.category is not None]
     counted.sort(key=lambda row: (row.feature, -row.row_count, row.category.encode()))
     for feature, vocabulary in groupby(counted, key=lambda row: row.feature):

@@ -1,6 +1,6 @@
 """Predictions of the saved models for passengers and bookings."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,9 +90,9 @@ def ticket_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _arrival_ranges(bookings: DataFrame, runs: int) -> list[tuple[datetime, datetime]]:
+def _arrival_ranges(bookings: DataFrame, runs: int) -> list[tuple[datetime, datetime | None]]:
     first, last = bookings.agg(F.min("received_at"), F.max("received_at")).first()
     if first is None:
-        return [(datetime.min, datetime.min)]
-    span = last - first + timedelta(microseconds=1)
-    return list(pairwise(first + span * run // runs for run in range(runs + 1)))
+        return [(datetime.min, None)]
+    starts = [first + (last - first) // runs * run for run in range(runs)]
+    return list(pairwise([*starts, None]))

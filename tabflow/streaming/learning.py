@@ -15,7 +15,7 @@ from tabflow.sources.scratch import stored
 from tabflow.streaming.feeds import StreamRun
 
 # A batch's optimum is only a step on the way, so it need not be found to the last digit.
-_BATCH_BUDGET = FitBudget(max_iterations=25, tolerance=1e-2)
+_BATCH_BUDGET = FitBudget(max_iterations=50, tolerance=1e-2)
 # A slight pull towards zero keeps the terms finite while the first few rows are separable.
 _STARTING_INFORMATION = 0.1
 

@@ -2,10 +2,11 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from tabflow.operators import joins, statistics
+from tabflow.operators import joins, sizes, statistics
 from tests.awkward_tables import write_awkward_tables
 from tests.support import settings
 
@@ -43,12 +44,22 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(awkward_dir, tmp_path_factory):
+    """Saved models, and no row in any other table."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in os.listdir(awkward_dir):
+        table = pq.read_table(os.path.join(awkward_dir, name))
+        pq.write_table(table if name.startswith("saved_models") else table[:0], folder / name)
+    return str(folder)
+
+
 @pytest.fixture
 def as_if_huge(spark, monkeypatch):
     """Lower every size limit, so that small tables take the paths meant for huge ones."""
     monkeypatch.setattr(statistics, "INLINE_LIMIT", 8)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(sizes, "BROADCAST_BYTES", 0)
     many_small_tasks = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -11,10 +11,10 @@ from tabflow.jobs.ingest import ingest_deliveries, quarantine_invalid
 from tabflow.jobs.preprocess import preprocess, set_aside_path
 from tabflow.jobs.retrain import retrain_and_promote
 from tabflow.jobs.score import read_predictions, score_deliveries, score_received, score_table
-from tabflow.jobs.train import train
+from tabflow.jobs.train import train, train_and_score
 from tabflow.operators.classifier import Classifier
 from tabflow.operators.registry import ModelVersion
-from tabflow.passengers import COLUMNS, FEATURES, PASSENGER_SCHEMA
+from tabflow.passengers import COLUMNS, DATASET, FEATURES, PASSENGER_SCHEMA
 from tabflow.plans.common import current_model
 from tabflow.schema import MissingColumnsError
 from tabflow.sources.tables import load_table, read_table, small_table, write_table
@@ -67,6 +67,14 @@ def test_preprocessing_stops_before_touching_earlier_outputs(spark, tmp_path, ou
     assert [path.name for path in (tmp_path / "out").iterdir()] == ["table"]
 
 
+def test_statistics_can_be_kept_from_seeing_held_out_rows(spark, out):
+    age = F.when(DATASET.holdout.holds("passenger_id"), 90.0).otherwise(20.0)
+    raw = small_table(spark, rows(range(100)), PASSENGER_SCHEMA).withColumn("age", age)
+    training = train_and_score(raw, DATASET, out("model"), out("scores"), statistics_from="train")
+    assert Classifier.load(spark, out("model")).encoder.means["age"] == 20
+    assert training.predictions.count() == 100
+
+
 def test_training_checks_the_model_table(spark, out):
     write_table(spark.range(3).toDF("passenger_id"), out("table"))
     with pytest.raises(MissingColumnsError, match="features, label"):

@@ -10,8 +10,9 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from tabflow.operators import registry
+from tabflow.operators import sizes
 from tabflow.operators.classifier import Classifier, FitBudget
+from tabflow.operators.encoding import FeatureEncoder
 from tabflow.operators.joint_fit import Candidate, fit_jointly
 from tabflow.operators.metrics import evaluate
 from tabflow.operators.portable import fit_portable_model
@@ -107,9 +108,16 @@ def test_registry_entry_scores_like_its_classifier(spark, classifier, bookings):
     assert_rows(as_of.select(SCORES), expected)
 
 
+def test_long_vocabulary_reaches_the_registry_whole(spark, passengers, classifier, as_if_huge):
+    encoder = FeatureEncoder.fit(passengers, SPEC)
+    version = ModelVersion(7, datetime(2024, 1, 1), replace(classifier, encoder=encoder))
+    assert "title" not in encoder.listed
+    assert version.to_entry(spark).first().title_vocab == classifier.encoder.listed["title"]
+
+
 def test_history_is_never_cut_short(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(registry, "MAX_VERSIONS", 3)
-    with pytest.raises(ValueError, match="at most 3 versions"):
+    monkeypatch.setattr(sizes, "MODEL_BYTES", 500)
+    with pytest.raises(ValueError, match="registry takes .* at most 500"):
         ModelHistory.of(load_table(spark, awkward_dir, "saved_models"), FEATURES)
 
 

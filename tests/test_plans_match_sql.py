@@ -80,6 +80,24 @@ def test_plan_matches_its_sql(spark, data_dir, plan):
     assert_matches_sql(plan(spark, data_dir), PLANS[plan], data_dir)
 
 
+@pytest.mark.parametrize(
+    "plan",
+    [
+        evaluation.best_threshold,
+        evaluation.classification_metrics,
+        evaluation.roc_auc,
+        evaluation.roc_curve,
+        monitoring.model_version_changes,
+        quality.column_profile,
+        quality.constraint_report,
+        scoring.incremental_scoring,
+    ],
+    ids=lambda plan: plan.__name__,
+)
+def test_plan_keeps_its_shape_without_any_input_row(spark, empty_dir, plan):
+    assert_matches_sql(plan(spark, empty_dir), PLANS[plan], empty_dir)
+
+
 def test_prediction_report_shows_raw_values_and_both_probabilities(spark, data_dir):
     report = scoring.prediction_report(spark, data_dir)
     assert_matches_sql(report.drop("probability"), scoring_sql.BOOKED_PASSENGER_REPORT, data_dir)

@@ -7,7 +7,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tabflow.operators import joins
+from tabflow.operators import sizes
 from tabflow.operators.joins import find_hot_keys, join_spread, look_up
 from tabflow.operators.ordering import group_standings, latest_per_key, number_rows, running_totals
 from tabflow.sources.tables import small_table
@@ -37,7 +37,7 @@ def test_a_thin_sample_finds_the_hot_key_and_no_other(skewed):
 
 
 def test_look_up_spreads_a_hot_key_when_the_table_is_large(skewed, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1_000)
+    monkeypatch.setattr(sizes, "BROADCAST_BYTES", 1_000)
     table = skewed.sparkSession.range(1_000).select(F.col("id").alias("key"), "id")
     assert largest_share_of_hot_key(look_up(skewed, table, ["key"])) < 0.5
 
@@ -55,7 +55,7 @@ def test_standings_spread_a_hot_group(skewed):
 
 
 def test_look_up_broadcasts_by_measured_bytes_not_by_rows(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
+    monkeypatch.setattr(sizes, "BROADCAST_BYTES", 10_000)
     keys = spark.range(10)
     with settings(spark, UNAIDED):
         for length, broadcast in ((10, True), (2_000, False)):

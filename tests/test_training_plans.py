@@ -38,6 +38,12 @@ def usable(data_dir):
     return rows
 
 
+@pytest.fixture
+def bookings(data_dir):
+    rows = encoded(DISTINCT_BOOKINGS, "passengers")
+    return query(data_dir, f"SELECT * FROM {rows} WHERE {SCORABLE} ORDER BY booking_id")
+
+
 @pytest.fixture
 def sides(usable):
     held_out = usable.digest < "33333334"
@@ -75,9 +81,15 @@ def test_converged_fit_gives_the_optimum_and_its_standard_errors(spark, data_dir
     assert_rows(training.logistic_fit_converged(spark, data_dir), expected)
 
 
-def test_reloaded_model_scores_bookings_like_the_fitted_one(spark, data_dir, usable):
-    rows = encoded(DISTINCT_BOOKINGS, "passengers")
-    bookings = query(data_dir, f"SELECT * FROM {rows} WHERE {SCORABLE} ORDER BY booking_id")
+def test_portable_model_scores_every_scorable_booking(spark, data_dir, usable, bookings):
+    result = training.portable_model_scores(spark, data_dir).toPandas().sort_values("booking_id")
+    best = probabilities(fit(usable), bookings[FEATURES.encoded])
+    assert result.booking_id.tolist() == bookings.booking_id.tolist()
+    assert np.abs(result.probability - best).mean() <= 0.01
+    assert (result.prediction == (result.margin > 0)).all()
+
+
+def test_reloaded_model_scores_bookings_like_the_fitted_one(spark, data_dir, usable, bookings):
     result = training.model_roundtrip(spark, data_dir).toPandas().sort_values("booking_id")
     best = probabilities(fit(usable), bookings[FEATURES.encoded])
     assert result.booking_id.tolist() == bookings.booking_id.tolist()
@@ -128,6 +140,14 @@ def test_learning_curve_trains_on_nested_shares(spark, data_dir, sides):
     assert_rows(training.learning_curve(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("data_dir", ["awkward"], indirect=True)
+def test_learning_curve_survives_shares_too_small_for_a_unique_fit(spark, data_dir, sides):
+    train, test = sides
+    curve = training.learning_curve(spark, data_dir).toPandas().set_index("train_percent")
+    assert np.isfinite(curve.test_log_loss).all()
+    assert tuple(curve.loc[100]) == pytest.approx((len(train), loss(fit(train), test)))
+
+
 def test_backtest_knows_nothing_from_the_tested_month_or_later(spark, data_dir):
     booked = f"{BOOKED_PASSENGERS} WHERE {USABLE}"
     month = "date_trunc('month', booked_at)"
