@@ -19,6 +19,7 @@ from tabflow.operators.statistics import (
     STATISTICS_SCHEMA,
     collect_if_few,
     fit_statistics,
+    long_vocabularies,
     rank_by_frequency,
 )
 from tabflow.sources.files import read_json, write_json
@@ -50,21 +51,22 @@ class FeatureEncoder:
     @classmethod
     def from_statistics(cls, statistics: DataFrame, spec: FeatureSpec) -> Self:
         """Build an encoder from a statistics table; a mean without any value is an error."""
-        everything = collect_if_few(statistics)
-        means, listed = {}, {}
-        for name in (*spec.mean_fills, *spec.categories):
-            if everything is None:
-                rows = collect_if_few(statistics.where(F.col("feature") == name))
-            else:
-                rows = [row for row in everything if row.feature == name]
-            if name in spec.mean_fills:
-                if not rows or rows[0].statistic is None:
-                    raise ValueError(f"Cannot fill {name} with its mean: it has no finite value")
-                means[name] = rows[0].statistic
-            elif rows is not None:
-                listed[name] = _in_order(rows)
-        if everything is not None:
-            statistics = small_table(statistics.sparkSession, everything, STATISTICS_SCHEMA)
+        rows, long = collect_if_few(statistics), []
+        if rows is None:
+            long = long_vocabularies(statistics)
+            rows = statistics.where(~F.col("feature").isin(long)).collect()
+        else:
+            statistics = small_table(statistics.sparkSession, rows, STATISTICS_SCHEMA)
+
+        means = {row.feature: row.statistic for row in rows if row.feature in spec.mean_fills}
+        for name in spec.mean_fills:
+            if means.get(name) is None:
+                raise ValueError(f"Cannot fill {name} with its mean: it has no finite value")
+        listed = {
+            name: _in_order([row for row in rows if row.feature == name])
+            for name in spec.categories
+            if name not in long
+        }
         return cls(spec, means, listed, statistics)
 
     @classmethod

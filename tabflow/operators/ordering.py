@@ -2,7 +2,8 @@
 
 A window without partitions, or over a hot group, sorts everything in a single task. Here the
 ordering is cut into consecutive ranges instead. Each task works through its own range, and one
-summary row per range is enough to tell it what came before.
+summary row per range is enough to tell it what came before. There are at most as many summaries as
+shuffle partitions plus groups, however many rows there are, so they are safe to broadcast.
 """
 
 from collections.abc import Sequence
@@ -31,16 +32,22 @@ def task_per_range(ranged: DataFrame) -> DataFrame:
     return ranged.repartitionById(shuffle_partitions(ranged.sparkSession), RANGE)
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 0 along an order without ties, with a single shuffle."""
-    in_order = in_ranges(rows, order).sortWithinPartitions(*order)
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Number rows from 0 along an order without ties, with a single shuffle.
+
+    Numbers start again in each group of ``by``. Groups must be non-null and of a bounded number.
+    """
+    in_order = in_ranges(rows, [*by, *order]).sortWithinPartitions(*by, *order)
     ranged = stored(in_order.withColumn("_serial", F.monotonically_increasing_id()))
-    shift_per_range = (
-        ranged.groupBy(RANGE)
+    piece = [*by, RANGE]
+    shifts = (
+        ranged.groupBy(*piece)
         .agg(F.count("*").alias("rows"), F.min("_serial").alias("first"))
-        .select(RANGE, (sum_before("rows", [], [RANGE]) - F.col("first")).alias("_shift"))
+        .select(*piece, (sum_before("rows", by, [RANGE]) - F.col("first")).alias("_shift"))
     )
-    return ranged.join(F.broadcast(shift_per_range), RANGE).select(
+    return ranged.join(F.broadcast(shifts), piece).select(
         *rows.columns, (F.col("_serial") + F.col("_shift")).alias(name)
     )
 
@@ -64,7 +71,6 @@ def running_totals(
             *[F.sum(v).over(Window.partitionBy(*by)).alias(f"{v}_total") for v in values],
         )
     )
-    # Groups follow each other, so there is at most one summary per range plus one per group.
     joined = task_per_range(ranged).join(F.broadcast(summaries), piece)
     before = {f"{v}_before": F.col(f"{v}_before") + sum_before(v, piece, order) for v in values}
     return joined.withColumns(before).drop(RANGE)

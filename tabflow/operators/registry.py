@@ -62,7 +62,7 @@ class ModelVersion:
             "intercept double": coefficients.intercept,
             "weights array<double>": list(coefficients.weights),
         }
-        for name, fill in {**encoder.means, **encoder.spec.constant_fills}.items():
+        for name, fill in sorted({**encoder.means, **encoder.spec.constant_fills}.items()):
             columns[f"{name}_fill {'string' if isinstance(fill, str) else 'double'}"] = fill
         for name in encoder.spec.categories:
             columns[f"{name}_vocab array<string>"] = encoder.categories(name)

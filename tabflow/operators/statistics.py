@@ -6,7 +6,6 @@ mean of a numeric column (whose category is null) or the index of a category.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import groupby
 
 from pyspark.sql import DataFrame, Row
@@ -60,10 +59,8 @@ def to_statistics(tallies: DataFrame, spec: FeatureSpec) -> DataFrame:
 
     tallies = stored(tallies)
     mean = F.try_divide("total", "row_count")
-    parts = [tallies.where(F.col("feature").isin(*spec.mean_fills)).withColumn("statistic", mean)]
-    for name in spec.categories:
-        parts.append(rank_by_frequency(tallies.where(F.col("feature") == name)))
-    return stored(reduce(DataFrame.unionByName, parts).drop("total"))
+    means = tallies.where(F.col("feature").isin(*spec.mean_fills)).withColumn("statistic", mean)
+    return stored(means.unionByName(rank_by_frequency(tallies, by=["feature"])).drop("total"))
 
 
 def fit_statistics(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -71,10 +68,10 @@ def fit_statistics(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     return to_statistics(tally_features(rows, spec), spec)
 
 
-def rank_by_frequency(counts: DataFrame) -> DataFrame:
-    """Add the index ``statistic`` to one vocabulary's non-null categories, however many."""
+def rank_by_frequency(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add the index ``statistic`` to each vocabulary's non-null categories, however many."""
     known = counts.where(F.col("category").isNotNull())
-    ranked = number_rows(known, [F.desc("row_count"), F.asc("category")], "statistic")
+    ranked = number_rows(known, [F.desc("row_count"), F.asc("category")], "statistic", by)
     return ranked.withColumn("statistic", F.col("statistic").cast("double"))
 
 
@@ -84,6 +81,12 @@ def collect_if_few(rows: DataFrame) -> list[Row] | None:
     return head if len(head) <= INLINE_LIMIT else None
 
 
+def long_vocabularies(statistics: DataFrame) -> list[str]:
+    """The features with more than ``INLINE_LIMIT`` categories."""
+    sizes = statistics.groupBy("feature").count()
+    return [row.feature for row in sizes.where(F.col("count") > INLINE_LIMIT).collect()]
+
+
 def _statistics_of_few(tallies: list[Row], spec: FeatureSpec) -> list[tuple]:
     summed = {row.feature: row for row in tallies if row.category is None and row.row_count}
     means = {name: (row.row_count, row.total / row.row_count) for name, row in summed.items()}
