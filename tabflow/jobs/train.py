@@ -1,6 +1,7 @@
 """Fitting a classifier on the training side, measuring it on the test side, and saving it."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from typing import Literal
@@ -59,7 +60,7 @@ def train(
         # Counting fills the cache, so the CSV is parsed while the fit runs.
         (classifier, tested), _ = run_together(spark, fit, raw_test.count)
         with cached(tested):
-            report = enrich_predictions(tested, raw_test, spec.key)
+            report = partial(enrich_predictions, tested, raw_test, spec.key)
             return _finish(classifier, tested, report, model_path, predictions_path)
 
 
@@ -89,7 +90,7 @@ def train_and_score(
             "probability",
             "prediction",
         )
-        return _finish(classifier, tested, predictions, model_path, predictions_path)
+        return _finish(classifier, tested, lambda: predictions, model_path, predictions_path)
 
 
 def enrich_predictions(scored: DataFrame, raw: DataFrame, key: str) -> DataFrame:
@@ -113,14 +114,14 @@ def _fit_and_test(
 def _finish(
     classifier: Classifier,
     tested: DataFrame,
-    predictions: DataFrame,
+    make_predictions: Callable[[], DataFrame],
     model_path: str,
     predictions_path: str,
 ) -> Training:
     spark = tested.sparkSession
     written, quality, _ = run_together(
         spark,
-        lambda: replace_table(predictions, predictions_path),
+        lambda: replace_table(make_predictions(), predictions_path),
         lambda: evaluate(tested).first(),
         lambda: classifier.save(spark, model_path),
     )
