@@ -1,8 +1,9 @@
 """Measures of a classifier's quality.
 
-Every operator takes scored rows with a ``margin`` and a ``label`` column; labels other than 0 and
-1 count as absent. Measures that depend on the ranking first reduce the rows to one per distinct
-margin, so any number of ties costs one row, and then work through the margins range by range.
+Every operator takes scored rows with a ``margin`` and a ``label`` column. Rows without a margin are
+ignored, and labels other than 0 and 1 count as absent. Measures that depend on the ranking first
+reduce the rows to one per distinct margin, so any number of ties costs one row, and then work
+through the margins range by range.
 """
 
 from collections.abc import Sequence
@@ -213,11 +214,15 @@ def gains(scored: DataFrame, tiers: int = 10) -> DataFrame:
 
 def calibration(scored: DataFrame, by: Sequence[str] = (), bins: int = 10) -> DataFrame:
     """Per group and ``bin_no`` of probability: the mean prediction beside the observed rate."""
-    label = F.col("label")
-    return scored.groupBy(*by, _probability_bin(bins).alias("bin_no")).agg(
-        F.count("*").alias("row_count"),
-        F.avg(sigmoid(F.col("margin"))).alias("mean_probability"),
-        F.avg(F.when(label.isin(0, 1), label)).alias("observed_rate"),
+    counts = scored.groupBy(*by, _probability_bin(bins).alias("bin_no")).agg(
+        *_label_counts(), F.avg(sigmoid(F.col("margin"))).alias("mean_probability")
+    )
+    return counts.where(F.col("rows") > 0).select(
+        *by,
+        "bin_no",
+        F.col("rows").alias("row_count"),
+        "mean_probability",
+        F.try_divide("positives", F.col("positives") + F.col("negatives")).alias("observed_rate"),
     )
 
 
@@ -243,14 +248,16 @@ def _is_flagged() -> Column:
 
 
 def _tallies(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return scored.groupBy(*by, "margin").agg(*_label_counts())
+    return scored.groupBy(*by, "margin").agg(*_label_counts()).where(F.col("rows") > 0)
 
 
 def _label_counts() -> list[Column]:
+    # Counting margins leaves out unscored rows. A filter would make Spark score every row twice.
+    margin, label = F.col("margin"), F.col("label")
     return [
-        F.count("*").alias("rows"),
-        F.count_if(F.col("label") == 1).alias("positives"),
-        F.count_if(F.col("label") == 0).alias("negatives"),
+        F.count(margin).alias("rows"),
+        F.count(F.when(label == 1, margin)).alias("positives"),
+        F.count(F.when(label == 0, margin)).alias("negatives"),
     ]
 
 
