@@ -5,6 +5,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +14,7 @@ from tabflow.sources.files import locate
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_scope_folders: ContextVar[tuple[str, ...]] = ContextVar("scope_folders", default=())
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -20,16 +22,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, outlive_scope: bool = False) -> DataFrame:
     """Compute the rows once, into a scratch Parquet table, and read them from there.
 
     This cuts the lineage like a checkpoint, but readers can still prune columns and the planner
     knows the table's size. The table lasts until its ``scratch_scope`` or the application ends.
+    With ``outlive_scope`` it belongs to the scope around the current one, as a block's result does.
     """
-    spark, scope = rows.sparkSession, _scope_folder.get()
-    path = f"{scope}/{uuid.uuid4().hex}" if scope else scratch_folder(spark, "stored")
+    spark, scopes = rows.sparkSession, _scope_folders.get()
+    scopes = scopes[:-1] if outlive_scope else scopes
+    path = f"{scopes[-1]}/{uuid.uuid4().hex}" if scopes else scratch_folder(spark, "stored")
     rows.write.parquet(path)
-    if not scope:
+    if not scopes:
         file_system, location = locate(spark, path)
         file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
@@ -39,11 +43,11 @@ def stored(rows: DataFrame) -> DataFrame:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Give a block its own folder for ``stored`` tables, and remove that folder afterwards."""
     folder = scratch_folder(spark, "stored")
-    token = _scope_folder.set(folder)
+    token = _scope_folders.set((*_scope_folders.get(), folder))
     try:
         yield
     finally:
-        _scope_folder.reset(token)
+        _scope_folders.reset(token)
         file_system, location = locate(spark, folder)
         file_system.delete(location, True)
 
@@ -53,7 +57,11 @@ def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tabflow-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
+    return Path(tempfile.mkdtemp(prefix="tabflow-")).as_uri()
