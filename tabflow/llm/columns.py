@@ -46,14 +46,15 @@ def set_aside(rows: DataFrame, *needed: str) -> DataFrame:
 
 
 def restored(worked: DataFrame, original: DataFrame, **added: Column) -> DataFrame:
-    """Undo ``set_aside`` and append columns, which replace original ones of the same name."""
-    present = set(worked.columns)
-    kept = [
-        F.col(_aside(i) if _aside(i) in present else name).alias(name)
-        for i, name in enumerate(original.columns)
-        if name.lower() not in added
-    ]
-    return worked.select(*kept, *[value.alias(name) for name, value in added.items()])
+    """Undo ``set_aside`` and add columns. Each takes the place of an original one of its name."""
+    present, columns = set(worked.columns), {}
+    for position, name in enumerate(original.columns):
+        source = _aside(position) if _aside(position) in present else name
+        columns[name.lower() if name.lower() in added else source] = name, F.col(source)
+    columns |= {name: (name, value) for name, value in added.items()}
+    names, values = zip(*columns.values())
+    # Names come last: inside a lambda, Spark prefers an alias of the same select to a column.
+    return worked.select(*[v.alias(f"_out_{i}") for i, v in enumerate(values)]).toDF(*names)
 
 
 def _aside(position: int) -> str:

@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 
 from tabflow.llm.bpe import Tokenizer
 from tabflow.llm.chat import ChatTemplate, fold_events, render
+from tabflow.llm.columns import words_of
+from tabflow.llm.minhash import Similarity, near_duplicate_groups
 from tabflow.llm.mixing import mix_sources
 from tabflow.llm.quality_rules import apply_rules, learn_rules
+from tabflow.llm.substring_dedup import remove_repeated_words
+from tabflow.llm.suffix_dedup import remove_repeated_bytes
 from tabflow.sources.tables import load_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -74,3 +78,28 @@ def byte_bpe(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = Non
         F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(tokenizer.decode(ids), 256).alias("decoded_sha256"),
     )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once every later occurrence of a 20-word window is removed."""
+    cleaned = remove_repeated_words(load_table(spark, data_dir, "documents"), window=20)
+    digest = F.sha2(F.array_join(words_of("text"), " "), 256)
+    return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by 4-word shingles and a similarity of 0.8."""
+    docs = load_table(spark, data_dir, "documents")
+    groups = near_duplicate_groups(docs, Similarity(shingle_words=4, threshold=0.8))
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once every repeated string of 200 bytes is removed."""
+    return remove_repeated_bytes(load_table(spark, data_dir, "documents"), window=200).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
