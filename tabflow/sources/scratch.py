@@ -22,21 +22,31 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def stored(rows: DataFrame, outlive_scope: bool = False) -> DataFrame:
-    """Compute the rows once, into a scratch Parquet table, and read them from there.
+def temporary_folder(spark: SparkSession, purpose: str, outlive_scope: bool = False) -> str:
+    """Make a new shared folder that lasts until its ``scratch_scope`` or the application ends.
 
-    This cuts the lineage like a checkpoint, but readers can still prune columns and the planner
-    knows the table's size. The table lasts until its ``scratch_scope`` or the application ends.
     With ``outlive_scope`` it belongs to the scope around the current one, as a block's result does.
     """
-    spark, scopes = rows.sparkSession, _scope_folders.get()
-    scopes = scopes[:-1] if outlive_scope else scopes
-    path = f"{scopes[-1]}/{uuid.uuid4().hex}" if scopes else scratch_folder(spark, "stored")
-    rows.write.parquet(path)
+    if scopes := _scope_folders.get()[: -1 if outlive_scope else None]:
+        path = f"{scopes[-1]}/{purpose}-{uuid.uuid4().hex}"
+    else:
+        path = scratch_folder(spark, purpose)
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
     if not scopes:
-        file_system, location = locate(spark, path)
         file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    return path
+
+
+def stored(rows: DataFrame, outlive_scope: bool = False) -> DataFrame:
+    """Compute the rows once, into a ``temporary_folder`` as Parquet, and read them from there.
+
+    This cuts the lineage like a checkpoint, but readers can still prune columns and the planner
+    knows the table's size.
+    """
+    path = temporary_folder(rows.sparkSession, "stored", outlive_scope)
+    rows.write.parquet(path, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
