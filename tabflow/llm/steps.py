@@ -1,6 +1,6 @@
 """Running a long job as steps whose results survive the loss of any executor."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tabflow.execution import session_settings
 from tabflow.sources.scratch import stored
@@ -8,24 +8,27 @@ from tabflow.sources.scratch import stored
 _ESTIMATED_BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
 _MEASURED_BROADCAST = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 
-_STEP_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20),
-    "spark.sql.parquet.compression.codec": "zstd",
-    _ESTIMATED_BROADCAST: "-1",
-}
 
-
-def materialize(rows: DataFrame, outlive_scope: bool = False) -> DataFrame:
-    """``stored``, with settings for steps over whole texts. They change plans, never results.
+def step_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for a step over whole texts. They change plans, never results.
 
     The step's shuffle files are freed when it ends, so a job needs the disk of its largest step
     rather than of all. Joins split hot keys even at the price of another shuffle. Python gets
     small batches. A table is broadcast by its measured size only, since text compresses too well
     for estimates from file sizes.
     """
-    spark = rows.sparkSession
-    limit = spark.conf.get(_MEASURED_BROADCAST, None) or spark.conf.get(_ESTIMATED_BROADCAST)
-    with session_settings(spark, _STEP_SETTINGS | {_MEASURED_BROADCAST: limit}):
+    broadcast_limit = spark.conf.get(_MEASURED_BROADCAST, None) or spark.conf.get(_ESTIMATED_BROADCAST)
+    return {
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20),
+        "spark.sql.parquet.compression.codec": "zstd",
+        _ESTIMATED_BROADCAST: "-1",
+        _MEASURED_BROADCAST: broadcast_limit,
+    }
+
+
+def materialize(rows: DataFrame, outlive_scope: bool = False) -> DataFrame:
+    """``stored``, under the ``step_settings``."""
+    with session_settings(rows.sparkSession, step_settings(rows.sparkSession)):
         return stored(rows, outlive_scope)
