@@ -5,7 +5,7 @@ Where an operator's output is as large as the corpus, the report gives digests o
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.llm.bpe import Tokenizer
@@ -13,9 +13,13 @@ from tabflow.llm.chat import ChatTemplate, fold_events, render
 from tabflow.llm.columns import words_of
 from tabflow.llm.minhash import Similarity, near_duplicate_groups
 from tabflow.llm.mixing import mix_sources
+from tabflow.llm.neighbours import build_index, nearest_neighbours
 from tabflow.llm.quality_rules import apply_rules, learn_rules
 from tabflow.llm.substring_dedup import remove_repeated_words
 from tabflow.llm.suffix_dedup import remove_repeated_bytes
+from tabflow.llm.toxicity import fit_toxicity
+from tabflow.llm.warc import archive_pages, base32_sha1, read_pages
+from tabflow.sources.scratch import temporary_folder
 from tabflow.sources.tables import load_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -103,3 +107,31 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings for each one whose id is divisible by 50."""
+    embeddings = load_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_index(embeddings), embeddings.where("vec_id % 50 = 0"), k=5)
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, and give each one's payload size and digest as read from the archives."""
+    folder, payload = temporary_folder(spark, "archives"), F.col("payload")
+    archive_pages(load_table(spark, data_dir, "pages"), folder)
+    pages = read_pages(
+        spark, folder, payload_bytes=F.length(payload).cast("long"), payload_digest=base32_sha1(payload)
+    )
+    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity and nearest examples. A third of the labels is held out by id."""
+    docs = load_table(spark, data_dir, "documents")
+    model = fit_toxicity(docs, load_table(spark, data_dir, "labels").where(~_is_held_out()))
+    held_out = _is_held_out().alias("held_out")
+    return model.score(docs).select("doc_id", held_out, "score", "predicted", "evidence")
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
