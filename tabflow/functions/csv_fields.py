@@ -1,10 +1,13 @@
-"""Strict reading of single CSV lines.
+"""Strict reading of single CSV records.
 
 ``from_csv`` needs one schema for all lines and quietly repairs broken quoting. Deliveries differ
 in their columns and must be rejected when broken, so their lines are split by pattern instead.
 All quantifiers are possessive: matching is linear and long fields cannot exhaust the stack.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ from tabflow.functions.numeric import finite_or_null
 
 # Directly after the last match: a field's content, in quotes or free of them, and its comma.
 _NEXT_FIELD = r'\G("?+)((?<=")[^"]*+(?:""[^"]*+)*+|[^",]*+)\1,'
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 # No line holds a line break, so it can stand for the end of one.
 _END = "\n"
 _INTEGER = r"\A[+-]?\d++\z"
@@ -34,6 +38,21 @@ def field_count(fields: Column) -> Column:
     return F.when(F.try_element_at(fields, F.lit(-1)) == _END, F.size(fields) - 1)
 
 
+def is_record(text: Column, fields: int | None = None) -> Column:
+    """Whether the text is soundly quoted and, if a number is given, has that many fields."""
+    more = "*" if fields is None else f"{{{fields - 1}}}"
+    return text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){more}+\z")
+
+
+def is_header_of(text: Column, names: Sequence[str]) -> Column:
+    """Whether the record lists these column names. Spark names an empty heading by its position."""
+    headings = [
+        "(?:" + re.escape(name.replace('"', '""')) + (")?" if name == f"_c{position}" else ")")
+        for position, name in enumerate(names)
+    ]
+    return text.rlike(r"\A" + ",".join(f'(?:"{one}"|{one})' for one in headings) + r"\z")
+
+
 def has_odd_quotes(line: Column) -> Column:
     """True for a line that opens or closes a quoted field with a line break in it."""
     return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
