@@ -28,6 +28,7 @@ _SIGHTINGS_OF_HOT_KEY = 100
 _LEAST_SIGHTINGS = 4
 # Shards are hashed to tasks. Several small ones per task even out where a few would collide.
 _SHARDS_PER_TASK = 4
+_STREAM_SHARDS = 16
 
 
 @dataclass(frozen=True)
@@ -55,12 +56,11 @@ class HotKeys:
         of them. The deal hashes a row with its input partition: that parts identical rows, and
         unlike a random number it is the same when a task is retried.
         """
-        flat = [verbatim(f.name) for f in rows.schema if isinstance(f.dataType, AtomicType)]
         is_copy = F.col("_larger_on_right").eqNullSafe(not is_right)
         shards = (
             F.when(F.isnull("_shards"), F.array(F.lit(0)))
             .when(is_copy, F.sequence(F.lit(0), F.col("_shards") - 1))
-            .otherwise(F.array(F.pmod(F.hash("_partition", *flat), "_shards")))
+            .otherwise(F.array(F.pmod(F.hash("_partition", *_flat_columns(rows)), "_shards")))
         )
         placed = self._with_entry(rows).withColumn("_partition", F.spark_partition_id())
         added = is_copy.alias("_is_copy"), F.explode(shards).alias("_shard")
@@ -128,12 +128,19 @@ def look_up(
     """Left-join a table with one row per key: by broadcast if it measures small, else spread.
 
     The table is read twice, so it should be stored or cheap to compute. The keys of a stream
-    cannot be known beforehand, so it is not spread.
+    cannot be known beforehand, so all of them are dealt over a few copies of the table.
     """
     if (size or measure(table)).fits_broadcast:
         return rows.join(F.broadcast(table), list(keys), "left")
-    hot = HotKeys(keys) if rows.isStreaming else find_hot_keys(keys, rows)
-    return join_spread(rows, table, keys, hot=hot)
+    if not rows.isStreaming:
+        return join_spread(rows, table, keys, hot=find_hot_keys(keys, rows))
+    dealt = rows.withColumn("_shard", F.pmod(F.hash(*_flat_columns(rows)), F.lit(_STREAM_SHARDS)))
+    copies = table.withColumn("_shard", F.explode(F.lit(list(range(_STREAM_SHARDS)))))
+    return dealt.join(copies, [*keys, "_shard"], "left").drop("_shard")
+
+
+def _flat_columns(rows: DataFrame) -> list[Column]:
+    return [verbatim(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)]
 
 
 def _key_hash(keys: Sequence[str]) -> Column:

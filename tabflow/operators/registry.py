@@ -1,12 +1,13 @@
 """The model registry, and scoring with several of its versions at once.
 
 A registry is a table with one row per version: ``model_id``, ``saved_at``, ``intercept``,
-``weights``, a ``<column>_fill`` per filled column and a ``<column>_vocab`` per category. Its rows
-become one constant of the plan. Scoring with all versions therefore takes one scan and no join,
-and the generated code is no longer for a hundred versions than for one.
+``weights``, a ``<column>_fill`` per filled column and a ``<column>_vocab`` per category. Weights,
+fills and short vocabularies become one constant of the plan, so scoring with all versions takes one
+scan, and the generated code is no longer for a hundred versions than for one. Long vocabularies
+stay on the cluster, and take one join per column for all versions together.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from itertools import pairwise
@@ -21,7 +22,9 @@ from tabflow.functions.numeric import finite_or_null, predicted_class, sigmoid
 from tabflow.operators.classifier import Classifier, Coefficients, with_scores
 from tabflow.operators.encoding import FeatureEncoder
 from tabflow.operators.features import FeatureSpec
-from tabflow.operators.sizes import collect_model_part
+from tabflow.operators.joins import look_up
+from tabflow.operators.statistics import STATISTICS_SCHEMA, are_few
+from tabflow.sources.scratch import stored
 from tabflow.sources.tables import small_table
 
 
@@ -35,16 +38,18 @@ class ModelVersion:
 
     @classmethod
     def current(cls, registry: DataFrame, spec: FeatureSpec) -> Self:
-        """The version with the greatest id. No other row of the registry is fetched."""
-        row = registry.orderBy(F.desc("model_id")).first()
+        """The version with the greatest id. No other row and no long vocabulary is fetched."""
+        latest = registry.orderBy(F.desc("model_id")).limit(1)
+        vocabularies = {name: f"{name}_vocab" for name in spec.categories}
+        short = {v: F.when(are_few(F.size(v)), F.col(v)) for v in vocabularies.values()}
+        row = latest.withColumns(short).first()
         if row is None:
             raise ValueError("The registry holds no model")
-        constant_fills = {name: row[f"{name}_fill"] for name in spec.constant_fills}
-        encoder = FeatureEncoder(
-            replace(spec, constant_fills=constant_fills),
-            means={name: row[f"{name}_fill"] for name in spec.mean_fills},
-            listed={name: row[f"{name}_vocab"] for name in spec.categories},
-        )
+        spec = replace(spec, constant_fills={n: row[f"{n}_fill"] for n in spec.constant_fills})
+        means = {name: row[f"{name}_fill"] for name in spec.mean_fills}
+        listed = {name: row[v] for name, v in vocabularies.items() if row[v] is not None}
+        table = None if len(listed) == len(vocabularies) else _statistics(latest, spec, means)
+        encoder = FeatureEncoder(spec, means, listed, table)
         classifier = Classifier(encoder, Coefficients(row.intercept, row.weights))
         return cls(row.model_id, row.saved_at, classifier)
 
@@ -71,24 +76,41 @@ class ModelVersion:
 
 @dataclass(frozen=True)
 class ModelHistory:
-    """All versions of a registry, by rising id. Each scores with its own fills and vocabularies."""
+    """All versions of a registry, by rising id. Each scores with its own fills and vocabularies.
+
+    For each column with long vocabularies, ``indices`` has a table from a category to its index in
+    each version.
+    """
 
     spec: FeatureSpec
     entries: Sequence[Row]
     schema: StructType
+    indices: Mapping[str, DataFrame]
 
     @classmethod
     def of(cls, registry: DataFrame, spec: FeatureSpec) -> Self:
-        """Fetch the versions. If the registry is too large for that, pass a part at a time."""
-        entries = collect_model_part(registry, "The registry")
-        if not entries:
+        """Fetch a few numbers per version, and those vocabularies that are short all together."""
+        sizes = [F.sum(F.size(f"{name}_vocab")) for name in spec.categories]
+        versions, *short = registry.agg(F.count("*"), *map(are_few, sizes)).first()
+        if not versions:
             raise ValueError("The registry holds no model")
-        return cls(spec, sorted(entries, key=lambda entry: entry.model_id), registry.schema)
+        long = [name for name, is_short in zip(spec.categories, short) if not is_short]
+        indices = {name: _indices_by_version(registry, name) for name in long}
+        for name in long:
+            vocabulary = F.col(f"{name}_vocab")
+            fill = F.col(f"{name}_fill") if name in spec.constant_fills else F.lit(None)
+            registry = registry.select(
+                "*",
+                F.size(vocabulary).alias(f"{name}_if_unlisted"),
+                index_in(vocabulary, fill.cast("string")).alias(f"{name}_if_null"),
+            ).drop(vocabulary)
+        entries = sorted(registry.collect(), key=lambda entry: entry.model_id)
+        return cls(spec, entries, registry.schema, indices)
 
     def score_with_each(self, rows: DataFrame) -> DataFrame:
         """One row per scorable row and version, with ``model_id`` and ``margin``."""
         model = F.col("_model")
-        scorable = self.spec.extract(rows.where(self.spec.is_scorable()))
+        scorable = self._prepare(rows.where(self.spec.is_scorable()))
         return scorable.withColumn("_model", F.explode(self._literal(self.entries))).select(
             *rows.columns, model["model_id"].alias("model_id"), self._margin(model).alias("margin")
         )
@@ -99,7 +121,7 @@ class ModelHistory:
         models = self._literal(by_time)
         saved_by_then = F.size(F.filter(models["saved_at"], lambda saved: saved <= F.col(time)))
         model = F.get(models, F.col("_saved") - 1)
-        assigned = self.spec.extract(rows).withColumn("_saved", saved_by_then)
+        assigned = self._prepare(rows).withColumn("_saved", saved_by_then)
         scored = with_scores(assigned, F.when(self.spec.is_scorable(), self._margin(model)))
         model_id = model["model_id"].alias("model_id")
         return scored.select(*rows.columns, model_id, "margin", "probability", "prediction")
@@ -109,7 +131,7 @@ class ModelHistory:
         spec, models, step = self.spec, self._literal(self.entries), F.col("_step")
         once_each = spec.extract(rows.where(spec.is_scorable())).select(key, *spec.used).distinct()
         steps = array_literal(list(range(1, len(self.entries))), "array<int>")
-        paired = once_each.withColumn("_step", F.explode(steps)).select(
+        paired = self._prepare(once_each).withColumn("_step", F.explode(steps)).select(
             models[step]["model_id"].alias("model_id"),
             sigmoid(self._margin(models[step - 1])).alias("before"),
             sigmoid(self._margin(models[step])).alias("after"),
@@ -130,6 +152,13 @@ class ModelHistory:
         """Complete results per ``model_id``: a version that scored nothing gets counts of zero."""
         return _complete(results, [(entry.model_id,) for entry in self.entries], "model_id bigint")
 
+    def _prepare(self, rows: DataFrame) -> DataFrame:
+        rows = self.spec.extract(rows)
+        for name, table in self.indices.items():
+            keyed = rows.withColumn("_category", F.col(name).cast("string"))
+            rows = look_up(keyed, table, ["_category"]).drop("_category")
+        return rows
+
     def _literal(self, entries: Sequence[Row]) -> Column:
         return array_literal([entry.asDict() for entry in entries], ArrayType(self.schema))
 
@@ -139,14 +168,35 @@ class ModelHistory:
             value = finite_or_null(F.col(name)) if name in spec.mean_fills else F.col(name)
             if name in spec.mean_fills or name in spec.constant_fills:
                 value = F.coalesce(value, model[f"{name}_fill"])
-            if name in spec.categories:
+            if name in self.indices:
+                index = F.col(f"_{name}_indices")[model["model_id"]]
+                if_null = F.when(F.isnull(name), model[f"{name}_if_null"])
+                value = F.coalesce(index, if_null, model[f"{name}_if_unlisted"])
+            elif name in spec.categories:
                 value = index_in(model[f"{name}_vocab"], value.cast("string"))
             margin += value * model["weights"][position]
         return margin
 
 
+def _statistics(version: DataFrame, spec: FeatureSpec, means: Mapping[str, float]) -> DataFrame:
+    """One registry row as the statistics table of an encoder."""
+    filled = [(name, None, None, mean) for name, mean in means.items()]
+    table = small_table(version.sparkSession, filled, STATISTICS_SCHEMA)
+    for name in spec.categories:
+        entries = F.posexplode(f"{name}_vocab").alias("statistic", "category")
+        vocabulary = version.select(F.lit(name).alias("feature"), entries)
+        table = table.unionByName(vocabulary, allowMissingColumns=True)
+    return stored(table)
+
+
+def _indices_by_version(registry: DataFrame, name: str) -> DataFrame:
+    entries = registry.select("model_id", F.posexplode(f"{name}_vocab").alias("index", "_category"))
+    by_version = F.map_from_entries(F.collect_list(F.struct("model_id", "index")))
+    return stored(entries.groupBy("_category").agg(by_version.alias(f"_{name}_indices")))
+
+
 def _complete(results: DataFrame, ids: Sequence[tuple[int, ...]], schema: str) -> DataFrame:
     counts = [field.name for field in results.schema if field.dataType == LongType()]
     versions = small_table(results.sparkSession, ids, schema)
-    # With one row per version, the results are smaller than the measured registry.
+    # With one row per version, the results are no larger than the entries in memory.
     return versions.join(F.broadcast(results), "model_id", "left").fillna(0, counts)

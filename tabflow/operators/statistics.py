@@ -8,7 +8,7 @@ mean of a numeric column (whose category is null) or the index of a category.
 from collections.abc import Sequence
 from itertools import groupby
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabflow.functions.literals import array_literal
@@ -81,10 +81,15 @@ def collect_if_few(rows: DataFrame) -> list[Row] | None:
     return head if len(head) <= INLINE_LIMIT else None
 
 
+def are_few(count: Column) -> Column:
+    """Whether that many categories may be collected and searched as a literal."""
+    return count <= INLINE_LIMIT
+
+
 def long_vocabularies(statistics: DataFrame) -> list[str]:
     """The features with more than ``INLINE_LIMIT`` categories."""
     sizes = statistics.groupBy("feature").count()
-    return [row.feature for row in sizes.where(F.col("count") > INLINE_LIMIT).collect()]
+    return [row.feature for row in sizes.where(~are_few(F.col("count"))).collect()]
 
 
 def _statistics_of_few(tallies: list[Row], spec: FeatureSpec) -> list[tuple]:
