@@ -1,19 +1,20 @@
 """Replaying regular retraining over past periods."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.execution import run_together
-from tabflow.functions.numeric import log_loss
+from tabflow.functions.literals import array_literal, index_in
+from tabflow.functions.numeric import finite_or_null, log_loss
 from tabflow.operators.encoding import FeatureEncoder
 from tabflow.operators.features import FeatureSpec
-from tabflow.operators.joint_fit import Candidate, fit_jointly
+from tabflow.operators.joint_fit import Candidate, Recoding, fit_jointly
 from tabflow.operators.statistics import merge_tallies, tally_features, to_statistics
-from tabflow.sources.scratch import stored
+from tabflow.sources.scratch import scratch_scope, stored
 from tabflow.sources.tables import small_table
 
 # Periods are fitted in groups of this many, which bounds the size of each plan.
@@ -26,19 +27,19 @@ def backtest(raw: DataFrame, spec: FeatureSpec) -> DataFrame:
     The rows need two date columns: ``period``, the start of the period they belong to, and
     ``known_in``, the start of the one in which their label became known. Rows where both are null
     were always known. Fills and vocabularies are refitted for every period, from tallies that are
-    counted once.
+    counted once. The fits share one copy of the rows, and each applies its own statistics to it.
     """
-    spark = raw.sparkSession
-    history = stored(spec.narrow(raw.where(spec.is_usable()), "period", "known_in"))
-    tallies, periods = run_together(
-        spark,
-        lambda: stored(tally_features(history, spec, by=["known_in"])),
-        history.select("period").dropna().distinct().collect,
-    )
-    starts = sorted(row.period for row in periods)
-    results = []
-    for first in range(0, len(starts), PERIODS_PER_FIT):
-        results += _replay(history, tallies, spec, starts[first : first + PERIODS_PER_FIT])
+    spark, results = raw.sparkSession, []
+    with scratch_scope(spark):
+        history = stored(spec.narrow(raw.where(spec.is_usable()), "period", "known_in"))
+        tallies, periods = run_together(
+            spark,
+            lambda: stored(tally_features(history, spec, by=["known_in"])),
+            history.select("period").dropna().distinct().collect,
+        )
+        starts = sorted(row.period for row in periods)
+        for first in range(0, len(starts), PERIODS_PER_FIT):
+            results += _replay(history, tallies, spec, starts[first : first + PERIODS_PER_FIT])
     schema = "period date, train_rows bigint, test_rows bigint, test_log_loss double"
     return small_table(spark, results, schema)
 
@@ -57,17 +58,13 @@ def _replay(
         return FeatureEncoder.from_statistics(statistics, spec)
 
     encoders = dict(zip(starts, run_together(spark, *[partial(encoder_at, s) for s in starts])))
-    training = [
-        encoder.transform(_known_before(history, start)).withColumn("_cohort", F.lit(number))
-        for number, (start, encoder) in enumerate(encoders.items())
-    ]
-    estimates = fit_jointly(
-        reduce(DataFrame.unionByName, training),
-        dict(zip(spec.features, map(F.col, spec.encoded))),
-        label,
-        {start: Candidate({number}) for number, start in enumerate(starts)},
-        F.col("_cohort"),
-    )
+    rows, features, recodings = _shared_encoding(_known_before(history, starts[-1]), spec, encoders)
+    periods_missed = F.zeroifnull(sum((F.col("known_in") >= start).cast("int") for start in starts))
+    candidates = {
+        start: Candidate(range(number + 1), recodings=recodings[start])
+        for number, start in enumerate(starts)
+    }
+    estimates = fit_jointly(rows, features, label, candidates, periods_missed)
 
     def test(start: date) -> tuple:
         margin = estimates[start].coefficients.margin(encoders[start].features)
@@ -76,3 +73,33 @@ def _replay(
         return start, estimates[start].rows, count, loss
 
     return run_together(spark, *[partial(test, start) for start in starts])
+
+
+def _shared_encoding(
+    rows: DataFrame, spec: FeatureSpec, encoders: Mapping[date, FeatureEncoder]
+) -> tuple[DataFrame, dict[str, Column], dict[date, dict[str, Recoding]]]:
+    """Features that depend on no period's statistics, and how each period gets its own from them.
+
+    Only a vocabulary that is too long to be held in memory takes one joined column per period.
+    """
+    features, recodings = {}, {start: {} for start in encoders}
+    for name in spec.features:
+        listed = {value for encoder in encoders.values() for value in encoder.listed.get(name, ())}
+        codes = sorted(listed)
+        if name in spec.categories:
+            features[name] = index_in(array_literal(codes, "array<string>"), spec.category(name))
+        else:
+            features[name] = finite_or_null(spec.filled(name))
+        for start, encoder in encoders.items():
+            if name in encoder.means:
+                recodings[start][name] = Recoding(name, fill=encoder.means[name])
+            elif name in encoder.listed:
+                indices = {value: index for index, value in enumerate(encoder.listed[name])}
+                table = [indices.get(value, len(indices)) for value in [*codes, None]]
+                recodings[start][name] = Recoding(name, table=table)
+            elif name in spec.categories:
+                recodings[start][name] = Recoding(f"{name}_{start:%Y%m%d}")
+    for start, encoder in encoders.items():
+        own_names = {index: f"{name}_{start:%Y%m%d}" for name, index in spec.categories.items()}
+        rows = encoder.prepare(rows).withColumnsRenamed(own_names)
+    return rows, features, recodings

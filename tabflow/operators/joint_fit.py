@@ -7,9 +7,10 @@ six. Only those sums leave the cluster. Their size is quadratic in the number of
 suits tens of features, not thousands.
 """
 
+import logging
 from collections.abc import Collection, Hashable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from typing import Any, Self, TypeVar
+from dataclasses import dataclass, field, replace
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -22,27 +23,23 @@ from tabflow.operators.classifier import Coefficients, FitBudget
 Name = TypeVar("Name", bound=Hashable)
 
 # The tolerance bounds how far the last step moves the margins; the error left is about its square.
-TO_CONVERGENCE = FitBudget(max_iterations=50, tolerance=1e-5)
+TO_CONVERGENCE = FitBudget(max_iterations=100, tolerance=1e-5)
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Estimate:
-    """Fitted ``terms`` (the intercept, then the weights) and how firmly the data holds them."""
+    """Fitted ``terms`` (the intercept, then the weights) and how firmly the data holds them.
+
+    Unless ``converged``, they are only the best that the budget reached.
+    """
 
     terms: np.ndarray
     information: np.ndarray
     rows: int = 0
     iterations: int = 0
-
-    @classmethod
-    def from_dict(cls, document: Mapping[str, Any]) -> Self:
-        """Build an estimate from its JSON form."""
-        return cls(np.array(document["terms"]), np.array(document["information"]), document["rows"])
-
-    def to_dict(self) -> dict[str, Any]:
-        """The JSON form: all that a later fit needs to take this estimate as its prior."""
-        terms, information = self.terms.tolist(), self.information.tolist()
-        return {"terms": terms, "information": information, "rows": self.rows}
+    converged: bool = False
 
     @property
     def coefficients(self) -> Coefficients:
@@ -56,6 +53,19 @@ class Estimate:
         return np.sqrt(np.diag(_inverse(self.information)))
 
 
+@dataclass(frozen=True)
+class Recoding:
+    """How one candidate reads a feature from the columns that all candidates share.
+
+    It takes ``column``, puts ``fill`` in place of null, and uses the value as a position in
+    ``table``.
+    """
+
+    column: str
+    fill: float | None = None
+    table: Sequence[float] | None = None
+
+
 @dataclass(frozen=True)
 class Candidate:
     """One model to fit.
@@ -64,13 +74,15 @@ class Candidate:
         cohorts: The cohorts whose rows it learns from; ``None`` means all rows.
         dropped: Features whose weight is held at zero.
         penalty: Adds ``penalty / 2`` times the squared standardised weights to the mean loss.
-        prior: What earlier rows have taught. The fit starts there and is drawn towards it.
+        pull: Adds ``pull / 2`` times the squared terms to the summed loss; it fades as rows grow.
+        recodings: The features that it reads in its own way.
     """
 
     cohorts: Collection[int] | None = None
     dropped: Collection[str] = ()
     penalty: float = 0.0
-    prior: Estimate | None = None
+    pull: float = 0.0
+    recodings: Mapping[str, Recoding] = field(default_factory=dict)
 
 
 def fit_jointly(
@@ -80,22 +92,27 @@ def fit_jointly(
     candidates: Mapping[Name, Candidate],
     cohort: Column | None = None,
     budget: FitBudget = TO_CONVERGENCE,
+    weight: Column | None = None,
 ) -> dict[Name, Estimate]:
-    """Fit every candidate to rows with finite features and labels 0 or 1.
+    """Fit every candidate to rows with finite features and labels 0 or 1. Each row is cached once.
 
     ``cohort`` is an integer expression with few values, such as a fold, by which candidates pick
-    their rows. Where the optimum is not unique, one of the optima is returned; where it is not
-    finite, the last step within the budget.
+    their rows. ``weight`` says for how many rows each one stands. Where the optimum is not unique,
+    one of the optima is returned. A fit that exhausts the budget logs a warning.
     """
-    searches = {name: _Search(candidate, list(features)) for name, candidate in candidates.items()}
-    cohort = F.lit(0) if cohort is None else cohort
-    with cached(_pack(rows, list(features.values()), label, cohort)) as blocks:
+    recoded = [how.column for model in candidates.values() for how in model.recodings.values()]
+    columns = {**features, **{name: F.col(name) for name in recoded if name not in features}}
+    searches = {name: _Search(model, [*features], [*columns]) for name, model in candidates.items()}
+    lines = [label, F.lit(1) if weight is None else weight, F.lit(1), *columns.values()]
+    with cached(_pack(rows, lines, F.lit(0) if cohort is None else cohort)) as blocks:
         for _ in range(budget.max_iterations):
-            unfinished = [search for search in searches.values() if not search.converged]
+            unfinished = [search for search in searches.values() if not search.estimate.converged]
             if not unfinished:
                 break
-            for search, sums in zip(unfinished, _sum_over_blocks(blocks, unfinished)):
+            for search, sums in zip(unfinished, _sum_over_blocks(blocks, len(lines), unfinished)):
                 search.advance(sums, budget.tolerance)
+    if late := [name for name, search in searches.items() if not search.estimate.converged]:
+        _log.warning("The fits %s did not converge in %d passes", late, budget.max_iterations)
     return {name: search.estimate for name, search in searches.items()}
 
 
@@ -110,44 +127,49 @@ class _Sums:
 class _Search:
     """Newton's method for one candidate; a step that raises the loss is cut to a quarter."""
 
-    def __init__(self, candidate: Candidate, features: Sequence[str]):
+    def __init__(self, candidate: Candidate, features: list[str], columns: list[str]):
         size = len(features) + 1
         self.candidate = candidate
-        self.prior = candidate.prior or Estimate(np.zeros(size), np.zeros((size, size)))
+        self.recodings = [
+            (1 + features.index(name), 1 + columns.index(how.column), how.fill, how.table)
+            for name, how in candidate.recodings.items()
+        ]
         self.free = np.array([True, *[name not in candidate.dropped for name in features]])
-        self.estimate = self.prior
-        self.terms = self.prior.terms
+        self.terms = np.zeros(size)
         self.step = np.zeros(size)
-        self.pull = self.prior.information
+        self.pull = candidate.pull * np.eye(size)
+        self.estimate = Estimate(self.terms, self.pull)
         self.least_loss = np.inf
         self.passes = 0
-        self.converged = False
 
     def advance(self, sums: _Sums, tolerance: float) -> None:
         """Move on from the sums measured at the present terms."""
         self.passes += 1
         if sums.rows == 0:
-            self.converged = True
+            self.estimate = replace(self.estimate, converged=True)
             return
         if self.passes == 1:
             if not np.isfinite(sums.information).all():
                 raise ValueError("Cannot fit: a feature is missing, infinite or too large")
             self.pull = self.pull + self.candidate.penalty * sums.rows * np.diag(_variances(sums))
 
-        offset = self.terms - self.prior.terms
-        loss = sums.loss + offset @ self.pull @ offset / 2
+        loss = sums.loss + self.terms @ self.pull @ self.terms / 2
         if not loss <= self.least_loss * (1 + 1e-12):
             self.step = self.step / 4
             self.terms = self.estimate.terms - self.step
             return
 
-        gradient = sums.gradient + self.pull @ offset
+        gradient = sums.gradient + self.pull @ self.terms
         information = (sums.information + self.pull) * np.outer(self.free, self.free)
         self.step = (_inverse(information) @ gradient) * self.free
-        self.converged = gradient @ self.step <= tolerance**2 * sums.rows
+        # While a far outlier supplies most of the curvature, steps are tiny though the optimum is
+        # not near. The curvature then keeps falling, which tells the two cases apart.
+        settled = (np.diag(information) >= 0.8 * np.diag(self.estimate.information)).all()
+        negligible = tolerance**2 * sums.rows
+        converged = bool(settled and gradient @ self.step <= negligible or loss <= negligible)
         accepted, self.terms, self.least_loss = self.terms, self.terms - self.step, loss
-        best = self.terms if self.converged else accepted
-        self.estimate = Estimate(best, information, self.prior.rows + sums.rows, self.passes)
+        best = self.terms if converged else accepted
+        self.estimate = Estimate(best, information, sums.rows, self.passes, converged)
 
 
 def _variances(sums: _Sums) -> np.ndarray:
@@ -165,48 +187,55 @@ def _inverse(information: np.ndarray) -> np.ndarray:
     return np.linalg.pinv(information / units, rcond=1e-13, hermitian=True) / units
 
 
-def _pack(rows: DataFrame, features: Sequence[Column], label: Column, cohort: Column) -> DataFrame:
-    """One matrix per Arrow batch and cohort, so that later passes convert no rows.
-
-    A matrix has one line for the label, one of ones for the intercept, and one per feature.
-    """
+def _pack(rows: DataFrame, lines: Sequence[Column], cohort: Column) -> DataFrame:
+    """One matrix of these lines per Arrow batch and cohort, so later passes convert no rows."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cohorts, labels, *values = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
-            matrix = np.vstack([labels, np.ones(len(labels)), *values])
+            cohorts, *values = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+            matrix = np.vstack(values)
             for number in np.unique(cohorts):
                 block = matrix[:, cohorts == number].tobytes()
                 yield pa.record_batch({"cohort": [int(number)], "block": [block]})
 
-    numbers = [value.cast("double").alias(f"x{i}") for i, value in enumerate([label, *features])]
+    numbers = [value.cast("double").alias(f"x{i}") for i, value in enumerate(lines)]
     narrow = rows.select(cohort.cast("bigint").alias("cohort"), *numbers)
     return narrow.mapInArrow(pack, "cohort bigint, block binary")
 
 
-def _sum_over_blocks(blocks: DataFrame, searches: Sequence[_Search]) -> list[_Sums]:
-    """One pass. The task function captures plain values, so executors need only numpy and Arrow."""
+def _sum_over_blocks(blocks: DataFrame, lines: int, searches: Sequence[_Search]) -> list[_Sums]:
+    """One pass. The task functions capture plain values, so executors need only numpy and Arrow."""
     size = len(searches[0].terms)
     shape = (len(searches), 2 + size + size * size)
-    points = [(search.candidate.cohorts, search.terms) for search in searches]
+    points = [(search.candidate.cohorts, search.recodings, search.terms) for search in searches]
+
+    def design(columns: np.ndarray, recodings: Sequence[tuple]) -> np.ndarray:
+        values = columns[:size].copy() if recodings else columns[:size]
+        for term, source, fill, table in recodings:
+            line = columns[source] if fill is None else np.nan_to_num(columns[source], nan=fill)
+            values[term] = line if table is None else np.take(table, line.astype(int))
+        return values
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(shape)
         for batch in batches:
             for number, block in zip(batch["cohort"].to_pylist(), batch["block"]):
-                matrix = np.frombuffer(block.as_buffer()).reshape(size + 1, -1)
-                labels, values = matrix[0], matrix[1:]
-                for total, (cohorts, terms) in zip(totals, points):
+                matrix = np.frombuffer(block.as_buffer()).reshape(lines, -1)
+                labels, weights = matrix[:2]
+                for total, (cohorts, recodings, terms) in zip(totals, points):
                     if cohorts is not None and number not in cohorts:
                         continue
+                    values = design(matrix[2:], recodings)
                     margins = terms @ values
                     odds = np.exp(-np.abs(margins))
                     likelier = 1 / (1 + odds)
-                    errors = np.where(margins > 0, likelier, odds * likelier) - labels
-                    total[0] += len(labels)
-                    total[1] += (np.log1p(odds) + np.maximum(margins, 0) - labels * margins).sum()
-                    total[2 : 2 + size] += values @ errors
-                    total[2 + size :] += ((values * (odds * likelier**2)) @ values.T).ravel()
+                    signs = 1 - 2 * labels
+                    errors = signs * np.where(signs * margins > 0, likelier, odds * likelier)
+                    total[0] += weights.sum()
+                    total[1] += weights @ (np.log1p(odds) + np.maximum(signs * margins, 0))
+                    total[2 : 2 + size] += values @ (weights * errors)
+                    curvatures = weights * odds * likelier**2
+                    total[2 + size :] += ((values * curvatures) @ values.T).ravel()
         yield pa.record_batch({"cell": np.arange(totals.size), "value": totals.ravel()})
 
     partial = blocks.mapInArrow(sum_partition, "cell bigint, value double")

@@ -1,24 +1,18 @@
 """Keeping statistics and a classifier up to date without reading old rows again."""
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tabflow.operators.classifier import Classifier, FitBudget
+from tabflow.operators.cells import fit_cells, merge_cells, to_cells
+from tabflow.operators.classifier import Classifier
 from tabflow.operators.encoding import FeatureEncoder, save_statistics
 from tabflow.operators.features import FeatureSpec
-from tabflow.operators.joint_fit import Candidate, Estimate, fit_jointly
 from tabflow.operators.statistics import tally_features, to_statistics
 from tabflow.schema import require_columns
-from tabflow.sources.files import read_json, write_json
 from tabflow.sources.scratch import stored
+from tabflow.sources.tables import read_table, replace_table
 from tabflow.streaming.feeds import StreamRun
 
-# A batch's optimum is only a step on the way, so it need not be found to the last digit.
-_BATCH_BUDGET = FitBudget(max_iterations=50, tolerance=1e-2)
-# A slight pull towards zero keeps the terms finite while the first few rows are separable.
-_STARTING_INFORMATION = 0.1
-
 
 def track_statistics(
     rows: DataFrame, spec: FeatureSpec, statistics_path: str, run: StreamRun
@@ -40,34 +34,25 @@ def learn_classifier(
 ) -> StreamingQuery:
     """Update a classifier from each batch of labelled rows, starting from zero, and save it.
 
-    All earlier rows are summed up by the coefficients and their information matrix, and a batch
-    is fitted under that prior (a running Laplace approximation). There is no learning rate, and
-    the result stays close to a fit on all rows. Each batch starts from the state that the batch
-    before it stored, so a replay learns nothing twice.
+    All earlier rows are summed up by a table of cells. A batch is merged into it and the classifier
+    is fitted to the cells, so the result is close to a fit on all rows in whatever order they came.
+    Batches write the table to two folders in turn. A replay therefore starts from the same cells as
+    the first try, and learns nothing twice.
     """
     spark, spec = rows.sparkSession, encoder.spec
     require_columns(rows, [spec.label, *spec.inputs], "The training feed")
     features = dict(zip(spec.features, encoder.features))
 
+    def cells_path(batch_id: int) -> str:
+        return f"{run.checkpoint_path}/cells/{batch_id % 2}"
+
     def learn(batch: DataFrame, batch_id: int) -> None:
-        update = {"update": Candidate(prior=_prior(spark, run, batch_id, spec))}
         usable = encoder.prepare(batch.where(spec.is_usable()))
-        fits = fit_jointly(usable, features, spec.numeric_label(), update, budget=_BATCH_BUDGET)
-        write_json(spark, _state_path(run, batch_id), fits["update"].to_dict())
-        Classifier(encoder, fits["update"].coefficients).save(spark, model_path)
+        cells = to_cells(usable, features, spec.numeric_label())
+        if batch_id:
+            earlier = read_table(batch.sparkSession, cells_path(batch_id - 1), schema=cells.schema)
+            cells = cells.union(earlier)
+        merged = replace_table(merge_cells(cells, spec.features), cells_path(batch_id))
+        Classifier(encoder, fit_cells(merged, spec.features).coefficients).save(spark, model_path)
 
     return run.for_each_batch(rows, learn)
-
-
-def _prior(spark: SparkSession, run: StreamRun, batch_id: int, spec: FeatureSpec) -> Estimate:
-    if batch_id == 0:
-        size = len(spec.features) + 1
-        return Estimate(np.zeros(size), _STARTING_INFORMATION * np.eye(size))
-    state = read_json(spark, _state_path(run, batch_id - 1))
-    if state is None:
-        raise FileNotFoundError(f"The model state {_state_path(run, batch_id - 1)} is missing")
-    return Estimate.from_dict(state)
-
-
-def _state_path(run: StreamRun, batch_id: int) -> str:
-    return f"{run.checkpoint_path}/estimates/{batch_id}.json"

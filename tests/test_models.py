@@ -115,10 +115,27 @@ def test_long_vocabulary_reaches_the_registry_whole(spark, passengers, classifie
     assert version.to_entry(spark).first().title_vocab == classifier.encoder.listed["title"]
 
 
-def test_history_is_never_cut_short(spark, awkward_dir, monkeypatch):
+def test_long_vocabularies_of_a_registry_are_joined_and_never_fetched(
+    spark, awkward_dir, bookings, monkeypatch, tmp_path
+):
     monkeypatch.setattr(sizes, "MODEL_BYTES", 500)
-    with pytest.raises(ValueError, match="registry takes .* at most 500"):
-        ModelHistory.of(load_table(spark, awkward_dir, "saved_models"), FEATURES)
+    short = load_table(spark, awkward_dir, "saved_models")
+    unused = F.transform(F.sequence(F.lit(1), F.lit(2_000)), lambda number: number.cast("string"))
+    shifted = F.col("intercept") - 2_000 * F.col("weights")[7]
+    long = short.withColumns({"title_vocab": F.concat(unused, "title_vocab"), "intercept": shifted})
+
+    def margins(scored, *keys):
+        return scored.select("booking_id", *keys, F.round("margin", 7))
+
+    history, current = ModelHistory.of(long, FEATURES), ModelVersion.current(long, FEATURES)
+    assert "title_vocab" not in history.schema.names
+    assert "title" not in current.classifier.encoder.listed
+    expected = margins(ModelHistory.of(short, FEATURES).score_with_each(bookings), "model_id")
+    assert_rows(margins(history.score_with_each(bookings), "model_id"), expected.collect())
+    current.classifier.save(spark, str(tmp_path))
+    reloaded = Classifier.load(spark, str(tmp_path)).score(bookings).dropna(subset="margin")
+    latest = expected.where(F.col("model_id") == current.model_id).drop("model_id")
+    assert_rows(margins(reloaded), latest.collect())
 
 
 def test_joint_fit_tolerates_odd_units_and_redundant_features(spark):
@@ -131,13 +148,23 @@ def test_joint_fit_tolerates_odd_units_and_redundant_features(spark):
     assert fitted == pytest.approx(probabilities(converged_terms(plain, labels), plain))
 
 
-def test_joint_fit_of_separable_rows_stops_at_its_budget(spark):
+def test_joint_fit_of_separable_rows_stops_at_its_budget_and_says_so(spark, caplog):
     values = np.array([-2.0, -1.0, 1.0, 3.0])
     estimate = fit_one(spark, {"x": values}, values > 0, budget=FitBudget(4))
-    assert estimate.iterations == 4
+    assert (estimate.iterations, estimate.converged) == (4, False)
+    assert "did not converge in 4 passes" in caplog.text
     assert ((probabilities(estimate.terms, values[:, None]) > 0.5) == (values > 0)).all()
 
 
+def test_weighted_rows_count_like_their_copies(spark):
+    values, labels, copies = np.array([[1.0, 2, 3, 4], [0, 1, 0, 1], [3, 1, 2, 5]])
+    columns, without_copies = {"x": values, "copies": copies}, Candidate(dropped=["copies"])
+    estimate = fit_one(spark, columns, labels, without_copies, weight=F.col("copies"))
+    rows = np.repeat(np.arange(4), copies.astype(int))
+    assert (estimate.rows, estimate.converged) == (11, True)
+    assert estimate.terms[:2] == pytest.approx(converged_terms(values[rows, None], labels[rows]))
+
+
 def test_joint_fit_refuses_missing_features(spark):
     with pytest.raises(ValueError, match="missing, infinite or too large"):
         fit_one(spark, {"x": np.array([1.0, np.nan])}, [0, 1])
