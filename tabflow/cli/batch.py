@@ -17,6 +17,7 @@ from tabflow.operators.registry import ModelVersion
 from tabflow.passengers import FEATURES
 from tabflow.plans.catalog import PLANS
 from tabflow.sources.tables import read_table, write_table
+from tabflow.streaming.scoring import current_predictions
 
 commands = Commands(CONF_OPTION)
 
@@ -91,6 +92,12 @@ def _retrain(args: Namespace) -> None:
     retrain_and_promote(*tables, publish_path=args.registry).show(truncate=False)
 
 
+@commands.declare("snapshot-current table output")
+def _snapshot_current(args: Namespace) -> None:
+    """Write the table of stream-current as plain Parquet with one row per passenger."""
+    write_table(current_predictions(args.table).read(session(args)), args.output)
+
+
 @commands.declare("report name data_dir", _OUTPUT_DIR)
 def _report(args: Namespace) -> None:
     """Run a ready-made report on a folder of Parquet tables."""

@@ -1,7 +1,6 @@
 """Opening folders as streams, and starting queries over them."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from tabflow.execution import session_settings
 from tabflow.schema import require_columns
 from tabflow.sources.lines import read_lines
 from tabflow.sources.scratch import scratch_scope
@@ -43,7 +43,8 @@ class StreamRun:
         settings = {key: spark.conf.get(key, default) for key, default in _STATE_ON_DISK.items()}
         if self.partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.partitions)
-        with _while_starting(spark, settings):
+        # A query copies the session's settings when it starts, so they can then be put back.
+        with session_settings(spark, settings):
             return writer.trigger(**trigger).start()
 
     def for_each_batch(
@@ -107,19 +108,3 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
     # By default a file is skipped if it is dated a week before the newest one, as late ones may be.
     reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
-
-@contextmanager
-def _while_starting(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they can then be put back."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

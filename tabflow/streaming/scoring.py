@@ -13,7 +13,7 @@ from tabflow.operators.registry import ModelVersion
 from tabflow.schema import require_columns
 from tabflow.sources.tables import read_table, replace_table, write_table
 from tabflow.streaming.feeds import StreamRun, first_copies
-from tabflow.streaming.sinks import BATCH, batch_folder, upsert_batch
+from tabflow.streaming.sinks import BATCH, KeyedTable, batch_folder
 
 _BOOKING_COLUMNS = ("booking_id", "passenger_id", "booked_at")
 _OUTCOME_COLUMNS = ("outcome_id", "passenger_id", "survived", "reported_at")
@@ -33,16 +33,16 @@ def score_bookings(
 def keep_current_predictions(
     bookings: DataFrame, classifier: Classifier, table_path: str, run: StreamRun
 ) -> StreamingQuery:
-    """Keep a table with the prediction for each passenger's latest booking.
+    """Keep the table of ``current_predictions`` up to date.
 
     The table is the only state: an older booking that arrives later loses against the stored row.
     """
+    return run.for_each_batch(_scored(bookings, classifier), current_predictions(table_path).upsert)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        staging_path, order = f"{run.checkpoint_path}/staging", ["booked_at", "booking_id"]
-        upsert_batch(batch, batch_id, table_path, staging_path, "passenger_id", order)
 
-    return run.for_each_batch(_scored(bookings, classifier), merge)
+def current_predictions(table_path: str) -> KeyedTable:
+    """The table with the prediction for each passenger's latest booking."""
+    return KeyedTable(table_path, "passenger_id", order=("booked_at", "booking_id"))
 
 
 def match_outcomes(

@@ -1,17 +1,15 @@
 """Writing micro-batches to plain Parquet so that a replayed batch changes nothing."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tabflow.execution import cached
 from tabflow.operators.ordering import latest_per_key
-from tabflow.sources.files import exists, read_json, write_json
 from tabflow.sources.tables import read_table, write_table
 
 BATCH = "batch_id"
-FIRST_BATCH = "first_batch_id"
+SLOTS_PER_LEVEL = 8
 
 
 def batch_folder(table_path: str, batch_id: int) -> str:
@@ -19,49 +17,38 @@ def batch_folder(table_path: str, batch_id: int) -> str:
     return f"{table_path}/{BATCH}={batch_id}"
 
 
-def upsert_batch(
-    changes: DataFrame,
-    batch_id: int,
-    table_path: str,
-    staging_path: str,
-    key: str,
-    order: Sequence[str],
-) -> None:
-    """Merge a batch into a table with one row per key, keeping the last row along ``order``.
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per key, the last along ``order``, which is resolved when it is read.
 
-    The table is partitioned by the batch that first brought a key. New keys make a new partition,
-    and only partitions with an updated key are rewritten, so settled history is left alone. The
-    merged partitions are staged first: if their swap is cut short, the replay swaps them again.
+    A batch writes only its own rows, into the next slot of the lowest level. When a level is full,
+    it is compacted into the next slot of the level above, and its slots are used again. So a row is
+    rewritten once per level, and the levels grow with the logarithm of the number of batches. Rows
+    that linger in a compacted slot do no harm, since they lose against their successors.
     """
-    spark = changes.sparkSession
-    incoming = latest_per_key(changes, key, order).withColumn(FIRST_BATCH, F.lit(batch_id))
-    marker = f"{staging_path}/_batch.json"
-    if read_json(spark, marker) != {BATCH: batch_id}:
-        with cached(incoming):
-            merged = incoming
-            if exists(spark, table_path):
-                table = read_table(spark, table_path, schema=incoming.schema)
-                merged = _merge(_partitions_with(table, incoming, key), incoming, key, order)
-            write_table(merged, staging_path)
-        write_json(spark, marker, {BATCH: batch_id})
-    staged = read_table(spark, staging_path, schema=incoming.schema)
-    write_table(staged, table_path, partition_by=[FIRST_BATCH], partitionOverwriteMode="dynamic")
 
-
-def _partitions_with(table: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    touched = table.join(incoming, key, "left_semi").select(FIRST_BATCH).distinct()
-    # At most one number per earlier batch is collected.
-    return table.where(F.col(FIRST_BATCH).isin([row[0] for row in touched.collect()]))
-
-
-def _merge(old: DataFrame, incoming: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    values = [name for name in incoming.columns if name not in (key, FIRST_BATCH)]
-    return (
-        old.unionByName(incoming)
-        .groupBy(key)
-        .agg(
-            F.max_by(F.struct(*values), F.struct(*order)).alias("row"),
-            F.min(FIRST_BATCH).alias(FIRST_BATCH),
-        )
-        .select(key, "row.*", FIRST_BATCH)
-    )
+    path: str
+    key: str
+    order: Sequence[str]
+
+    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+        """Insert or update rows. A replay writes the same slots again, from the same inputs."""
+        level, number = 0, batch_id
+        while True:
+            number, slot = divmod(number, SLOTS_PER_LEVEL)
+            write_table(self._latest(changes), f"{self.path}/level-{level}/slot-{slot}")
+            if slot < SLOTS_PER_LEVEL - 1:
+                return
+            changes = self._stored_rows(changes.sparkSession, f"{self.path}/level-{level}")
+            level += 1
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current row of every key."""
+        return self._latest(self._stored_rows(spark, self.path))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.key, self.order)
+
+    @staticmethod
+    def _stored_rows(spark: SparkSession, folder: str) -> DataFrame:
+        return read_table(spark, folder, recursiveFileLookup=True)

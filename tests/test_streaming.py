@@ -4,22 +4,32 @@ from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tabflow.operators.classifier import Classifier
 from tabflow.operators.encoding import FeatureEncoder
+from tabflow.operators.features import FeatureSpec
+from tabflow.operators.joins import look_up
 from tabflow.passengers import BOOKING_SCHEMA, COLUMNS, FEATURES, OUTCOME_SCHEMA, PASSENGER_SCHEMA
 from tabflow.plans.common import current_model
 from tabflow.schema import MissingColumnsError
 from tabflow.sources.tables import read_table, small_table, write_table
+from tabflow.streaming import sinks
 from tabflow.streaming.feeds import StreamRun, open_deliveries, open_feed
 from tabflow.streaming.ingest import load_deliveries, watch_quality
 from tabflow.streaming.learning import learn_classifier, track_statistics
-from tabflow.streaming.scoring import keep_current_predictions, match_outcomes, score_bookings
+from tabflow.streaming.scoring import (
+    current_predictions,
+    keep_current_predictions,
+    match_outcomes,
+    score_bookings,
+)
 from tests.made_up_passengers import HEADINGS, record, rows
-from tests.support import assert_rows, settings, write_csv_file
+from tests.support import assert_rows, converged_terms, mean_log_loss, settings, write_csv_file
 
 START = datetime(2024, 3, 1)
 
@@ -122,10 +132,33 @@ def test_older_booking_never_replaces_the_current_prediction(site, model):
     changes = [booking(5, 1, day=4), booking(6, 2, day=5), booking(0, 3, day=6), booking(7, 9, 0)]
     site.land("bookings", BOOKING_SCHEMA, changes)
     site.crash_and_restart(start)
-    current = site.table().select("passenger_id", "booking_id")
+    current = current_predictions(site.path()).read(site.spark).select("passenger_id", "booking_id")
     assert_rows(current, [(1, 1), (2, 6), (3, 0), (4, 4), (9, 7)])
 
 
+def test_batch_writes_only_its_own_rows_and_full_levels_are_compacted(site, monkeypatch):
+    monkeypatch.setattr(sinks, "SLOTS_PER_LEVEL", 2)
+    table = sinks.KeyedTable(site.path(), "id", ["version"])
+    for number in range(4):
+        hundred = site.spark.range(100 * number, 100 * number + 100)
+        table.upsert(hundred.withColumn("version", F.lit(1)), number)
+    before = set(site.folder.rglob("*.parquet"))
+    for _replay in range(2):
+        table.upsert(site.spark.range(0, 400, 100).withColumn("version", F.lit(2)), 4)
+    written = [str(file) for file in set(site.folder.rglob("*.parquet")) - before]
+    assert site.spark.read.parquet(*written).count() == 4
+    assert_rows(table.read(site.spark), [(key, 1 if key % 100 else 2) for key in range(400)])
+
+
+def test_stream_spreads_a_hot_key_when_it_looks_up_a_large_table(site, as_if_huge):
+    feed = site.land("titles", "id int, title string", [(number, "Mr") for number in range(300)])
+    indices = small_table(site.spark, [("Mr", 7), ("Dr", 8)], "title string, index int")
+    joined = look_up(feed, indices, ["title"]).withColumn("task", F.spark_partition_id())
+    site.run(lambda run: run.for_each_batch(joined, lambda rows, _: write_table(rows, site.path())))
+    assert_rows(site.table().select("id", "index"), [(number, 7) for number in range(300)])
+    assert site.table().select("task").distinct().count() == 3
+
+
 def test_pairs_are_made_once_whichever_side_comes_first(site, model):
     def start(run):
         return match_outcomes(bookings, outcomes, model.classifier, site.path(), run)
@@ -190,3 +223,34 @@ def test_replayed_batch_is_not_learnt_twice(site, model):
     learnt = Classifier.load(site.spark, site.path()).coefficients
     assert learnt.train_rows == 300
     assert learnt.by_term(FEATURES.features)["sex"] > 1
+
+
+@pytest.mark.parametrize(
+    ("outlier_batch", "outlier_label"), [(None, None), (0, 0), (1, 1), (2, 0), (3, 1)]
+)
+def test_learnt_loss_is_near_the_least_for_sorted_batches_and_outliers(
+    site, outlier_batch, outlier_label
+):
+    rng = np.random.default_rng(5)
+    features = np.column_stack([rng.uniform(1, 80, 2_000), rng.integers(0, 2, 2_000)])
+    labels = (rng.logistic(size=2_000) < features @ [-0.06, 2] + 1).astype(float)
+    if outlier_batch is None:
+        features, labels = features[np.argsort(labels)], np.sort(labels)
+    best = converged_terms(features, labels)
+    if outlier_batch is not None:
+        features[500 * outlier_batch, 0], labels[500 * outlier_batch] = 1e15, outlier_label
+    if outlier_label == 1:
+        # Age lowers the odds of all other rows, so this one leaves it a weight barely above zero.
+        best = np.insert(converged_terms(features[:, 1:], labels), 1, 1e-13)
+
+    schema = "age double, sex double, survived double"
+    encoder = FeatureEncoder(FeatureSpec("id", "survived", ["age", "sex"]), means={}, listed={})
+    for batch in np.split(np.column_stack([features, labels]), 4):
+        site.land("passengers", schema, batch.tolist())
+    feed = open_feed(site.spark, site.path("passengers"), schema, files_per_batch=1)
+    query = site.run(lambda run: learn_classifier(feed, encoder, site.path(), run))
+
+    learnt = Classifier.load(site.spark, site.path()).coefficients
+    loss = mean_log_loss(np.array([learnt.intercept, *learnt.weights]), features, labels)
+    assert loss <= 1.002 * mean_log_loss(best, features, labels)
+    assert [batch.numInputRows for batch in query.recentProgress] == [500] * 4
