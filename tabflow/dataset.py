@@ -2,13 +2,15 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import Any, Self
+from typing import Any, Literal, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabflow.operators.classifier import FitBudget
+from tabflow.operators.encoding import FeatureEncoder
 from tabflow.operators.features import FeatureSpec
-from tabflow.operators.split import Holdout
+from tabflow.operators.split import SIDE, Holdout
 from tabflow.schema import Field, Layout
 from tabflow.sources.csv_files import read_csv
 
@@ -18,6 +20,8 @@ class Dataset:
     """How a raw CSV table is read, turned into features, split and fitted.
 
     Without a ``layout``, column types are inferred. See ``read_csv`` for ``line_breaks``.
+    The ``split`` holds out whole keys, or single rows at random. With ``statistics_from="train"``,
+    not even the fills and vocabularies see a held-out row.
     """
 
     spec: FeatureSpec
@@ -25,6 +29,12 @@ class Dataset:
     line_breaks: bool = True
     holdout: Holdout = Holdout()
     budget: FitBudget = FitBudget()
+    split: Literal["key", "random"] = "key"
+    statistics_from: Literal["all", "train"] = "all"
+
+    def __post_init__(self) -> None:
+        if self.split not in ("key", "random") or self.statistics_from not in ("all", "train"):
+            raise ValueError("The split is key or random, and statistics come from all or train")
 
     @classmethod
     def from_dict(cls, document: Mapping[str, Any]) -> Self:
@@ -46,3 +56,24 @@ class Dataset:
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The raw rows at a path."""
         return read_csv(spark, path, self.layout, self.line_breaks)
+
+    def with_sides(self, raw: DataFrame) -> DataFrame:
+        """Add the column ``SIDE``, train or test. The same raw rows always get the same sides."""
+        if self.split == "random":
+            return self.holdout.draw_sides(raw)
+        return raw.withColumn(SIDE, self.holdout.side(self.spec.key))
+
+    def narrow(self, raw: DataFrame) -> DataFrame:
+        """What fitting needs of raw rows. That includes their side, unless the key tells it."""
+        if self.split == "key":
+            return self.spec.narrow(raw)
+        return self.spec.narrow(self.with_sides(raw), SIDE)
+
+    def side(self) -> Column:
+        """The side of ``narrow`` rows, and of the tables that are made from them."""
+        return self.holdout.side(self.spec.key) if self.split == "key" else F.col(SIDE)
+
+    def fit_encoder(self, narrow: DataFrame) -> FeatureEncoder:
+        """Learn fills and vocabularies from the rows that ``statistics_from`` names."""
+        seen = narrow if self.statistics_from == "all" else narrow.where(self.side() == "train")
+        return FeatureEncoder.fit(seen, self.spec)

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tabflow.dataset import Dataset
 from tabflow.execution import cached, run_together
 from tabflow.operators.encoding import FeatureEncoder, model_table, readable_table
-from tabflow.operators.features import FeatureSpec
 from tabflow.passengers import DATASET
 from tabflow.sources.scratch import scratch_scope
 from tabflow.sources.tables import replace_table, write_table
@@ -19,12 +18,13 @@ def preprocess(
     dataset: Dataset = DATASET,
 ) -> DataFrame:
     """Turn a raw CSV into the model table and the readable table. The CSV is parsed once."""
-    raw = dataset.read(spark, input_path)
-    return preprocess_rows(raw, dataset.spec, model_table_path, readable_path)
+    with scratch_scope(spark):
+        raw = dataset.read(spark, input_path)
+        return preprocess_rows(raw, dataset, model_table_path, readable_path)
 
 
 def preprocess_rows(
-    raw: DataFrame, spec: FeatureSpec, model_table_path: str, readable_path: str
+    raw: DataFrame, dataset: Dataset, model_table_path: str, readable_path: str
 ) -> DataFrame:
     """Fit and apply the features, overwrite both tables, and return the stored readable one.
 
@@ -33,9 +33,9 @@ def preprocess_rows(
     statistics (``encoder_path``) and the rows that it had to leave out (``set_aside_path``).
     """
     spark = raw.sparkSession
-    with scratch_scope(spark), cached(spec.narrow(raw)) as narrow:
-        encoder = FeatureEncoder.fit(narrow, spec)
-        readable = readable_table(encoder.transform(narrow), spec)
+    with scratch_scope(spark), cached(dataset.narrow(raw)) as narrow:
+        encoder = dataset.fit_encoder(narrow)
+        readable = readable_table(encoder.transform(narrow), dataset.spec)
         written, _ = run_together(
             spark,
             lambda: replace_table(readable, readable_path),

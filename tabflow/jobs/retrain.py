@@ -6,7 +6,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tabflow.execution import cached, run_together
+from tabflow.execution import run_together
 from tabflow.functions.generators import stack_columns
 from tabflow.functions.numeric import log_loss
 from tabflow.functions.windows import sum_before
@@ -15,7 +15,7 @@ from tabflow.operators.joins import look_up
 from tabflow.operators.metrics import evaluate
 from tabflow.operators.registry import ModelVersion
 from tabflow.passengers import FEATURES, booked_features
-from tabflow.sources.scratch import stored
+from tabflow.sources.scratch import scratch_scope, stored
 from tabflow.sources.tables import small_table, write_table
 
 _ROLES = ("current", "challenger")
@@ -49,12 +49,21 @@ def retrain_and_promote(
     with its measures on the recent outcomes. ``is_live`` marks the model that serves from now on;
     a challenger that lost has no ``model_id``.
     """
-    spark = passengers.sparkSession
-    current = ModelVersion.current(registry, FEATURES)
-    training, recent = _training_and_recent(passengers, bookings, outcomes, rule.recent_share)
-    with cached(training):
+    with scratch_scope(passengers.sparkSession):
+        current = ModelVersion.current(registry, FEATURES)
+        training, recent = _training_and_recent(passengers, bookings, outcomes, rule.recent_share)
         challenger = Classifier.fit(training, FEATURES, FitBudget(max_iterations=100))
+        return _promote_if_better(current, challenger, recent, publish_path, rule)
 
+
+def _promote_if_better(
+    current: ModelVersion,
+    challenger: Classifier,
+    recent: DataFrame,
+    publish_path: str,
+    rule: PromotionRule,
+) -> DataFrame:
+    spark = recent.sparkSession
     scored = recent.withColumn("label", F.col(FEATURES.label))
     for role, classifier in zip(_ROLES, (current.classifier, challenger)):
         scored = classifier.encoder.prepare(scored).withColumn(role, classifier.margin())

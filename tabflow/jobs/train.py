@@ -4,21 +4,26 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from typing import Literal
+from typing import NamedTuple
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.dataset import Dataset
 from tabflow.execution import cached, run_together
+from tabflow.functions.numeric import sigmoid
 from tabflow.functions.text import probability_pair
 from tabflow.jobs.preprocess import encoder_path
-from tabflow.operators.classifier import Classifier, fit_coefficients
+from tabflow.operators.classifier import Classifier, fit_regression
 from tabflow.operators.encoding import FeatureEncoder, model_table
 from tabflow.operators.joins import join_spread
 from tabflow.operators.metrics import evaluate
+from tabflow.operators.portable import portable_model
+from tabflow.operators.sizes import ModelTooLargeError
+from tabflow.operators.split import SIDE
 from tabflow.passengers import DATASET
-from tabflow.schema import require_columns
+from tabflow.schema import require_columns, verbatim
 from tabflow.sources.files import write_json
 from tabflow.sources.tables import read_table, replace_table
 
@@ -45,52 +50,74 @@ def train(
 ) -> Training:
     """Train from a stored model table, and report held-out predictions beside their raw rows.
 
-    The model is saved with the table's statistics, so it can score raw rows on its own.
+    The model is saved with the table's statistics, so it can score raw rows on its own, and again
+    as a standard Spark ML model (``portable_path``). Use the dataset that made the table.
     """
-    spec = dataset.spec
+    spec, by_key = dataset.spec, dataset.split == "key"
     table = read_table(spark, model_table_path)
-    require_columns(table, [spec.key, "features", "label"], model_table_path)
+    needed = [spec.key, "features", "label"]
+    require_columns(table, needed if by_key else [*needed, SIDE], model_table_path)
     raw = dataset.read(spark, input_path)
     require_columns(raw, [spec.key, spec.label, *spec.inputs], input_path)
     encoder = FeatureEncoder.load(spark, encoder_path(model_table_path))
 
-    # The split depends on the key alone, so raw rows of the training side need not be joined.
-    with cached(raw.where(dataset.holdout.holds(spec.key))) as raw_test:
-        fit = partial(_fit_and_test, table, encoder, dataset)
+    with cached(dataset.with_sides(raw).where(F.col(SIDE) == "test").drop(SIDE)) as raw_test:
         # Counting fills the cache, so the CSV is parsed while the fit runs.
-        (classifier, tested), _ = run_together(spark, fit, raw_test.count)
-        with cached(tested):
-            report = partial(enrich_predictions, tested, raw_test, spec.key)
-            return _finish(classifier, tested, report, model_path, predictions_path)
+        fit_and_test = partial(_fit_and_test, table, encoder, dataset)
+        fit, _ = run_together(spark, fit_and_test, raw_test.count)
+
+        def report() -> DataFrame:
+            if by_key:
+                return enrich_predictions(fit.tested, raw_test, spec.key)
+            return _as_report(fit.classifier.score(raw_test.where(spec.is_usable())), raw_test)
+
+        with cached(fit.tested):
+            return _finish(fit, report, model_path, predictions_path)
 
 
 def train_and_score(
-    raw: DataFrame,
-    dataset: Dataset,
-    model_path: str,
-    predictions_path: str,
-    statistics_from: Literal["all", "train"] = "all",
+    raw: DataFrame, dataset: Dataset, model_path: str, predictions_path: str
 ) -> Training:
     """Train straight from raw rows, and score every one of them, labelled or not.
 
-    Each prediction names its ``side``: train, test or unlabelled. With ``statistics_from="train"``
-    the fills and vocabularies see no held-out row.
+    Each prediction names its ``side``: train, test or unlabelled.
     """
-    spec, holdout = dataset.spec, dataset.holdout
+    spec = dataset.spec
     labelled = spec.is_labelled()
-    with cached(spec.narrow(raw)) as narrow:
-        seen = {"all": narrow, "train": narrow.where(~holdout.holds(spec.key))}[statistics_from]
-        encoder = FeatureEncoder.fit(seen, spec)
-        table = model_table(encoder.transform(narrow), spec)
-        classifier, tested = _fit_and_test(table, encoder, dataset)
-        predictions = classifier.score(narrow).select(
+    with cached(dataset.narrow(raw)) as narrow:
+        encoder = dataset.fit_encoder(narrow)
+        fit = _fit_and_test(model_table(encoder.transform(narrow), spec), encoder, dataset)
+        predictions = fit.classifier.score(narrow).select(
             spec.key,
             F.when(labelled, spec.numeric_label()).alias("label"),
-            F.when(labelled, holdout.side(spec.key)).otherwise("unlabelled").alias("side"),
+            F.when(labelled, dataset.side()).otherwise("unlabelled").alias("side"),
             "probability",
             "prediction",
         )
-        return _finish(classifier, tested, lambda: predictions, model_path, predictions_path)
+        return _finish(fit, lambda: predictions, model_path, predictions_path)
+
+
+def trace_rows(raw: DataFrame, dataset: Dataset, classifier: Classifier) -> DataFrame:
+    """Show what a training made of each raw row, for an audit of what the model could have seen.
+
+    Adds the ``side``, a ``<column>_filled`` per mean fill, the category indices and, for the rows
+    that were tested, the ``probability``.
+    """
+    spec = dataset.spec
+    features = dict(zip(spec.features, classifier.encoder.features))
+    names = {name: f"{name}_filled" for name in spec.mean_fills} | dict(spec.categories)
+    tested = (F.col(SIDE) == "test") & spec.is_usable()
+    return classifier.encoder.prepare(dataset.with_sides(raw)).select(
+        *map(verbatim, raw.columns),
+        F.col(SIDE).alias("side"),
+        *[features[name].alias(alias) for name, alias in names.items() if name in features],
+        F.when(tested, sigmoid(classifier.margin())).alias("probability"),
+    )
+
+
+def portable_path(model_path: str) -> str:
+    """Where a trained model keeps its copy for ``PipelineModel.load``."""
+    return f"{model_path}/_portable/model"
 
 
 def enrich_predictions(scored: DataFrame, raw: DataFrame, key: str) -> DataFrame:
@@ -99,32 +126,44 @@ def enrich_predictions(scored: DataFrame, raw: DataFrame, key: str) -> DataFrame
     The result has the raw columns, ``prediction``, and ``probability`` as the text ``[p0,p1]``.
     """
     paired = join_spread(scored.select(key, "prediction", "probability"), raw, [key])
+    return _as_report(paired, raw)
+
+
+class _Fit(NamedTuple):
+    classifier: Classifier
+    regression: LogisticRegressionModel
+    tested: DataFrame
+
+
+def _as_report(scored: DataFrame, raw: DataFrame) -> DataFrame:
     probability = probability_pair(F.col("probability")).alias("probability")
-    return paired.select(*raw.columns, "prediction", probability)
+    return scored.select(*map(verbatim, raw.columns), "prediction", probability)
 
 
-def _fit_and_test(
-    table: DataFrame, encoder: FeatureEncoder, dataset: Dataset
-) -> tuple[Classifier, DataFrame]:
-    training, test = dataset.holdout.split_by_key(table, dataset.spec.key)
-    coefficients = fit_coefficients(training, dataset.budget)
-    return Classifier(encoder, coefficients), coefficients.score_vectors(test)
+def _fit_and_test(table: DataFrame, encoder: FeatureEncoder, dataset: Dataset) -> _Fit:
+    training, test = (table.where(dataset.side() == side) for side in ("train", "test"))
+    regression, coefficients = fit_regression(training, dataset.budget)
+    return _Fit(Classifier(encoder, coefficients), regression, coefficients.score_vectors(test))
 
 
 def _finish(
-    classifier: Classifier,
-    tested: DataFrame,
-    make_predictions: Callable[[], DataFrame],
-    model_path: str,
-    predictions_path: str,
+    fit: _Fit, make_predictions: Callable[[], DataFrame], model_path: str, predictions_path: str
 ) -> Training:
-    spark = tested.sparkSession
+    spark = fit.tested.sparkSession
     written, quality, _ = run_together(
         spark,
         lambda: replace_table(make_predictions(), predictions_path),
-        lambda: evaluate(tested).first(),
-        lambda: classifier.save(spark, model_path),
+        lambda: evaluate(fit.tested).first(),
+        lambda: _save(spark, fit, model_path),
     )
     write_json(spark, f"{model_path}/_test_results.json", quality.asDict())
     _log.info("AUC on %d held-out rows: %s", quality["rows"], quality["auc"])
-    return Training(classifier, written, quality["rows"], quality["auc"])
+    return Training(fit.classifier, written, quality["rows"], quality["auc"])
+
+
+def _save(spark: SparkSession, fit: _Fit, model_path: str) -> None:
+    fit.classifier.save(spark, model_path)
+    try:
+        portable_model(fit.classifier.encoder, fit.regression).save(portable_path(model_path))
+    except ModelTooLargeError as error:
+        _log.warning("The model has no Spark ML copy: %s", error)

@@ -4,10 +4,11 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabflow.execution import cached
 from tabflow.functions.numeric import predicted_class, sigmoid
 from tabflow.operators.encoding import FeatureEncoder, model_table, unpack
 from tabflow.operators.features import FeatureSpec
@@ -54,14 +55,16 @@ class Coefficients:
         return {"intercept": self.intercept, **dict(zip(features, self.weights, strict=True))}
 
 
-def fit_coefficients(table: DataFrame, budget: FitBudget = FitBudget()) -> Coefficients:
-    """Fit a logistic regression to a model table."""
+def fit_regression(
+    table: DataFrame, budget: FitBudget = FitBudget()
+) -> tuple[LogisticRegressionModel, Coefficients]:
+    """Fit a logistic regression to a model table; return Spark ML's model and its coefficients."""
     rows = table.count()
     if not rows:
         raise ValueError("Cannot fit a classifier: there are no usable training rows")
     fitted = budget.regression().fit(table)
     weights, summary = fitted.coefficients.toArray().tolist(), fitted.summary
-    return Coefficients(
+    return fitted, Coefficients(
         fitted.intercept, weights, summary.totalIterations, rows, summary.objectiveHistory[-1]
     )
 
@@ -88,12 +91,11 @@ class Classifier:
 
     @classmethod
     def fit(cls, raw: DataFrame, spec: FeatureSpec, budget: FitBudget = FitBudget()) -> Self:
-        """Fit statistics to all raw rows and coefficients to the usable ones.
-
-        The rows are read a few times. If they are costly, cache ``spec.narrow(raw)`` and pass that.
-        """
-        encoder = FeatureEncoder.fit(raw, spec)
-        return cls(encoder, fit_coefficients(model_table(encoder.transform(raw), spec), budget))
+        """Fit statistics to all raw rows and coefficients to the usable ones, in one scan."""
+        with cached(spec.narrow(raw)) as narrow:
+            encoder = FeatureEncoder.fit(narrow, spec)
+            _, coefficients = fit_regression(model_table(encoder.transform(narrow), spec), budget)
+        return cls(encoder, coefficients)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:

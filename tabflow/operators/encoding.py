@@ -15,6 +15,7 @@ from tabflow.functions.numeric import finite_or_null
 from tabflow.operators.features import FeatureSpec
 from tabflow.operators.joins import look_up
 from tabflow.operators.sizes import collect_model_part, measure
+from tabflow.operators.split import SIDE
 from tabflow.operators.statistics import (
     STATISTICS_SCHEMA,
     collect_if_few,
@@ -152,13 +153,15 @@ def index_by_frequency(rows: DataFrame, column: str, index_name: str) -> DataFra
 
 def readable_table(encoded: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Every row's key, raw label and encoded features, as plain columns."""
-    return encoded.select(*dict.fromkeys([spec.key, spec.label, *spec.encoded, *spec.shown]))
+    names = [spec.key, spec.label, *spec.encoded, *spec.shown, *_drawn_side(encoded)]
+    return encoded.select(*dict.fromkeys(names))
 
 
 def model_table(encoded: DataFrame, spec: FeatureSpec) -> DataFrame:
     """The usable rows as key, ``features`` vector and ``label``: the input of Spark ML."""
     vectors = assemble(encoded.where(spec.is_usable()), spec.encoded)
-    return vectors.select(spec.key, "features", spec.numeric_label().alias("label"))
+    label = spec.numeric_label().alias("label")
+    return vectors.select(spec.key, "features", label, *_drawn_side(encoded))
 
 
 def assemble(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -173,6 +176,10 @@ def unpack(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return as_array.withColumns(elements).drop("features")
 
 
+def _drawn_side(rows: DataFrame) -> list[str]:
+    return [SIDE] if SIDE in rows.columns else []
+
+
 def _in_order(vocabulary: list[Row]) -> list[str]:
     return [row.category for row in sorted(vocabulary, key=lambda row: row.statistic)]
 

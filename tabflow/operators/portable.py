@@ -5,12 +5,14 @@ It has built-in stages only, so any Spark application, in any language, can load
 gives Spark ML's vector columns and leaves out the rows that it cannot score.
 """
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
 
-from tabflow.operators.classifier import FitBudget
-from tabflow.operators.encoding import FeatureEncoder
+from tabflow.execution import cached
+from tabflow.operators.classifier import FitBudget, fit_regression
+from tabflow.operators.encoding import FeatureEncoder, model_table
 from tabflow.operators.features import FeatureSpec
 from tabflow.schema import quoted
 
@@ -19,27 +21,25 @@ def fit_portable_model(
     raw: DataFrame, spec: FeatureSpec, budget: FitBudget = FitBudget()
 ) -> PipelineModel:
     """Fit statistics to all raw rows and the classifier to the usable ones."""
-    stages = feature_stages(FeatureEncoder.fit(raw, spec))
-    regression = budget.regression().setLabelCol(spec.label)
-    usable = raw.where(spec.is_usable()).withColumn(spec.label, spec.numeric_label())
-    return Pipeline(stages=[*stages, regression]).fit(usable)
+    with cached(spec.narrow(raw)) as narrow:
+        encoder = FeatureEncoder.fit(narrow, spec)
+        regression, _ = fit_regression(model_table(encoder.transform(narrow), spec), budget)
+    return portable_model(encoder, regression)
 
 
-def feature_stages(encoder: FeatureEncoder) -> list[Transformer]:
-    """Stages that add the vector ``features`` to raw rows, whose own columns stay as they are."""
+def portable_model(encoder: FeatureEncoder, regression: LogisticRegressionModel) -> PipelineModel:
+    """Put stages that make ``features`` before a fitted regression. Raw columns are unchanged."""
     spec = encoder.spec
     prepared = {name: f"{name}_prepared" for name in spec.used}
     columns = [f"{_prepared(encoder, name)} AS {quoted(alias)}" for name, alias in prepared.items()]
+    filler = SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")
     indexers = [
         StringIndexerModel.from_labels(encoder.categories(name), prepared[name], index, "keep")
         for name, index in spec.categories.items()
     ]
     features = [spec.categories.get(name, prepared[name]) for name in spec.features]
-    return [
-        SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__"),
-        *indexers,
-        VectorAssembler(inputCols=features, outputCol="features", handleInvalid="skip"),
-    ]
+    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="skip")
+    return PipelineModel([filler, *indexers, assembler, regression])
 
 
 def _prepared(encoder: FeatureEncoder, name: str) -> str:

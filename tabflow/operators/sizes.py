@@ -18,6 +18,10 @@ BROADCAST_BYTES = 32 * 2**20
 MODEL_BYTES = 64 * 2**20
 
 
+class ModelTooLargeError(ValueError):
+    """A part of a model is too large for a format that holds it in memory."""
+
+
 class TableSize(NamedTuple):
     """How many rows a table has, about how much memory they take, and whether to broadcast them."""
 
@@ -41,5 +45,5 @@ def measure(table: DataFrame) -> TableSize:
 def collect_model_part(table: DataFrame, description: str) -> list[Row]:
     """All rows of a table within ``MODEL_BYTES``. A larger one is an error, never cut short."""
     if (size := measure(table).bytes) > MODEL_BYTES:
-        raise ValueError(f"{description} takes {size} bytes, but at most {MODEL_BYTES} are allowed")
+        raise ModelTooLargeError(f"{description} takes {size} bytes; at most {MODEL_BYTES} fit")
     return table.collect()

@@ -7,6 +7,17 @@ from pyspark.sql import functions as F
 
 from tabflow.functions.hashing import is_held_out
 
+# The column in which rows carry a side that no key determines.
+SIDE = "_side"
+
+_COPIES_PER_TASK = 1_000_000
+# Times are written in full, so that rows with equal texts are equal.
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+}
+
 
 @dataclass(frozen=True)
 class Holdout:
@@ -33,13 +44,33 @@ class Holdout:
         held_out = self.holds(key)
         return rows.where(~held_out), rows.where(held_out)
 
-    def split_at_random(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The training and the test rows of any DataFrame, each row drawn on its own.
+    def draw_sides(self, rows: DataFrame) -> DataFrame:
+        """Add the ``SIDE`` of any rows, each drawn on its own, exact copies included.
 
-        This sorts every partition, and the draw changes with the partitioning. For stored tables,
-        splitting by ``file_position`` gives the same kind of split without either drawback.
+        A draw depends on the row's values and on which of their copies it is, but not on files or
+        partitions. Numbering the copies takes a shuffle, which a split by ``file_position`` saves.
         """
-        train, test = rows.randomSplit([1 - self.share, self.share], self.seed)
+        copies = F.col("copies")
+        first_copies = F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_TASK))
+        last_copy = F.least(copies, F.col("first") + _COPIES_PER_TASK - 1)
+        counted = (
+            rows.select(F.struct("*").alias("row"))
+            .groupBy(F.sha2(F.to_json("row", _EXACT_TIMES), 256).alias("digest"))
+            .agg(F.first("row").alias("row"), F.count("*").alias("copies"))
+            .withColumn("first", F.explode(first_copies))
+        )
+        crowded = counted.where(F.col("first") > 1).repartition("digest", "first")
+        return (
+            counted.where(F.col("first") == 1)
+            .union(crowded)
+            .withColumn("copy", F.explode(F.sequence("first", last_copy)))
+            .select("row.*", self.side(F.concat_ws(":", "digest", "copy")).alias(SIDE))
+        )
+
+    def split_at_random(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The training and the test rows, as ``draw_sides`` deals them."""
+        sided = self.draw_sides(rows)
+        train, test = (sided.where(F.col(SIDE) == side).drop(SIDE) for side in ("train", "test"))
         return train, test
 
 

@@ -42,7 +42,7 @@ def configured_preprocess_job(
     labelled = orders.withColumn("label", (F.col("o_orderstatus") == "F").cast("double"))
     folder = output_folder(spark, output_dir)
     paths = f"{folder}/model_table", f"{folder}/readable"
-    return preprocess_rows(labelled, ORDER_FEATURES, *paths).select(
+    return preprocess_rows(labelled, Dataset(ORDER_FEATURES), *paths).select(
         "o_orderkey",
         "label",
         "o_totalprice",

@@ -1,9 +1,12 @@
 """What the batch jobs write, what they refuse, and how they behave when they are run again."""
 
 import json
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tabflow.jobs.daily import DailyRun, Paths, UnfinishedTaskError, Workflow
@@ -11,7 +14,7 @@ from tabflow.jobs.ingest import ingest_deliveries, quarantine_invalid
 from tabflow.jobs.preprocess import preprocess, set_aside_path
 from tabflow.jobs.retrain import retrain_and_promote
 from tabflow.jobs.score import read_predictions, score_deliveries, score_received, score_table
-from tabflow.jobs.train import train, train_and_score
+from tabflow.jobs.train import portable_path, trace_rows, train, train_and_score
 from tabflow.operators.classifier import Classifier
 from tabflow.operators.registry import ModelVersion
 from tabflow.passengers import COLUMNS, DATASET, FEATURES, PASSENGER_SCHEMA
@@ -19,7 +22,14 @@ from tabflow.plans.common import current_model
 from tabflow.schema import MissingColumnsError
 from tabflow.sources.tables import load_table, read_table, small_table, write_table
 from tests.made_up_passengers import HEADINGS, rows
-from tests.support import assert_rows, settings, write_csv_file
+from tests.support import (
+    assert_rows,
+    converged_terms,
+    margins,
+    pairwise_auc,
+    settings,
+    write_csv_file,
+)
 
 
 @pytest.fixture(scope="module")
@@ -70,11 +80,37 @@ def test_preprocessing_stops_before_touching_earlier_outputs(spark, tmp_path, ou
 def test_statistics_can_be_kept_from_seeing_held_out_rows(spark, out):
     age = F.when(DATASET.holdout.holds("passenger_id"), 90.0).otherwise(20.0)
     raw = small_table(spark, rows(range(100)), PASSENGER_SCHEMA).withColumn("age", age)
-    training = train_and_score(raw, DATASET, out("model"), out("scores"), statistics_from="train")
+    dataset = replace(DATASET, statistics_from="train")
+    training = train_and_score(raw, dataset, out("model"), out("scores"))
     assert Classifier.load(spark, out("model")).encoder.means["age"] == 20
     assert training.predictions.count() == 100
 
 
+@pytest.mark.parametrize("split", ["key", "random"])
+def test_one_split_serves_statistics_fit_evaluation_and_both_models(spark, tmp_path, out, split):
+    dataset = replace(DATASET, split=split, statistics_from="train")
+    path = write_csv_file(tmp_path / "in.csv", [HEADINGS, *rows(range(900)), *rows([1] * 100)])
+    preprocess(spark, path, out("table"), out("readable"), dataset)
+    training = train(spark, out("table"), path, out("model"), out("report"), dataset)
+    raw, saved = dataset.read(spark, path), Classifier.load(spark, out("model"))
+
+    traced = trace_rows(raw, dataset, saved).toPandas()
+    trained, tested = traced[traced.side == "train"], traced[traced.side == "test"]
+    assert traced[traced.passenger_id == 1].side.nunique() == {"key": 1, "random": 2}[split]
+    assert saved.encoder.means["age"] == pytest.approx(trained.age.mean())
+    assert (saved.coefficients.train_rows, training.test_rows) == (len(trained), len(tested))
+    assert training.auc == pytest.approx(pairwise_auc(tested.probability, tested.survived))
+    assert split == "key" or training.predictions.count() == len(tested)
+
+    features = [f"{n}_filled" if n in FEATURES.mean_fills else n for n in FEATURES.encoded]
+    best = margins(converged_terms(trained[features], trained.survived), tested[features])
+    assert training.auc == pytest.approx(pairwise_auc(best, tested.survived), abs=0.01)
+
+    portable = PipelineModel.load(portable_path(out("model"))).transform(raw)
+    expected = saved.score(raw).select("passenger_id", "probability").collect()
+    assert_rows(portable.select("passenger_id", vector_to_array("probability")[1]), expected)
+
+
 def test_training_checks_the_model_table(spark, out):
     write_table(spark.range(3).toDF("passenger_id"), out("table"))
     with pytest.raises(MissingColumnsError, match="features, label"):

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tabflow.operators import split
 from tabflow.operators.split import Holdout
 from tabflow.sources.tables import small_table
 
@@ -34,7 +35,14 @@ def test_random_split_is_complete_and_repeatable(spark):
     train, test = map(ids, Holdout().split_at_random(rows))
     assert sorted([*train, *test]) == list(range(4_000))
     assert len(test) == pytest.approx(800, abs=100)
-    assert ids(Holdout().split_at_random(rows)[1]) == test
+    assert ids(Holdout().split_at_random(rows.repartition(3))[1]) == test
+
+
+def test_copies_of_one_row_are_drawn_on_their_own_in_several_pieces(spark, monkeypatch):
+    monkeypatch.setattr(split, "_COPIES_PER_TASK", 300)
+    train, test = Holdout().split_at_random(spark.range(1_000).selectExpr("7 AS id"))
+    assert train.count() + test.count() == 1_000
+    assert test.count() == pytest.approx(200, abs=60)
 
 
 @pytest.mark.parametrize("share", [0, 1, 20])
