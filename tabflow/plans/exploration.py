@@ -13,11 +13,12 @@ from tabflow.sources.tables import load_table
 
 
 def train_test_split(spark: SparkSession, data_dir: str, holdout: Holdout = Holdout()) -> DataFrame:
-    """Draw every row on its own into the training or the test table, and list both."""
-    passengers = load_table(spark, data_dir, "passengers")
-    train, test = holdout.split_by_key(passengers, file_position())
-    sides = train.withColumn("side", F.lit("train")).union(test.withColumn("side", F.lit("test")))
-    return sides.select("passenger_id", "survived", "side")
+    """Draw every row on its own into the training or the test side.
+
+    ``holdout.split_by_key(passengers, file_position())`` hands over the same sides as two tables.
+    """
+    side = holdout.side(file_position()).alias("side")
+    return load_table(spark, data_dir, "passengers").select("passenger_id", "survived", side)
 
 
 def keyed_split(

@@ -6,6 +6,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabflow.functions.numeric import predicted_class
 from tabflow.functions.text import blank_to_null
 from tabflow.jobs.score import read_predictions, report_predictions, score_received, score_table
 from tabflow.jobs.train import enrich_predictions
@@ -14,6 +15,7 @@ from tabflow.operators.ordering import group_standings
 from tabflow.operators.split import Holdout
 from tabflow.passengers import FEATURES
 from tabflow.plans.common import current_model, output_folder, saved_models
+from tabflow.sources.scratch import stored
 from tabflow.sources.tables import load_table
 
 
@@ -25,10 +27,15 @@ def logistic_score(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def held_out_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the current model's predictions for held-out passengers beside all their raw rows."""
+    """Put one prediction per held-out passenger beside all their raw rows.
+
+    It comes from the mean probability that the current model gives to their usable rows.
+    """
     held_out = load_table(spark, data_dir, "passengers").where(Holdout().holds("passenger_id"))
     scored = current_model(spark, data_dir).classifier.score(held_out.where(FEATURES.is_usable()))
-    return enrich_predictions(scored, held_out, "passenger_id")
+    per_id = scored.groupBy("passenger_id").agg(F.avg("probability").alias("probability"))
+    predicted = per_id.withColumn("prediction", predicted_class(F.col("probability")))
+    return enrich_predictions(stored(predicted), held_out, "passenger_id")
 
 
 def prediction_report(

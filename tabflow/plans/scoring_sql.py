@@ -22,10 +22,10 @@ FROM {scored("passengers")} WHERE {SCORABLE}
 """
 
 HELD_OUT_REPORT = f"""
-SELECT {RAW_COLUMNS}, prediction, p1
+SELECT {RAW_COLUMNS}, (p1 > 0.5)::DOUBLE AS prediction, p1
 FROM (
-    SELECT passenger_id, prediction, probability AS p1 FROM {scored("passengers")}
-    WHERE {USABLE} AND {side("passenger_id")} = 'test'
+    SELECT passenger_id, avg(probability) AS p1 FROM {scored("passengers")}
+    WHERE {USABLE} AND {side("passenger_id")} = 'test' GROUP BY passenger_id
 ) LEFT JOIN passengers USING (passenger_id)
 """
 

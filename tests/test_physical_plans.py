@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from tabflow.operators import deliveries
+from tabflow.passengers import LAYOUT
 from tabflow.plans import evaluation, exploration, monitoring, preparation, quality, scoring
-from tests.support import physical_plan, settings
+from tabflow.sources.lines import read_lines
+from tests.support import physical_plan, settings, write_csv_file
 
 # The JVM only interprets methods that are longer than this, which is many times slower.
 LONGEST_COMPILED_METHOD = 8_000
@@ -56,3 +59,14 @@ def test_evaluation_reads_only_the_rows_and_columns_that_it_needs(spark, sample_
 def test_worst_predictions_are_cut_inside_each_task(spark, sample_dir):
     text = physical_plan(evaluation.worst_predictions(spark, sample_dir))
     assert re.search("WindowGroupLimit.*Partial", text)
+
+
+def test_split_scans_and_hashes_once(spark, sample_dir):
+    text = physical_plan(exploration.train_test_split(spark, sample_dir))
+    assert (text.count("FileScan"), text.count("md5(")) == (1, 1)
+
+
+def test_headers_are_looked_for_in_first_blocks_only(spark, tmp_path):
+    lines = read_lines(spark.read, write_csv_file(tmp_path / "in.csv", [["Id"]]))
+    scan = re.search("FileScan.*", physical_plan(deliveries._first_lines(lines, LAYOUT))).group()
+    assert re.search(r"DataFilters: \[[^\]]*file_block_start", scan)

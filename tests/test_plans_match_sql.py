@@ -23,6 +23,7 @@ from tabflow.plans import (
     storage,
     storage_sql,
 )
+from tabflow.sources.tables import load_table
 from tests.support import assert_matches_sql, assert_rows, database
 
 PLANS = {
@@ -106,7 +107,9 @@ def test_prediction_report_shows_raw_values_and_both_probabilities(spark, data_d
         assert json.loads(row.probability) == [1 - row.p1, row.p1]
 
 
-def test_held_out_report_pairs_scores_with_all_raw_rows_of_their_id(spark, data_dir):
+def test_held_out_report_gives_each_raw_row_the_one_score_of_its_id(spark, data_dir):
     report = scoring.held_out_report(spark, data_dir)
     parsed = report.withColumn("probability", F.from_json("probability", "array<double>")[1])
     assert_rows(parsed, database(data_dir).execute(scoring_sql.HELD_OUT_REPORT).fetchall())
+    passengers = load_table(spark, data_dir, "passengers")
+    assert report.select(passengers.columns).exceptAll(passengers).count() == 0
