@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from tabflow.execution import run_together
+from tabflow.sources.files import exists
 from tabflow.sources.scratch import CHECKPOINT_DIR, scratch_folder, scratch_scope, stored
 
 
@@ -21,6 +22,15 @@ def test_scope_removes_its_own_tables_and_no_others(spark):
     assert outer.count() == 3
 
 
+def test_result_of_a_scope_belongs_to_the_scope_around_it(spark):
+    with scratch_scope(spark):
+        with scratch_scope(spark):
+            result = stored(stored(spark.range(3)), outlive_scope=True)
+        (file, *_) = result.inputFiles()
+        assert result.count() == 3
+    assert not exists(spark, file)
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
