@@ -87,7 +87,7 @@ def word_hashes(words: pa.Array) -> np.ndarray:
 
 
 def doubling_steps(length: int) -> Iterator[int]:
-    """By how much to extend a span of one, at most doubling it each time, until it has the length."""
+    """The steps that extend a span of one to the length, at most doubling it each time."""
     reached = 1
     while reached < length:
         yield min(reached, length - reached)

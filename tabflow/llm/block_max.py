@@ -12,8 +12,8 @@ BLOCK_ITEMS = 128
 class BlockMaxIndex:
     """Each term's postings, cut at the same blocks of items, with the highest weight in each piece.
 
-    A query's weights times those maxima bound the score of any item in a block. Blocks are scored in
-    falling order of their bounds, until no other can reach the k-th best score.
+    A query's weights times those maxima bound the score of any item in a block. Blocks are scored
+    in falling order of their bounds, until no other can reach the k-th best score.
     """
 
     def __init__(self, items: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int):
@@ -29,7 +29,7 @@ class BlockMaxIndex:
         self._first_piece = offsets_of(self._pieces_per_term)
 
     def top(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k items with the highest positive dot products, and those. Ties go to the least item."""
+        """The k items with the highest positive products, and those. Ties go to the least item."""
         pieces = ranges(self._first_piece[terms], self._pieces_per_term[terms])
         factors = np.repeat(weights, self._pieces_per_term[terms])
         bounds = np.bincount(self._blocks[pieces], factors * self._maxima[pieces])

@@ -87,15 +87,16 @@ class ChatTemplate:
 
 
 def fold_events(events: DataFrame) -> DataFrame:
-    """The final messages of a log: ``conv_id``, ``message_id``, first ``seq``, ``role`` and ``text``.
+    """A log's final messages: ``conv_id``, ``message_id``, first ``seq``, ``role`` and ``text``.
 
-    An event delivered twice counts once. Events that tie in ``seq`` apply in the order of ``KINDS``,
-    then of role and text. Events without a ``seq`` or of another kind are ignored, as are extra
-    columns. A null text is empty, a message takes the first role that it was given, and a null
-    conversation or message id is an id like any other.
+    An event delivered twice counts once. Events that tie in ``seq`` apply in the order of
+    ``KINDS``, then of role and text. Events without a ``seq`` or of another kind are ignored, as
+    are extra columns. A null text is empty, a message takes the first role that it was given, and a
+    null conversation or message id is an id like any other.
     """
     known = events.where(F.col("kind").isin(*KINDS) & F.isnotnull("seq"))
-    log = known.select("conv_id", "message_id", "seq", "kind", "role", or_empty("text").alias("text"))
+    text = or_empty("text").alias("text")
+    log = known.select("conv_id", "message_id", "seq", "kind", "role", text)
     stretches = _fold(log, F.floor(F.col("seq") / EVENTS_PER_FOLD))
     return _fold(stretches).where(F.col("kind") != "delete").drop("kind")
 
@@ -106,9 +107,9 @@ def render(
     """Format messages as ``conv_id``, ``part``, ``formatted`` and ``loss_spans``.
 
     A conversation is one row, unless it outgrows ``events_per_part`` sequence numbers. Then several
-    tasks format it, and its parts in order make up its text. The loss spans are ``start`` and ``end``
-    offsets, in UTF-8 bytes, of the texts of the trained roles. A null role or text is written as
-    empty, and messages that tie in ``seq`` are ordered by their formatted role and text.
+    tasks format it, and its parts in order make up its text. The loss spans are ``start`` and
+    ``end`` offsets, in UTF-8 bytes, of the texts of the trained roles. A null role or text is
+    written as empty, and messages that tie in ``seq`` are ordered by their formatted role and text.
     """
     part = ["conv_id", "part"]
     turns = messages.select(

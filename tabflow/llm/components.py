@@ -1,7 +1,7 @@
-"""Connected components, by alternating large-star and small-star rounds.
+"""Connected components, by alternating large-star and small-star steps.
 
-Both rounds are an aggregate and a join, so a node with very many links is never gathered in one
-task. The number of rounds grows with the logarithm of the longest chain.
+Both steps are an aggregate and a join, so a node with very many links is never gathered in one
+task. The number of steps grows with the logarithm of the longest chain.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from tabflow.llm.steps import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links between nodes ``a`` and ``b``: each ``node`` and the least it can reach, its ``root``.
+    """For links between ``a`` and ``b``: each ``node`` and the least it can reach, its ``root``.
 
     A node that is its own root is not listed.
     """
@@ -25,7 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its least neighbour."""
     least = edges.groupBy("node").agg(F.min("root")).toDF("root", "least")
-    return edges.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    root = F.coalesce("least", "root").alias("root")
+    return edges.join(least, "root", "left").select("node", root)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

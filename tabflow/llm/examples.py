@@ -8,7 +8,7 @@ from tabflow.schema import verbatim
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
-    """At most ``max_examples`` rows of ``doc_id``, ``label`` and ``text``, chosen by a hash of the id.
+    """At most ``max_examples`` rows of ``doc_id``, ``label`` and ``text``, drawn by the id's hash.
 
     Labels other than 0 and 1, null ids and ids with contradicting labels are left out. An id with
     several texts gives the greatest, and a null text counts as empty.

@@ -1,8 +1,8 @@
 """Multi-index Hamming join of signatures made of 16-bit symbols.
 
-A signature is split into chunks. If two differ in fewer than ``chunks * (errors + 1)`` symbols, then
-by pigeonhole some chunk holds at most ``errors`` of the differences. So every way of blanking that
-many symbols of a chunk gives one index key, and every such pair is sure to share a key.
+A signature is split into chunks. If two differ in fewer than ``chunks * (errors + 1)`` symbols,
+then by pigeonhole some chunk holds at most ``errors`` of the differences. So every way of blanking
+that many symbols of a chunk gives one index key, and every such pair is sure to share a key.
 """
 
 import math
@@ -42,7 +42,8 @@ class MultiIndex:
         for index in (cls(chunks, symbols) for chunks in count(1)):
             n = index.length
             too_far = range(index.max_distance + 1, n + 1)
-            if sum(math.comb(n, d) * (1 - share) ** d * share ** (n - d) for d in too_far) <= miss_rate:
+            chances = (math.comb(n, d) * (1 - share) ** d * share ** (n - d) for d in too_far)
+            if sum(chances) <= miss_rate:
                 return index
 
     @property
@@ -84,9 +85,10 @@ def shared_buckets(signatures: DataFrame, index: MultiIndex) -> DataFrame:
 def near_blocks(buckets: DataFrame, nodes: DataFrame, index: MultiIndex) -> DataFrame:
     """Report all pairs within ``max_distance`` that differ in ``label``, without listing them.
 
-    The nodes have a ``signature``, a ``label`` and a ``block``. A result row says that a ``node`` of
-    a ``block`` has at least one such partner in the block ``other``. In each bucket, the nodes with
-    its commonest label are not compared with each other, so a huge known cluster costs linear work.
+    The nodes have a ``signature``, a ``label`` and a ``block``. A result row says that a ``node``
+    of a ``block`` has at least one such partner in the block ``other``. In each bucket, the nodes
+    with its commonest label are not compared with each other, so a huge known cluster costs linear
+    work.
     """
     labelled = buckets.join(nodes.select("node", "label"), "node")
     mixed = (
@@ -120,7 +122,7 @@ def near_blocks(buckets: DataFrame, nodes: DataFrame, index: MultiIndex) -> Data
 
 
 def tile_of(own: Column, other: Column, *scope: str) -> list[Column]:
-    """The ``tile`` in which two blocks meet, and whether the own one is its ``left`` or ``right``."""
+    """The ``tile`` where two blocks meet, and whether the own one is its ``left`` or ``right``."""
     tile = F.xxhash64(*scope, F.least(own, other), F.greatest(own, other))
     return [tile.alias("tile"), (own <= other).alias("left"), (own >= other).alias("right")]
 
@@ -133,13 +135,14 @@ def by_tile(rows: DataFrame) -> DataFrame:
 def near_pairs(
     batch: pa.RecordBatch, index: MultiIndex
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each tile that has any: its left rows, its right rows and the near pairs of unlike label."""
+    """For each tile that has any: its left and right rows, and their near pairs of unlike label."""
     signatures = batch["signature"].flatten().to_numpy().reshape(len(batch), index.length)
     labels = batch["label"].to_numpy()
     sides = [batch[side].to_numpy(zero_copy_only=False) for side in ("left", "right")]
     for first, end in pairwise(run_edges(batch["tile"].to_numpy())):
         left, right = (first + side[first:end].nonzero()[0] for side in sides)
-        near = index.near(signatures[left], signatures[right]) & (labels[left, None] != labels[right])
+        near = index.near(signatures[left], signatures[right])
+        near &= labels[left, None] != labels[right]
         if near.any():
             yield left, right, near
 
@@ -153,4 +156,5 @@ def _compare(batches: Iterable[pa.RecordBatch], index: MultiIndex) -> Iterator[p
             meets[left[lefts], block_of[right][rights]] = True
             meets[right[rights], block_of[left][lefts]] = True
         others = list_array(meets.sum(axis=1), blocks[meets.nonzero()[1]])
-        yield batch.select(["node", "block"]).append_column("others", others).filter(meets.any(axis=1))
+        listed = batch.select(["node", "block"]).append_column("others", others)
+        yield listed.filter(meets.any(axis=1))

@@ -1,9 +1,9 @@
 """Near-duplicate groups from b-bit MinHash signatures and a multi-index Hamming join.
 
 Exact copies become one node. Every node that shares an index key is first compared with one central
-node of its buckets, which settles a large group of close copies in linear work. The Hamming join then
-finds all near pairs that this left apart. Each link is confirmed on the full shingle sets, in tiles
-that hand on only a spanning forest, so the pairs of a group never become rows.
+node of its buckets, which settles a large group of close copies in linear work. The Hamming join
+then finds all near pairs that this left apart. Each link is confirmed on the full shingle sets, in
+tiles that hand on only a spanning forest, so the pairs of a group never become rows.
 """
 
 from collections.abc import Iterable, Iterator
@@ -37,6 +37,7 @@ BLOCK_SHINGLES = 2**18
 BLOCK_TEXTS = 512
 
 _SLICE_BYTES = 2**21
+_SKETCHES = "doc_id long, digest binary, n_shingles long, signature array<short>"
 
 
 @dataclass(frozen=True)
@@ -82,8 +83,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``: the one with the least ``doc_id``.
 
-    Of different texts with that id, the least digest stays. Of rows equal in id and text, one stays,
-    wordless ones included.
+    Of different texts with that id, the least digest stays. Of rows equal in id and text, one
+    stays, wordless ones included.
     """
 
     def identity(digest: Column, doc_id: str) -> Column:
@@ -131,7 +132,7 @@ def _sketched_nodes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         F.col("doc_id").cast("long"), text_digest("text").alias("digest"), "text"
     )
     return materialize(
-        texts.mapInArrow(sketch, "doc_id long, digest binary, n_shingles long, signature array<short>")
+        texts.mapInArrow(sketch, _SKETCHES)
         .where("n_shingles > 0")
         .groupBy("digest", "n_shingles", "signature")
         .agg(F.min("doc_id").alias("first_id"))
@@ -178,7 +179,8 @@ def _tiles_with_centres(suspects: DataFrame) -> DataFrame:
     """Tiles with a block of followers on the left and their centre on the right."""
     followers = suspects.where("node != centre")
     parts = _parts(followers, "centre")
-    left = followers.join(parts, "centre").select("centre", F.pmod(F.xxhash64("node"), "parts"), "node")
+    part = F.pmod(F.xxhash64("node"), "parts")
+    left = followers.join(parts, "centre").select("centre", part, "node")
     right = parts.select("centre", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)), "centre")
     return (
         left.union(right)
@@ -194,7 +196,7 @@ def _tiles_with_centres(suspects: DataFrame) -> DataFrame:
 
 
 def _confirmed(tiles: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links from a left node ``a`` to a right node ``b`` that connect all similar pairs of a tile."""
+    """Links from a left node ``a`` to a right node ``b`` that connect a tile's similar pairs."""
     filled = tiles.join(suspects.select("node", "signature", "text"), "node")
     return by_tile(filled).mapInArrow(partial(_confirm, similarity=similarity), "a long, b long")
 

@@ -3,7 +3,8 @@
 A source's weight is its share of the tokens raised to an exponent, normalised: 1 keeps the natural
 mix and 0 weighs all sources alike. Bisection finds the exponent. Each source is then hashed into
 blocks, and permutations of its blocks are laid end to end, one per epoch, until its part of the
-token budget is spent. Texts are not sorted or grouped, so a dominant source is spread like any other.
+token budget is spent. Texts are not sorted or grouped, so a dominant source is spread like any
+other.
 """
 
 import math
@@ -68,10 +69,11 @@ def mix_sources(
 ) -> DataFrame:
     """Draw documents, one row per draw, so that each ``source`` fills its quota.
 
-    Adds ``n_tokens`` (the given ``tokens``, else words), the source's ``weight``, the ``epoch`` from
-    0 and a ``position`` from 0 to 1. Read by position, the sources' blocks interleave according to
-    their weights. A quota is met to within half a document, and the draws of two documents of one
-    source differ by one at most. Draws depend on ``doc_id``, ``text`` and the seed alone.
+    Adds ``n_tokens`` (the given ``tokens``, else words), the source's ``weight``, the ``epoch``
+    from 0 and a ``position`` from 0 to 1. Read by position, the sources' blocks interleave
+    according to their weights. A quota is met to within half a document, and the draws of two
+    documents of one source differ by one at most. Draws depend on ``doc_id``, ``text`` and the seed
+    alone.
 
     A null source is a source of its own, and ids may be null. Documents without tokens are never
     drawn. Repeated rows each count, and are drawn together. An empty table gives an empty mix.
@@ -106,7 +108,8 @@ def _bisect(totals: DataFrame, sources: int, budget: int, target: MixTarget) ->
     normaliser = F.sum(raised)
     entropy = F.log(normaliser) - F.sum(raised * F.log(raised)) / normaliser
     epochs = budget * F.max(raised / F.col("tokens")) / normaliser
-    allowed = (entropy <= target.entropy * math.log(sources) + 1e-12) & (epochs <= target.max_epochs)
+    most_entropy = target.entropy * math.log(sources) + 1e-12
+    allowed = (entropy <= most_entropy) & (epochs <= target.max_epochs)
 
     low, best = 0.0, Temperature(1.0, math.nan)
     for _ in range(_PASSES):
@@ -133,7 +136,8 @@ def _schedule(sizes: DataFrame, seed: int) -> DataFrame:
     """Each block's ``visits``, and for the block in which a quota runs out, its ``last_draw``."""
     block = ["source_key", "block"]
     permutation = [F.xxhash64(F.lit(seed), *block, "epoch"), "block"]
-    spent = F.col("epoch") * F.col("tokens") + sum_before("size", ["source_key", "epoch"], permutation)
+    in_this_epoch = sum_before("size", ["source_key", "epoch"], permutation)
+    spent = F.col("epoch") * F.col("tokens") + in_this_epoch
     visits = materialize(
         sizes.groupBy(*block, "tokens", "quota")
         .agg(F.sum("n_tokens").alias("size"))

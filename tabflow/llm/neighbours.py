@@ -6,12 +6,12 @@ of queries visits every shard, and the shards' results are merged by their exact
 """
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabflow.functions.numeric import is_finite
 from tabflow.llm.arrays import list_array, offsets_of, ranges, run_edges
@@ -44,9 +44,8 @@ def build_index(
         raise ValueError("The degree must be at least 2 and at most the beam")
     vectors = _usable(rows, key, vector)
     shard = _part_of(F.col("id"), math.ceil(rows.count() / shard_rows))
-    build = partial(_build_shard, degree=degree, beam=beam)
     shards = vectors.withColumn("shard", shard).groupBy("dims", "shard")
-    return materialize(shards.applyInArrow(lambda table: build(table), _INDEX))
+    return materialize(shards.applyInArrow(lambda table: _build_shard(table, degree, beam), _INDEX))
 
 
 def nearest_neighbours(
@@ -64,25 +63,30 @@ def nearest_neighbours(
     id. A query never finds its own id, or vectors of another length. Unusable queries get no rows.
     An id with several vectors, on either side, counts with its best score.
     """
+
+    def search(nodes: pa.Table, block: pa.Table) -> pa.Table:
+        return _search_shard(nodes, block, k, max(beam, k + 1))
+
     group = ["dims", "shard", "block"]
     shards = index.agg(F.zeroifnull(F.max("shard"))).first()[0] + 1
     blocks = math.ceil(queries.count() / block_rows)
     asked = _usable(queries, key, vector).withColumn("block", _part_of(F.col("id"), blocks))
-    search = partial(_search_shard, k=k, beam=max(beam, k + 1))
     matches = (
         index.withColumn("block", _every_part(blocks))
         .groupBy(*group)
         .cogroup(asked.withColumn("shard", _every_part(shards)).groupBy(*group))
-        .applyInArrow(lambda nodes, block: search(nodes, block), "query_id long, vec_id long, score double")
+        .applyInArrow(search, from_arrow_schema(_MATCHES))
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    ranked = matches.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
 
 
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     typed = rows.select(verbatim(key).cast("long"), verbatim(vector).cast("array<double>"))
     sound = F.forall("vector", is_finite) & F.exists("vector", lambda value: value != 0)
-    return typed.toDF("id", "vector").where(F.isnotnull("id") & sound).withColumn("dims", F.size("vector"))
+    usable = typed.toDF("id", "vector").where(F.isnotnull("id") & sound)
+    return usable.withColumn("dims", F.size("vector"))
 
 
 def _part_of(key: Column, parts: int) -> Column:

@@ -120,7 +120,10 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, payload = temporary_folder(spark, "archives"), F.col("payload")
     archive_pages(load_table(spark, data_dir, "pages"), folder)
     pages = read_pages(
-        spark, folder, payload_bytes=F.length(payload).cast("long"), payload_digest=base32_sha1(payload)
+        spark,
+        folder,
+        payload_bytes=F.length(payload).cast("long"),
+        payload_digest=base32_sha1(payload),
     )
     return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 

@@ -82,7 +82,7 @@ def with_text(table: DataFrame, docs: DataFrame) -> DataFrame:
 def candidate_runs(
     texts: DataFrame, symbols: Symbols, window: int, gram: int, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
-    """The texts that may hold a repeated window, with the ``runs`` whose anchor occurs elsewhere."""
+    """The texts that may hold a repeated window, with their ``runs`` whose anchor recurs."""
 
     def runs_of(part: pa.RecordBatch) -> pa.RecordBatch:
         rows, *runs = anchored_runs(*symbols(part["text"]), window, gram)
@@ -148,7 +148,9 @@ def whole_span(length: Column) -> Column:
     return F.array(F.struct(F.lit(0), length)).cast(SPANS)
 
 
-def between_spans(spans: Column, length: Column, piece: Callable[[Column, Column], Column]) -> Column:
+def between_spans(
+    spans: Column, length: Column, piece: Callable[[Column, Column], Column]
+) -> Column:
     """``piece(start, end)`` of each stretch before, between and after ordered spans."""
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], length)
     return F.zip_with(starts, ends, lambda start, end: piece(start, end))

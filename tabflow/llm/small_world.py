@@ -20,7 +20,7 @@ def layer_slots(level: int, degree: int) -> int:
 
 
 def build_layers(points: np.ndarray, degree: int, beam: int) -> list[np.ndarray]:
-    """Insert points that come in random order. Each layer holds one in ``degree`` of the one below."""
+    """Insert points that come in random order. A layer has one in ``degree`` of those below."""
     sizes = [len(points)]
     while sizes[-1] >= degree:
         sizes.append(sizes[-1] // degree)
@@ -93,7 +93,8 @@ def _insert(
     among_new = points[new] @ points[new].T
     np.fill_diagonal(among_new, -np.inf)
     pooled = np.hstack([similarities, among_new])
-    candidates = np.where(pooled > -np.inf, np.hstack([found, np.tile(new, (len(new), 1))]), NO_NODE)
+    candidates = np.hstack([found, np.tile(new, (len(new), 1))])
+    candidates[pooled == -np.inf] = NO_NODE
     nearest = np.take_along_axis(candidates, np.argsort(-pooled)[:, : found.shape[1]], axis=1)
     links[new, :degree] = _diverse(points, new, nearest, degree)
 
@@ -115,8 +116,10 @@ def _insert(
         links[receivers[part]] = _diverse(points, receivers[part], pooled[part], width)
 
 
-def _diverse(points: np.ndarray, owners: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
-    """Prefer candidates that are nearer to the owner than to any preferred before, then the nearest.
+def _diverse(
+    points: np.ndarray, owners: np.ndarray, candidates: np.ndarray, count: int
+) -> np.ndarray:
+    """Prefer candidates nearer to the owner than to any preferred before, then the nearest.
 
     This keeps the links that lead out of a dense cluster.
     """

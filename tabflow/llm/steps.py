@@ -17,7 +17,8 @@ def step_settings(spark: SparkSession) -> dict[str, str]:
     small batches. A table is broadcast by its measured size only, since text compresses too well
     for estimates from file sizes.
     """
-    broadcast_limit = spark.conf.get(_MEASURED_BROADCAST, None) or spark.conf.get(_ESTIMATED_BROADCAST)
+    estimated_limit = spark.conf.get(_ESTIMATED_BROADCAST)
+    broadcast_limit = spark.conf.get(_MEASURED_BROADCAST, estimated_limit)
     return {
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -2,9 +2,9 @@
 
 Every window of k words is an edge, which leads from its first k - 1 words to its last. Two repeated
 edges lie on one nonbranching path if the second always follows the first and both occur equally
-often. Joins find these links and compact each path into a unitig, so a passage is traced through the
-corpus by its first edge alone. Its earliest occurrence is its source. Every later one is compared
-with the words at the source's coordinates before anything is removed.
+often. Joins find these links and compact each path into a unitig, so a passage is traced through
+the corpus by its first edge alone. Its earliest occurrence is its source. Every later one is
+compared with the words at the source's coordinates before anything is removed.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,7 +16,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabflow.functions.windows import sum_before
-from tabflow.llm.arrays import gram_hashes, list_array, ranges, split_words, text_slices, word_hashes
+from tabflow.llm.arrays import (
+    gram_hashes,
+    list_array,
+    ranges,
+    split_words,
+    text_slices,
+    word_hashes,
+)
 from tabflow.llm.columns import SPACE, WORD, or_empty, restored, text_digest
 from tabflow.llm.repeats import (
     between_spans,
@@ -40,10 +47,10 @@ _READS = "text_id long, read long, words array<string>, edges array<long>"
 def remove_repeated_words(docs: DataFrame, window: int = 20) -> DataFrame:
     """Remove each word that lies in a window whose words also start earlier in the corpus.
 
-    Earlier means a smaller ``doc_id``, or an earlier start in the same text. A removed word takes the
-    white space after it along. Adds ``n_words``, ``n_removed`` and ``removed_spans`` of word offsets,
-    replacing columns of these names. Edges are told apart by 64 bits: a collision can cost a
-    removal, but cannot cause one.
+    Earlier means a smaller ``doc_id``, or an earlier start in the same text. A removed word takes
+    the white space after it along. Adds ``n_words``, ``n_removed`` and ``removed_spans`` of word
+    offsets, replacing columns of these names. Edges are told apart by 64 bits: a collision can cost
+    a removal, but cannot cause one.
 
     Every row is returned. Null texts, and texts shorter than the window, stay as they are. Null ids
     come after all others. Repeated rows are one document and share its result, and different texts
@@ -62,11 +69,12 @@ def remove_repeated_words(docs: DataFrame, window: int = 20) -> DataFrame:
     n_words, removed = F.size("pieces"), F.col("spans")
     later_copy = (F.col("copies") > 1) & ~F.col("doc_id").eqNullSafe(F.col("first_id"))
     all_or_found = F.when(later_copy & (n_words >= window), whole_span(n_words)).otherwise(removed)
-    kept = between_spans(removed, n_words, lambda start, end: F.slice("pieces", start + 1, end - start))
+    stretches = between_spans(removed, n_words, lambda at, end: F.slice("pieces", at + 1, end - at))
+    kept = F.array_join(F.flatten(stretches), "")
     return restored(
         with_spans(docs, found).withColumn("pieces", pieces).withColumn("spans", all_or_found),
         docs,
-        text=F.when(F.size(removed) > 0, F.array_join(F.flatten(kept), "")).otherwise(F.col("text")),
+        text=F.when(F.size(removed) > 0, kept).otherwise(F.col("text")),
         n_words=n_words.cast("long"),
         n_removed=F.aggregate(removed, F.lit(0), lambda n, s: n + s.end - s.start).cast("long"),
         removed_spans=removed,
@@ -99,13 +107,17 @@ def _cut_reads(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Re
         hashes = gram_hashes(word_hashes(in_reads), window).view(np.int64)
         edges = hashes[ranges(np.cumsum(n_words) - n_words, n_edges)]
         yield pa.record_batch(
-            [text_ids[firsts], at[firsts], list_array(n_words, in_reads), list_array(n_edges, edges)],
-            ["text_id", "read", "words", "edges"],
+            {
+                "text_id": text_ids[firsts],
+                "read": at[firsts],
+                "words": list_array(n_words, in_reads),
+                "edges": list_array(n_edges, edges),
+            }
         )
 
 
 def _edge_occurrences(reads: DataFrame) -> DataFrame:
-    """Each ``edge`` of each ``read``, ``at`` its coordinate, with the edge ``before`` it or itself."""
+    """Each ``edge`` of a ``read``, ``at`` its coordinate, with the one ``before`` it or itself."""
     before = F.concat(F.slice("edges", 1, 1), F.slice("edges", 1, F.size("edges") - 1))
     pairs = F.arrays_zip(F.col("edges").alias("edge"), before.alias("before"))
     return reads.select("read", F.posexplode(pairs).alias("step", "pair")).select(
@@ -114,7 +126,7 @@ def _edge_occurrences(reads: DataFrame) -> DataFrame:
 
 
 def _unitigs(occurrences: DataFrame) -> DataFrame:
-    """Each repeated nonbranching path: its first ``edge``, its ``length`` in edges and its source."""
+    """Each repeated nonbranching path: its first ``edge``, ``length`` in edges and source."""
     sole_before = F.when(F.min("before") == F.max("before"), F.min("before"))
     edges = materialize(
         occurrences.groupBy("edge")
@@ -132,7 +144,7 @@ def _unitigs(occurrences: DataFrame) -> DataFrame:
         (F.col("source") + 1).alias("source"),
         F.lit(True).alias("continues"),
     )
-    # A path's edges have consecutive sources, so one ordered pass replaces rounds of pointer jumping.
+    # A path's edges have consecutive sources, so one ordered pass replaces pointer jumping.
     along_read = Window.partitionBy("source_read").orderBy("source")
     head = F.max(F.when(F.isnull("continues"), F.col("source"))).over(along_read)
     return materialize(
@@ -145,7 +157,7 @@ def _unitigs(occurrences: DataFrame) -> DataFrame:
 
 
 def _later_occurrences(occurrences: DataFrame, unitigs: DataFrame) -> DataFrame:
-    """Where unitigs recur. Those that follow each other both here and at the source are one span."""
+    """Where unitigs recur. Those that follow each other here and at the source are one span."""
     alignment = ["read", "source_read", "distance"]
     return (
         occurrences.join(unitigs, "edge")
@@ -154,7 +166,8 @@ def _later_occurrences(occurrences: DataFrame, unitigs: DataFrame) -> DataFrame:
         .repartition("read")
         .withColumn("island", F.col("at") - sum_before("length", alignment, ["at"]))
         .groupBy(*alignment, "island")
-        .agg(F.min("at").alias("at"), F.min("source").alias("source"), F.sum("length").alias("edges"))
+        .agg(F.min("at").alias("at"), F.sum("length").alias("edges"))
+        .withColumn("source", F.col("at") - F.col("distance"))
         .drop("distance", "island")
     )
 

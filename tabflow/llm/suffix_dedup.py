@@ -68,7 +68,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 200) -> DataFrame:
     return restored(
         with_spans(docs, found).withColumn("spans", all_or_found),
         docs,
-        text=F.when(F.size(removed) > 0, concat_bytes(text).cast("string")).otherwise(F.col("text")),
+        text=F.coalesce(F.when(F.size(removed) > 0, concat_bytes(text).cast("string")), "text"),
         n_bytes=n_bytes.cast("long"),
         n_removed=F.aggregate(removed, F.lit(0), lambda n, s: n + s.end - s.start).cast("long"),
         removed_spans=removed,
@@ -80,7 +80,8 @@ def _repeated_spans(texts: DataFrame, window: int) -> Iterator[DataFrame]:
     """Tables of ``text_id``, ``start`` and ``end`` that together cover all repeated windows."""
     with scratch_scope(texts.sparkSession):
         runs = candidate_runs(materialize(texts), utf8_bytes, window, max(window // 4, 1))
-        cuts = runs.withColumn("start", F.lit(0)).mapInArrow(partial(_cut, window=window), _SEGMENTS)
+        cut = partial(_cut, window=window)
+        cuts = runs.withColumn("start", F.lit(0)).mapInArrow(cut, _SEGMENTS)
         cuts = materialize(cuts, outlive_scope=True)
 
     for longer_gram in (max(window * 2 // 3, 1), window, None):
@@ -126,7 +127,7 @@ def _copied_segments(cuts: DataFrame, segments: DataFrame) -> DataFrame:
 def _cut(
     batches: Iterable[pa.RecordBatch], window: int, gram: int | None = None
 ) -> Iterator[pa.RecordBatch]:
-    """One segment per run of windows: of the runs that come with a text, or of a new gram length."""
+    """One segment per run of windows: of the runs given with a text, or of a new gram length."""
     for batch in text_slices(batches):
         data, offsets = utf8_bytes(batch["text"])
         runs = anchored_runs(data, offsets, window, gram) if gram else runs_in(batch)

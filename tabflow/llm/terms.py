@@ -13,7 +13,7 @@ STEM_LENGTHS = (4, 6)
 
 
 class TermCounts(NamedTuple):
-    """How often each text holds each term, ordered by text. A ``term`` is a place in ``vocabulary``."""
+    """How often each text holds each ``term``, a place in ``vocabulary``; ordered by text."""
 
     row: np.ndarray
     term: np.ndarray

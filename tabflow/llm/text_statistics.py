@@ -31,7 +31,7 @@ RATIOS = {
 
 
 def with_statistics(rows: DataFrame) -> DataFrame:
-    """Add the ``COUNTS`` and ``RATIOS`` of the column ``text``. All are 0 for a null or empty one."""
+    """Add the ``COUNTS`` and ``RATIOS`` of the column ``text``; all 0 if it is null or empty."""
     text = or_empty("text")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     counts = let(words_of(text), lambda words: let(lines, lambda full: _counts(text, words, full)))

@@ -2,9 +2,9 @@
 
 A few words make a long text toxic, and the cosine over all its words would hardly see them. So
 texts are TF-IDF vectors over the terms that the labels show to matter, and one last term that pools
-all words, which tells a stray hit in a long text from a tirade. The nearest examples, found exactly,
-vote with weights that fall with their distance. A logistic curve, fitted to the votes that each
-example gets from the others, turns a vote into a probability.
+all words, which tells a stray hit in a long text from a tirade. The nearest examples, found
+exactly, vote with weights that fall with their distance. A logistic curve, fitted to the votes that
+each example gets from the others, turns a vote into a probability.
 """
 
 import math
@@ -64,7 +64,7 @@ class ToxicityModel:
     slope: float
 
     def score(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
-        """Add each whole text's ``score``, ``predicted`` (1 from the threshold on) and ``evidence``.
+        """Add each text's ``score``, ``predicted`` (1 from the threshold on) and ``evidence``.
 
         The evidence lists the nearest examples, and of equally near ones the first in the index.
         Only ``text`` is read, so ids may be null or repeated. Null and empty texts score like any
@@ -112,7 +112,8 @@ def fit_toxicity(
     The sample has at most ``max_examples`` texts, and is thinned if they would give the index more
     than ``max_postings`` pairs of text and term. That bounds the model, which every task gets. Near
     copies with one label count as one example. A term is used if at least ``min_term_precision`` of
-    its examples are toxic and chance cannot explain that. Without usable labels, all scores are 0.5.
+    its examples are toxic and chance cannot explain that. Without usable labels, all scores are
+    0.5.
     """
     with scratch_scope(docs.sparkSession):
         examples = materialize(_without_copies(labelled_texts(docs, labels, label, max_examples)))
@@ -122,7 +123,8 @@ def fit_toxicity(
         vectors = materialize(examples.mapInArrow(partial(_vectorise, weights=weights), schema))
         thinning = max(math.ceil(vectors.count() / max_postings), 1)
         postings = vectors.where(F.hash("doc_id") % thinning == 0).toArrow()
-    return _indexed(weights, postings.sort_by([("doc_id", "ascending"), ("term", "ascending")]), neighbours)
+    in_order = postings.sort_by([("doc_id", "ascending"), ("term", "ascending")])
+    return _indexed(weights, in_order, neighbours)
 
 
 def _indexed(weights: TermWeights, postings: pa.Table, neighbours: int) -> ToxicityModel:
@@ -147,7 +149,7 @@ def _votes(labels: np.ndarray, cosines: np.ndarray) -> np.ndarray:
 
 
 def _without_copies(examples: DataFrame) -> DataFrame:
-    """One example per label and least shingle, or all words of a much-copied text would seem to tell."""
+    """One example per label and least shingle. Else a much-copied text's words would all tell."""
 
     def keyed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _SLICE_BYTES):
@@ -168,7 +170,8 @@ def _telling_terms(examples: DataFrame, max_terms: int, min_precision: float) ->
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _SLICE_BYTES):
             rows, terms, _, vocabulary, _ = term_counts(batch["text"])
-            toxic = np.bincount(terms[batch["label"].to_numpy()[rows] == 1], minlength=len(vocabulary))
+            in_toxic_text = batch["label"].to_numpy()[rows] == 1
+            toxic = np.bincount(terms[in_toxic_text], minlength=len(vocabulary))
             yield pa.record_batch({"term": vocabulary, "toxic": toxic, "texts": np.bincount(terms)})
 
     tallies = examples.mapInArrow(tally, "term string, toxic long, texts long")
@@ -182,7 +185,8 @@ def _telling_terms(examples: DataFrame, max_terms: int, min_precision: float) ->
         for seen, rate in ((toxic, base_rate), (texts - toxic, 1 - base_rate))
     )
     telling = totals.where(toxic >= texts * max(min_precision, base_rate))
-    strongest = telling.where(evidence > math.log(tested)).orderBy(-evidence, "term").limit(max_terms)
+    significant = telling.where(evidence > math.log(tested))
+    strongest = significant.orderBy(-evidence, "term").limit(max_terms)
     return pa.array([row.term for row in strongest.collect()], pa.string())
 
 
@@ -203,8 +207,8 @@ def _inverse_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
 def _vectorise(batches: Iterable[pa.RecordBatch], weights: TermWeights) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, _SLICE_BYTES):
         rows, terms, values = weights.vectors(batch["text"])
-        owners = batch.select(["doc_id", "label"]).take(rows)
-        yield owners.append_column("term", pa.array(terms)).append_column("weight", pa.array(values))
+        owners = {name: batch[name].take(rows) for name in ("doc_id", "label")}
+        yield pa.record_batch(owners | {"term": terms, "weight": values})
 
 
 def _platt_curve(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:

@@ -30,7 +30,7 @@ def register_warc(spark: SparkSession) -> None:
 
 
 def read_warc(spark: SparkSession, path: str, **options: Any) -> DataFrame:
-    """The records of an archive, or of all below a folder. Filters on header columns are pushed down.
+    """The records of an archive, or of all below a folder. Filters on headers are pushed down.
 
     Spark 4.1 keeps one set of pushed filters per loaded DataFrame. The condition added here makes
     each query replace that set. For two different scans in one query, call this function twice.
@@ -61,14 +61,15 @@ def archive_pages(
 
     Of equal payloads with at least ``min_revisit_bytes``, the least ``page_id`` gets a response
     record and the others revisit it. A null html is an empty payload, a null url or id leaves its
-    header out, and null ids come last. Repeated rows give equal records. Spaces and line breaks in a
-    url are percent-encoded, and other columns are ignored.
+    header out, and null ids come last. Repeated rows give equal records. Spaces and line breaks in
+    a url are percent-encoded, and other columns are ignored.
     """
     url = F.col("url")
     for character in " \t\r\n":
         url = F.replace(url, F.lit(character), F.lit(f"%{ord(character):02X}"))
     captures = (
-        pages.select("page_id", url.alias("target_uri"), or_empty("html").cast("binary").alias("body"))
+        pages.select("page_id", url, or_empty("html").cast("binary"))
+        .toDF("page_id", "target_uri", "body")
         .withColumn("payload_digest", F.concat(F.lit("sha1:"), base32_sha1(F.col("body"))))
         .withColumn("record_id", _record_id("page_id", "target_uri", "payload_digest"))
     )
@@ -98,9 +99,9 @@ def archive_pages(
 def read_pages(spark: SparkSession, path: str, **derived: Column) -> DataFrame:
     """Every archived page: ``page_id``, ``url``, ``record_type``, ``refers_to`` and ``payload``.
 
-    A revisit gets the payload of its response, whose page id is ``refers_to``. Both are null if that
-    response is not under the path. Named ``derived`` expressions over ``payload`` take its place,
-    and then no payload is shuffled.
+    A revisit gets the payload of its response, whose page id is ``refers_to``. Both are null if
+    that response is not under the path. Named ``derived`` expressions over ``payload`` take its
+    place, and then no payload is shuffled.
     """
     derived = derived or {"payload": F.col("payload")}
 
@@ -111,9 +112,11 @@ def read_pages(spark: SparkSession, path: str, **derived: Column) -> DataFrame:
 
     page = ["page_id", "url", "record_type"]
     content = F.struct("page_id", *[value.alias(name) for name, value in derived.items()])
-    responses = materialize(of_type("response").select(*page, "record_id", content.alias("content")))
+    responses = of_type("response").select(*page, "record_id", content.alias("content"))
+    responses = materialize(responses)
     originals = responses.select("record_id", "content").dropDuplicates(["record_id"])
-    revisits = of_type("revisit", payloads=False).select(*page, F.col("refers_to").alias("record_id"))
+    target = F.col("refers_to").alias("record_id")
+    revisits = of_type("revisit", payloads=False).select(*page, target)
     return responses.unionByName(revisits.join(originals, "record_id", "left")).select(
         *page,
         F.when(F.col("record_type") == "revisit", F.col("content.page_id")).alias("refers_to"),
@@ -124,4 +127,5 @@ def read_pages(spark: SparkSession, path: str, **derived: Column) -> DataFrame:
 def _record_id(*identity: str) -> Column:
     """A name-based UUID, so that a retried task writes the id that other records refer to."""
     digits = F.md5(F.to_json(F.struct(*identity)))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(digits, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")

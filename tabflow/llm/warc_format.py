@@ -28,7 +28,8 @@ class Record(NamedTuple):
 
 def framed(headers: Mapping[str, str], block: bytes) -> bytes:
     """One record with these headers, to which its length is added."""
-    lines = [f"{name}: {value}" for name, value in {**headers, "Content-Length": len(block)}.items()]
+    fields = {**headers, "Content-Length": len(block)}
+    lines = [f"{name}: {value}" for name, value in fields.items()]
     if any("\n" in line or "\r" in line for line in lines):
         raise ValueError(f"A WARC header holds a line break: {lines!r}")
     return _LINE_END.join([VERSION, *map(str.encode, lines), b"", block, b"", b""])
@@ -45,8 +46,8 @@ def gzip_member(record: bytes, level: int) -> bytes:
 def records(file: BinaryIO) -> Iterator[Record]:
     """The records of a plain or gzipped file. A damaged or cut-off file raises ``ValueError``.
 
-    A block that nobody asks for is never held in memory. It is not even read if the file is plain or
-    its members tell their size.
+    A block that nobody asks for is never held in memory. It is not even read if the file is plain
+    or its members tell their size.
     """
     file_size, offset = file.seek(0, io.SEEK_END), 0
     while offset < file_size:
@@ -111,7 +112,9 @@ class _Member(io.RawIOBase):
     """Inflates one gzip member on demand. At its end, the file stands at the next member."""
 
     def __init__(self, file: BinaryIO):
-        self._file, self._inflater, self._position = file, zlib.decompressobj(16 + zlib.MAX_WBITS), 0
+        self._file = file
+        self._inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        self._position = 0
 
     def readable(self) -> bool:
         return True

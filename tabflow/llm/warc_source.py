@@ -1,8 +1,9 @@
 """The ``warc`` format for ``spark.read`` and ``DataFrame.write``, as a Python data source.
 
 Options for reading: ``payloads`` (false leaves them null and unread), ``partition_bytes``, and
-``extra_headers``, a comma-separated list that makes a header like ``Page-Id`` the column ``page_id``.
-Options for writing: ``file_bytes`` and the gzip ``level``. A path is anything that PyArrow can open.
+``extra_headers``, a comma-separated list that makes a header like ``Page-Id`` the column
+``page_id``. Options for writing: ``file_bytes`` and the gzip ``level``. A path is anything that
+PyArrow can open.
 """
 
 import io
@@ -50,7 +51,7 @@ _NULL_TESTS = {"IsNull", "IsNotNull", "EqualNullSafe"}
 
 
 class WarcDataSource(ds.DataSource):
-    """One row per record. The block of an HTTP record is split into ``http_head`` and ``payload``."""
+    """One row per record. An HTTP record's block is split into ``http_head`` and ``payload``."""
 
     @classmethod
     def name(cls) -> str:
@@ -120,7 +121,8 @@ class WarcReader(ds.DataSourceReader):
         if isinstance(condition, ds.Not):
             return self._can_test(condition.child)
         known = type(condition).__name__ in {*_COMPARISONS, *_NULL_TESTS}
-        return known and condition.attribute[0] in {*self.columns, "content_length", "file", "offset"}
+        before_block = {*self.columns, "content_length", "file", "offset"}
+        return known and condition.attribute[0] in before_block
 
     def _rows(self, paths: list[str]) -> Iterator[dict[str, Any]]:
         file_system, _ = _locate(self.path)
@@ -190,7 +192,8 @@ class WarcWriter(ds.DataSourceArrowWriter):
     def _member(self, row: dict[str, Any]) -> bytes:
         headers = {header: row.get(column) for column, header in HEADER_COLUMNS.items()}
         taken = {"content-length", *(name.lower() for name in headers if headers[name] is not None)}
-        headers |= {name: text for name, text in row.get("headers") or () if name.lower() not in taken}
+        others = row.get("headers") or ()
+        headers |= {name: text for name, text in others if name.lower() not in taken}
         head = b"" if row.get("http_head") is None else row["http_head"] + _HTTP_HEAD_END
         present = {name: text for name, text in headers.items() if text is not None}
         return gzip_member(framed(present, head + (row.get("payload") or b"")), self.level)

@@ -91,6 +91,8 @@ def near_duplicate_components(docs, width, percent=80):
             holders[shingle].append(doc_id)
     shared = Counter(pair for ids in holders.values() for pair in combinations(ids, 2))
     links = [
-        (a, b) for (a, b), n in shared.items() if 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)
+        (a, b)
+        for (a, b), both in shared.items()
+        if 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both)
     ]
     return least_reachable(sets, links)

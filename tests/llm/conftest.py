@@ -14,7 +14,7 @@ def few_tasks(spark):
 
 @pytest.fixture
 def small_batches(spark, as_if_huge):
-    """Several tasks with several Arrow batches each, so that groups cross every kind of boundary."""
+    """Several tasks with several Arrow batches each, so that groups cross every boundary."""
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):
         yield
 

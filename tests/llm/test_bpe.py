@@ -19,13 +19,16 @@ SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
 def library_ids(tokenizer):
     ranks = dict(tokenizer.ranks)
-    encoding = tiktoken.Encoding("", pat_str=tokenizer.pattern, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "test", pat_str=tokenizer.pattern, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: encoding.encode_ordinary(text or "")
 
 
 def assert_like_library(tokenizer, docs):
     ids = library_ids(tokenizer)
-    rows = tokenizer.encode(docs).withColumn("bytes", tokenizer.decode(F.col("token_ids"))).collect()
+    decoded = tokenizer.decode(F.col("token_ids"))
+    rows = tokenizer.encode(docs).withColumn("bytes", decoded).collect()
     assert len(rows) == docs.count()
     for row in rows:
         assert row.token_ids == ids(row.text), row.text
@@ -35,7 +38,7 @@ def assert_like_library(tokenizer, docs):
 
 def test_odd_texts_are_encoded_like_the_library_does(spark, tokenizer):
     rng = random.Random(1)
-    letters = "aab eE'sdt 12 .!\n\r\t\x00\x1c\x85  ​﻿é́ßЖ中文😀²٣"
+    letters = "aab eE'sdt 12 .!\n\r\t\x00\x1c\x85\xa0\u2028\u200b\ufeff\u0301éßЖ中文😀²٣"
     texts = [None, "", " ", "I'll've <|endoftext|>  it's\n\n", "a" * 30_001, " " * 9_000 + "x"]
     texts += ["".join(rng.choices("etaoin", k=2_500)), "many short words " * 20_000]
     texts += ["".join(rng.choices(letters, k=60)) for _ in range(100)]

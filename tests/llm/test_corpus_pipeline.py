@@ -69,4 +69,5 @@ def test_run_ends_in_tokens_of_what_the_stages_kept(spark, folder, tokenizer):
 
 def test_empty_table_stays_empty(spark, folder):
     nothing = load_table(spark, folder, "documents").limit(0)
-    assert [stage(spark, nothing, folder).collect() for _, stage in corpus_pipeline.STAGES] == [[]] * 5
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, nothing, folder).collect() == []

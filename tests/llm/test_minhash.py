@@ -45,7 +45,10 @@ def test_clouds_chains_and_borderline_pairs_match_all_pairs(spark, small_batches
 
 def test_report_matches_all_pairs(spark, sample_dir, sample_docs):
     roots = brute_force.near_duplicate_components(sample_docs, 4)
-    expected = [(k, len(brute_force.shingles(t, 4)), roots[k], roots[k] == k) for k, t in sample_docs]
+    expected = [
+        (doc_id, len(brute_force.shingles(text, 4)), roots[doc_id], roots[doc_id] == doc_id)
+        for doc_id, text in sample_docs
+    ]
     assert_rows(queries.minhash_dedup(spark, sample_dir), expected)
 
 

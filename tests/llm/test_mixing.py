@@ -49,13 +49,15 @@ def test_budget_beyond_the_repetition_limit_is_refused(spark):
 def test_draws_fill_each_quota_whatever_the_partitioning(spark, as_if_huge):
     rng = random.Random(1)
     sources = rng.choices(["web", "books", "", None], weights=[70, 15, 10, 5], k=1_500)
-    docs = documents(spark, [(n, "w " * rng.randint(1, 20), s) for n, s in enumerate(sources)], DOCS)
+    texts = ["w " * rng.randint(1, 20) for _ in sources]
+    docs = documents(spark, zip(range(1_500), texts, sources), DOCS)
     options = {"target": MixTarget(budget=20_000), "block_tokens": 200}
-    drawn = mix_sources(docs, **options).select("doc_id", "source", "n_tokens", "weight", "position")
+    drawn = mix_sources(docs, **options).drop("text")
     draws = drawn.toPandas().fillna("none")
     for name, rows in draws.groupby("source"):
         assert abs(rows.n_tokens.sum() - 20_000 * rows.weight.iloc[0]) <= 10.5
-        assert rows.n_tokens[rows.position < 0.5].sum() == pytest.approx(rows.n_tokens.sum() / 2, abs=400)
+        first_half = rows.n_tokens[rows.position < 0.5].sum()
+        assert first_half == pytest.approx(rows.n_tokens.sum() / 2, abs=400)
         assert np.ptp(rows.doc_id.value_counts()) <= 1
         assert rows.doc_id.is_unique == (name == "web")
     assert draws.source.nunique() == 4
@@ -72,7 +74,7 @@ def test_natural_mix_keeps_every_odd_row_that_has_tokens(spark):
 
 
 def test_given_token_counts_replace_words(spark):
-    docs = documents(spark, [(n, None, "web") for n in range(40)], DOCS).withColumn("size", F.lit(5))
+    docs = documents(spark, [(n, None, "web", 5) for n in range(40)], f"{DOCS}, size int")
     assert mix_sources(docs, MixTarget(budget=50), tokens=F.col("size")).count() == 10
 
 

@@ -33,7 +33,7 @@ def test_recall_on_noise_with_a_tight_cluster_and_a_hot_vector(spark, tmp_path):
     rows = documents(spark, enumerate(vectors.tolist()), VECTORS)
     build_index(rows, shard_rows=4_500).write.parquet(str(tmp_path / "index"))
     index = spark.read.parquet(str(tmp_path / "index"))
-    assert tuple(index.selectExpr("sum(size(ids))", "max(level)", "max(shard)").first()) == (9_000, 2, 1)
+    assert_rows(index.selectExpr("sum(size(ids))", "max(level)", "max(shard)"), [(9_000, 2, 1)])
 
     found = nearest_neighbours(index, rows.where("vec_id % 50 = 0"), block_rows=100)
     assert recall(found, vectors, range(0, 9_000, 50)) >= 0.98
@@ -42,18 +42,20 @@ def test_recall_on_noise_with_a_tight_cluster_and_a_hot_vector(spark, tmp_path):
 
 
 def test_report_finds_the_true_neighbours(spark, sample_dir):
-    rows = database(sample_dir).execute("SELECT embedding FROM embeddings ORDER BY vec_id").fetchall()
+    in_order = "SELECT embedding FROM embeddings ORDER BY vec_id"
+    rows = database(sample_dir).execute(in_order).fetchall()
     report = queries.embedding_neighbours(spark, sample_dir)
-    assert report.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    assert [kind for _, kind in report.dtypes] == ["bigint", "int", "bigint", "double"]
     assert recall(report, np.array(rows)[:, 0], range(0, len(rows), 50)) >= 0.98
 
 
 def test_odd_rows_have_their_defined_results(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
-    usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 1e300]), (3, [-1e-300, 0.0]), (3, [3.0, 4.0])]
+    usable = [(1, [1.0, 0.0])] * 2 + [(2, [0.0, 1e300]), (3, [-1e-300, 0.0]), (3, [3.0, 4.0])]
     rows = [*usable, *enumerate(unusable, 10), (None, [1.0, 0.0]), (4, [1.0, 0.0, 0.0])]
     table = with_clashes(documents(spark, rows, VECTORS), "id", "vector", "dims", "shard")
-    expected = [(1, 1, 3, 0.6), (1, 2, 2, 0.0), (2, 1, 3, 0.8), (2, 2, 1, 0.0), (3, 1, 2, 0.8), (3, 2, 1, 0.6)]
+    expected = [(1, 1, 3, 0.6), (2, 1, 3, 0.8), (3, 1, 2, 0.8)]
+    expected += [(1, 2, 2, 0.0), (2, 2, 1, 0.0), (3, 2, 1, 0.6)]
     assert_rows(nearest_neighbours(build_index(table), table), expected)
     assert nearest_neighbours(build_index(table.limit(0)), table).collect() == []
     assert nearest_neighbours(build_index(table), table.limit(0)).collect() == []

@@ -40,7 +40,8 @@ def test_learned_rules_hold_on_held_out_documents(spark, sample_dir):
     docs, labels = (load_table(spark, sample_dir, name) for name in ("documents", "labels"))
     rules = learn_rules(docs, labels.where("doc_id % 3 > 0"))
     tested = apply_rules(docs.join(labels.where("doc_id % 3 = 0"), "doc_id"), rules)
-    kept = dict(tested.where("NOT base_failed").groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
+    by_label = tested.where("NOT base_failed").groupBy("quality")
+    kept = dict(by_label.agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] >= 0.97 and kept[0] <= 0.2
 
 
@@ -54,7 +55,8 @@ def test_rule_with_two_conditions_is_found_despite_wrong_labels(spark):
     docs = documents(spark, rows)
     rules = learn_rules(docs, small_table(spark, labels, LABELS))
     assert [len(rule) for rule in rules.rules] == [2]
-    assert_rows(apply_rules(docs, rules).select("doc_id", "kept"), [(n, n % 4 != 3) for n in range(400)])
+    verdicts = apply_rules(docs, rules).select("doc_id", "kept")
+    assert_rows(verdicts, [(doc_id, doc_id % 4 != 3) for doc_id in range(400)])
 
 
 def test_nothing_is_learned_without_usable_labels_or_documents(spark):

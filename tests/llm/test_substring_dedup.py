@@ -27,7 +27,10 @@ def test_patchwork_matches_brute_force(spark, small_batches, window):
 def test_report_matches_brute_force(spark, sample_dir, sample_docs):
     kept = brute_force.words_kept(sample_docs, 20)
     sizes = {doc_id: len(brute_force.words(text)) for doc_id, text in sample_docs}
-    expected = [(k, n, n - len(kept[k]), brute_force.sha256(" ".join(kept[k]))) for k, n in sizes.items()]
+    expected = [
+        (doc_id, size, size - len(kept[doc_id]), brute_force.sha256(" ".join(kept[doc_id])))
+        for doc_id, size in sizes.items()
+    ]
     assert_rows(queries.substring_dedup(spark, sample_dir), expected)
 
 
@@ -55,7 +58,8 @@ def test_odd_rows_have_their_defined_results(spark):
 
 def test_paths_are_compacted_between_their_branches(spark):
     reads = [(0, [1, 2, 3, 4, 5]), (100, [1, 2, 3, 4, 5]), (200, [9, 3, 4, 8])]
-    occurrences = substring_dedup._edge_occurrences(small_table(spark, reads, "read long, edges array<long>"))
+    table = small_table(spark, reads, "read long, edges array<long>")
+    occurrences = substring_dedup._edge_occurrences(table)
     unitigs = substring_dedup._unitigs(occurrences).select("edge", "length", "source")
     assert_rows(unitigs, [(1, 2, 0), (3, 2, 2), (5, 1, 4)])
 

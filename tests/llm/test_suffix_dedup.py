@@ -17,11 +17,12 @@ from tests.llm import brute_force
 from tests.llm.corpora import assert_clashes_untouched, documents, patchwork, prose, with_clashes
 from tests.support import assert_rows
 
-PIECES = st.lists(st.sampled_from([b"\0", b"a", b"ab" * 9, b"\xff" * 31]), max_size=12).map(b"".join)
+PIECES = st.sampled_from([b"\0", b"a", b"ab" * 9, b"\xff" * 31])
+TEXTS = st.lists(PIECES, max_size=12).map(b"".join)
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(PIECES, max_size=6), st.integers(1, 90))
+@given(st.lists(TEXTS, max_size=6), st.integers(1, 90))
 def test_refinement_finds_the_starts_that_counting_finds(texts, length):
     data, offsets = utf8_bytes(pa.array(texts, pa.binary()))
     windows = {

@@ -37,7 +37,8 @@ def model(corpus):
 
 def test_block_max_search_equals_a_full_product_ties_included():
     rng = np.random.default_rng(1)
-    items = rng.integers(1, 5, (3_000, 40)) * (rng.random((3_000, 40)) < np.geomspace(0.001, 0.5, 40))
+    held = rng.random((3_000, 40)) < np.geomspace(0.001, 0.5, 40)
+    items = rng.integers(1, 5, held.shape) * held
     index = BlockMaxIndex(*items.nonzero(), items[items > 0].astype(float), n_terms=40)
     for _ in range(200):
         terms = np.sort(rng.choice(40, rng.integers(1, 6), replace=False))
@@ -64,7 +65,8 @@ def test_terms_come_from_distinct_examples_and_their_frequencies_from_all(corpus
 
 def test_odd_rows_are_scored_by_their_whole_text_alone(spark, model):
     long = "calm " * 100_000
-    cases = [(None, None, 0), (1, "", 0), (1, "", 0), (2, long, 0), (2, long + "GROBNIK, blurgh " * 9, 1)]
+    cases = [(None, None, 0), (1, "", 0), (1, "", 0), (2, long, 0)]
+    cases.append((2, long + "GROBNIK, blurgh " * 9, 1))
     scored = model.score(with_clashes(documents(spark, [case[:2] for case in cases]), "score"))
     assert_rows(scored.select("doc_id", "text", "predicted"), cases)
     assert_clashes_untouched(scored.collect())

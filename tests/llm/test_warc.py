@@ -20,7 +20,7 @@ from tests.support import assert_rows, database, physical_plan
 
 PAGES = "page_id long, url string, html string"
 BLOCKS = [b"", framed({"WARC-Type": "nested"}, b"x"), random.Random(1).randbytes(200_000), b"\r\n"]
-FRAMED = [framed({"WARC-Type": "resource", "Number": str(n)}, block) for n, block in enumerate(BLOCKS)]
+FRAMED = [framed({"WARC-Type": "resource", "Number": str(n)}, b) for n, b in enumerate(BLOCKS)]
 ARCHIVES = {
     "plain": b"".join(FRAMED),
     "sized members": b"".join(gzip_member(record, 1) for record in FRAMED),
@@ -64,7 +64,8 @@ def test_odd_pages_come_back_and_equal_payloads_are_stored_once(spark, tmp_path)
 
     files = list(tmp_path.iterdir())
     assert len(files) > 2
-    assert b"".join(gzip.decompress(file.read_bytes()) for file in files).count(forged.encode()) == 1
+    inflated = b"".join(gzip.decompress(file.read_bytes()) for file in files)
+    assert inflated.count(forged.encode()) == 1
     assert read_warc(spark, str(tmp_path), partition_bytes=1).rdd.getNumPartitions() == len(files)
 
 
@@ -102,7 +103,8 @@ def test_failed_and_empty_writes_add_no_record(spark, tmp_path):
 
 
 def test_report_digests_the_payloads_that_it_read(spark, sample_dir):
-    pages = database(sample_dir).execute("SELECT page_id, encode(html) FROM pages ORDER BY 1").fetchall()
+    in_order = "SELECT page_id, encode(html) FROM pages ORDER BY page_id"
+    pages = database(sample_dir).execute(in_order).fetchall()
     expected, first = [], {}
     for page_id, payload in pages:
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
