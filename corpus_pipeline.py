@@ -24,7 +24,7 @@ from tabflow.sources.tables import load_table
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what a model fitted to the folder's ``labels`` predicts to be toxic, by the text alone."""
+    """Drop the texts that a model fitted to the folder's ``labels`` predicts to be toxic."""
     rows = set_aside(docs, "doc_id", "text")
     model = fit_toxicity(rows, load_table(spark, data_dir, "labels"))
     return restored(model.score(rows).where("predicted = 0"), docs)
@@ -74,7 +74,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each writes Parquet that the next one reads."""
+    """Apply all stages to the folder's ``documents``. Each writes Parquet for the next."""
     docs = load_table(spark, data_dir, "documents")
     *earlier, last = (stage for _, stage in STAGES)
     with scratch_scope(spark):
