@@ -1,3 +1,3 @@
 """Tabular data preparation and binary classification as Spark jobs."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
