@@ -12,6 +12,7 @@ shuffled, and neither texts nor tokens are.
 import base64
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +31,9 @@ FREQUENT_WORD_BYTES = 32
 # In longer words than this, all occurrences of a pair are merged in one step.
 LONG_WORD_BYTES = 2048
 
+# Joints above every rank: between pieces that form no token, and inside a piece.
+_NO_RANK, _MERGED = 2**61, 2**62
+
 _RankOf = Callable[[Column], Column]
 
 
@@ -71,12 +75,12 @@ class Tokenizer:
             .limit(frequent_words)
             .repartition(docs.sparkSession.sparkContext.defaultParallelism)
         )
-        folded = self._with_ranks(lambda rank: self._word_ids(F.col("key"), rank))
+        folded = self._with_ranks(lambda rank: _word_ids(F.col("key"), rank))
         table = materialize(frequent.select("key", folded.alias("value")))
 
         def token_ids(known: Column, rank: _RankOf) -> Column:
             return F.flatten(
-                F.transform(words, lambda w: F.coalesce(value_in(known, w), self._word_ids(w, rank)))
+                F.transform(words, lambda w: F.coalesce(value_in(known, w), _word_ids(w, rank)))
             )
 
         # A subquery may not be written inside a lambda. Used once, the optimizer moves it there.
@@ -87,77 +91,83 @@ class Tokenizer:
     def decode(self, token_ids: Column) -> Column:
         """The bytes of an array of ids; null for null. An unknown or null id gives U+FFFD."""
         tokens = {rank: base64.b64encode(token).decode() for token, rank in self.ranks.items()}
-        by_id = array_literal([tokens.get(rank) for rank in range(max(tokens) + 1)], "array<binary>")
+        by_id = array_literal([tokens.get(n) for n in range(max(tokens) + 1)], "array<binary>")
         # Spark joins only text, and leaves its bytes as they are even where a piece is not UTF-8.
         pieces = F.transform(token_ids, lambda rank: F.get(by_id.cast("array<string>"), rank))
         return F.array_join(pieces, "", "�").cast("binary")
 
     def _with_ranks(self, body: Callable[[_RankOf], Column]) -> Column:
         """Give an expression the rank of a piece in hex digits, from one copy of the literal."""
-        ranks = hashed_map_literal({token.hex().upper(): n for token, n in self.ranks.items()}, "int")
+        by_digits = {token.hex().upper(): rank for token, rank in self.ranks.items()}
+        ranks = hashed_map_literal(by_digits, "int")
         return let(ranks, lambda table: body(lambda piece: value_in(table, piece)))
 
-    def _word_ids(self, word: Column, rank: _RankOf) -> Column:
-        def ids(digits: Column) -> Column:
-            single_bytes = F.regexp_extract_all(digits, F.lit(".."), 0)
-            pieces = F.when(
-                F.octet_length(word) <= LONG_WORD_BYTES,
-                let(single_bytes, lambda start: _merge_one_by_one(start, rank)),
-            ).otherwise(_merge_rank_by_rank(single_bytes, rank, self._outranked_ranks()))
-            whole_word = F.when(rank(digits).isNotNull(), F.array(digits))
-            return F.transform(F.coalesce(whole_word, pieces), lambda piece: rank(piece))
-
-        return let(F.hex(word), ids)
-
-    def _outranked_ranks(self) -> Column:
-        """The tokens that begin or end one of lower rank: making one may open an earlier merge."""
-        found = {
-            self.ranks[part]
-            for token, rank in self.ranks.items()
-            for length in range(2, len(token))
-            for part in (token[:length], token[-length:])
-            if self.ranks.get(part, -1) > rank
-        }
-        return array_literal(sorted(found), "array<int>")
-
-
-def _merge_one_by_one(single_bytes: Column, rank: _RankOf) -> Column:
-    """Fold the pieces beside the ranks of their joints. A merge looks up only two new joints."""
-
-    def state_of(pieces: Column, joints: Column) -> Column:
-        return F.struct(pieces.alias("pieces"), joints.alias("joints"))
-
-    def merged(pieces: Column, joints: Column, at: Column) -> Column:
-        before, left, right, after = (F.get(pieces, at + step) for step in (-2, -1, 0, 1))
-        new_joints = F.array(F.concat(before, left, right), F.concat(left, right, after))
-        rest = F.size(joints)
-        return state_of(
-            F.concat(
-                F.slice(pieces, 1, at - 1),
-                F.array(F.concat(left, right)),
-                F.slice(pieces, at + 2, rest),
-            ),
-            F.concat(
-                F.slice(joints, 1, at - 1),
-                F.transform(new_joints, lambda pair: rank(pair)),
-                F.slice(joints, at + 3, rest),
-            ),
+
+def _word_ids(word: Column, rank: _RankOf) -> Column:
+    def ids(digits: Column) -> Column:
+        return (
+            F.when(rank(digits).isNotNull(), F.array(rank(digits)))
+            .when(F.octet_length(word) <= LONG_WORD_BYTES, _merge_one_by_one(digits, rank))
+            .otherwise(_merge_rank_by_rank(digits, rank))
         )
 
-    def step(state: Column, _: Column) -> Column:
-        lowest = F.array_position(state.joints, F.array_min(state.joints)).cast("int") - 1
-        return let(
-            lowest,
-            lambda at: F.when(at.isNull(), state).otherwise(merged(state.pieces, state.joints, at)),
+    return let(F.hex(word), ids)
+
+
+def _merge_one_by_one(digits: Column, rank: _RankOf) -> Column:
+    """Fold an array with one number per byte, for the joint before it.
+
+    The number packs the rank of the two pieces that meet there, their start and their end. So the
+    minimum is the next merge, and a merge looks up only the joints on either side of it.
+    """
+
+    def rank_between(start: Column, end: Column) -> Column:
+        return let(digits.substr(start * 2 + 1, (end - start) * 2), rank)
+
+    def joint(start: Column, end: Column) -> Column:
+        ranked = F.coalesce(F.shiftleft(rank_between(start, end).cast("long"), 32), F.lit(_NO_RANK))
+        return ranked.bitwiseOR(F.shiftleft(start, 16).bitwiseOR(end))
+
+    def start_of(packed: Column) -> Column:
+        return F.shiftright(packed, 16).bitwiseAND(0xFFFF).cast("int")
+
+    def end_of(packed: Column) -> Column:
+        return packed.bitwiseAND(0xFFFF).cast("int")
+
+    def merged(joints: Column, start: Column, end: Column) -> Column:
+        return F.transform(
+            joints,
+            lambda old, at: F.when((at > end) | (at < start) | (at == 0), old)
+            .when(at == start, joint(start_of(old), end))
+            .when(at == end, joint(start, end_of(old)))
+            .otherwise(_MERGED),
         )
 
-    no_joint = F.array(F.lit(None).cast("int"))
-    start = state_of(single_bytes, F.concat(no_joint, _ranks_with_next(single_bytes, rank)))
-    return F.aggregate(single_bytes, start, step).pieces
+    def step(joints: Column, _: Column) -> Column:
+        def apply(best: Column) -> Column:
+            after = let(start_of(best), lambda s: let(end_of(best), lambda e: merged(joints, s, e)))
+            return F.when(best < _NO_RANK, after).otherwise(joints)
 
+        return let(F.array_min(joints), apply)
 
-def _merge_rank_by_rank(single_bytes: Column, rank: _RankOf, outranked: Column) -> Column:
-    """Fold the pieces as the text ``<61><62>``, in which one replacement merges a pair everywhere."""
+    def ids(joints: Column) -> Column:
+        def pieces(cuts: Column) -> Column:
+            ends = F.transform(cuts, lambda _, i: F.coalesce(F.get(cuts, i + 1), F.size(joints)))
+            return F.zip_with(cuts, ends, rank_between)
+
+        open_joints = F.transform(joints, lambda packed, at: F.when(packed < _MERGED, at))
+        return let(F.filter(open_joints, lambda at: at.isNotNull()), pieces)
+
+    places = F.sequence(F.lit(0), F.shiftright(F.octet_length(digits), 1) - 1)
+    apart = F.transform(places, lambda i: F.when(i > 0, joint(i - 1, i + 1)).otherwise(_NO_RANK))
+    return F.aggregate(places, apart, step, ids)
+
+
+def _merge_rank_by_rank(digits: Column, rank: _RankOf) -> Column:
+    """Fold the pieces as the text ``<61><62>``, in which one replacement merges a pair everywhere.
+
+    Where the new piece could open a merge of still lower rank, only the leftmost pair is merged.
+    """
 
     def pieces_of(marked: Column) -> Column:
         return F.regexp_extract_all(marked, F.lit(r"\w+"), 0)
@@ -165,28 +175,40 @@ def _merge_rank_by_rank(single_bytes: Column, rank: _RankOf, outranked: Column)
     def state_of(marked: Column, done: bool) -> Column:
         return F.struct(marked.alias("marked"), F.lit(done).alias("done"))
 
-    def merged(marked: Column, pieces: Column, joints: Column) -> Column:
-        lowest = F.array_min(joints)
+    def merged(marked: Column, pieces: Column, joints: Column, lowest: Column) -> Column:
+        def opened(at: Column) -> Column:
+            before, left, right, after = (F.get(pieces, at + step) for step in (-1, 0, 1, 2))
+            new = F.concat(left, right)
+            pairs = F.array(F.concat(before, new), F.concat(new, after), F.concat(new, new))
+            return F.array_min(F.transform(pairs, rank))
+
+        next_ranks = F.transform(joints, lambda joint, at: F.when(joint == lowest, opened(at)))
         pair = F.slice(pieces, F.array_position(joints, lowest).cast("int"), 2)
         apart, joined = _bracketed(pair, "><"), _bracketed(pair, "")
         leftmost = F.overlay(marked, joined, F.position(apart, marked), F.length(apart))
-        changed = F.when(F.array_contains(outranked, lowest), leftmost)
+        changed = F.when(F.array_min(next_ranks) < lowest, leftmost)
         changed = changed.otherwise(F.replace(marked, apart, joined))
         return F.when(lowest.isNull(), state_of(marked, True)).otherwise(state_of(changed, False))
 
     def step(state: Column, _: Column) -> Column:
-        def with_joints(pieces: Column) -> Column:
-            return let(_ranks_with_next(pieces, rank), lambda j: merged(state.marked, pieces, j))
-
-        return F.when(state.done, state).otherwise(let(pieces_of(state.marked), with_joints))
-
-    start = state_of(_bracketed(single_bytes, "><"), False)
-    return pieces_of(F.aggregate(single_bytes, start, step).marked)
-
+        def advance(pieces: Column) -> Column:
+            pairs = F.transform(pieces, lambda piece, i: F.concat(piece, F.get(pieces, i + 1)))
+            return let(
+                F.transform(pairs, rank),
+                lambda ranks: let(F.array_min(ranks), partial(merged, state.marked, pieces, ranks)),
+            )
 
-def _ranks_with_next(pieces: Column, rank: _RankOf) -> Column:
-    pairs = F.transform(pieces, lambda piece, i: F.concat(piece, F.get(pieces, i + 1)))
-    return F.transform(pairs, lambda pair: rank(pair))
+        return F.when(state.done, state).otherwise(let(pieces_of(state.marked), advance))
+
+    single_bytes = F.regexp_extract_all(digits, F.lit(".."), 0)
+    # Spark copies the state after every step, so finished words skip whole blocks of steps.
+    steps = F.sequence(F.lit(0), F.sqrt(F.octet_length(digits)).cast("int"))
+    folded = F.aggregate(
+        steps,
+        state_of(_bracketed(single_bytes, "><"), False),
+        lambda state, _: F.when(state.done, state).otherwise(F.aggregate(steps, state, step)),
+    )
+    return F.transform(pieces_of(folded.marked), rank)
 
 
 def _bracketed(pieces: Column, between: str) -> Column:

@@ -32,7 +32,7 @@ def text_digest(text: Column | str) -> Column:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, even if the body uses it inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def concat_bytes(pieces: Column) -> Column:
@@ -41,7 +41,7 @@ def concat_bytes(pieces: Column) -> Column:
 
 
 def set_aside(rows: DataFrame, *needed: str) -> DataFrame:
-    """Rename all but the needed columns by position, so that no name can clash with a working one."""
+    """Rename all but the needed columns by position, so that none clashes with a working one."""
     return rows.toDF(*[n if n in needed else _aside(i) for i, n in enumerate(rows.columns)])
 
 
