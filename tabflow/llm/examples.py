@@ -14,8 +14,12 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_examples:
     several texts gives the greatest, and a null text counts as empty.
     """
     given = labels.select("doc_id", verbatim(label).cast("int").alias("label"))
+    usable = given.where(F.isnotnull("doc_id") & F.col("label").isin(0, 1))
+    ids = usable.agg(F.approx_count_distinct("doc_id")).first()[0]
+    # A generous cut by hash comes first, so the final ranking is small however many labels exist.
+    highest_hash = 2.0**64 * (2 * max_examples / max(ids, 1) - 0.5)
     chosen = (
-        given.where(F.isnotnull("doc_id") & F.col("label").isin(0, 1))
+        usable.where(F.xxhash64("doc_id") <= highest_hash)
         .groupBy("doc_id")
         .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
         .where(F.col("label") == F.col("highest"))
