@@ -25,6 +25,7 @@ from tabflow.operators.split import SIDE
 from tabflow.passengers import DATASET
 from tabflow.schema import require_columns, verbatim
 from tabflow.sources.files import write_json
+from tabflow.sources.scratch import scratch_scope
 from tabflow.sources.tables import read_table, replace_table
 
 _log = logging.getLogger(__name__)
@@ -53,25 +54,16 @@ def train(
     The model is saved with the table's statistics, so it can score raw rows on its own, and again
     as a standard Spark ML model (``portable_path``). Use the dataset that made the table.
     """
-    spec, by_key = dataset.spec, dataset.split == "key"
     table = read_table(spark, model_table_path)
-    needed = [spec.key, "features", "label"]
-    require_columns(table, needed if by_key else [*needed, SIDE], model_table_path)
-    raw = dataset.read(spark, input_path)
-    require_columns(raw, [spec.key, spec.label, *spec.inputs], input_path)
+    needed = [dataset.spec.key, "features", "label"]
+    require_columns(table, needed if dataset.split == "key" else [*needed, SIDE], model_table_path)
     encoder = FeatureEncoder.load(spark, encoder_path(model_table_path))
-
-    with cached(dataset.with_sides(raw).where(F.col(SIDE) == "test").drop(SIDE)) as raw_test:
+    with scratch_scope(spark), cached(_raw_test_rows(spark, input_path, dataset)) as raw_test:
         # Counting fills the cache, so the CSV is parsed while the fit runs.
         fit_and_test = partial(_fit_and_test, table, encoder, dataset)
         fit, _ = run_together(spark, fit_and_test, raw_test.count)
-
-        def report() -> DataFrame:
-            if by_key:
-                return enrich_predictions(fit.tested, raw_test, spec.key)
-            return _as_report(fit.classifier.score(raw_test.where(spec.is_usable())), raw_test)
-
         with cached(fit.tested):
+            report = partial(_held_out_report, fit, raw_test, dataset)
             return _finish(fit, report, model_path, predictions_path)
 
 
@@ -135,6 +127,19 @@ class _Fit(NamedTuple):
     tested: DataFrame
 
 
+def _raw_test_rows(spark: SparkSession, input_path: str, dataset: Dataset) -> DataFrame:
+    spec, raw = dataset.spec, dataset.read(spark, input_path)
+    require_columns(raw, [spec.key, spec.label, *spec.inputs], input_path)
+    return dataset.with_sides(raw).where(F.col(SIDE) == "test").drop(SIDE)
+
+
+def _held_out_report(fit: _Fit, raw_test: DataFrame, dataset: Dataset) -> DataFrame:
+    """Held-out keys are reported with all their raw rows, and held-out rows as themselves."""
+    if dataset.split == "key":
+        return enrich_predictions(fit.tested, raw_test, dataset.spec.key)
+    return _as_report(fit.classifier.score(raw_test.where(dataset.spec.is_usable())), raw_test)
+
+
 def _as_report(scored: DataFrame, raw: DataFrame) -> DataFrame:
     probability = probability_pair(F.col("probability")).alias("probability")
     return scored.select(*map(verbatim, raw.columns), "prediction", probability)
