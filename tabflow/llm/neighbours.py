@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by cosine, with one small-world graph per shard.
 
-Rows are hashed into shards of bounded size by their id, so a very frequent vector is spread over
+Distinct rows are hashed into shards of bounded size, so a very frequent vector or id is spread over
 all of them. The index is a table with one row per node, which can be saved as Parquet. Every block
 of queries visits every shard, and the shards' results are merged by their exact scores.
 """
@@ -43,7 +43,7 @@ def build_index(
     if not 2 <= degree <= beam:
         raise ValueError("The degree must be at least 2 and at most the beam")
     vectors = _usable(rows, key, vector)
-    shard = _part_of(F.col("id"), math.ceil(rows.count() / shard_rows))
+    shard = _part_of_row(math.ceil(rows.count() / shard_rows))
     shards = vectors.withColumn("shard", shard).groupBy("dims", "shard")
     return materialize(shards.applyInArrow(lambda table: _build_shard(table, degree, beam), _INDEX))
 
@@ -70,12 +70,14 @@ def nearest_neighbours(
     group = ["dims", "shard", "block"]
     shards = index.agg(F.zeroifnull(F.max("shard"))).first()[0] + 1
     blocks = math.ceil(queries.count() / block_rows)
-    asked = _usable(queries, key, vector).withColumn("block", _part_of(F.col("id"), blocks))
+    asked = _usable(queries, key, vector).withColumn("block", _part_of_row(blocks))
     matches = (
         index.withColumn("block", _every_part(blocks))
         .groupBy(*group)
         .cogroup(asked.withColumn("shard", _every_part(shards)).groupBy(*group))
         .applyInArrow(search, from_arrow_schema(_MATCHES))
+        .groupBy("query_id", "vec_id")
+        .agg(F.max("score").alias("score"))
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = matches.select("query_id", rank.alias("rank"), "vec_id", "score")
@@ -86,11 +88,11 @@ def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     typed = rows.select(verbatim(key).cast("long"), verbatim(vector).cast("array<double>"))
     sound = F.forall("vector", is_finite) & F.exists("vector", lambda value: value != 0)
     usable = typed.toDF("id", "vector").where(F.isnotnull("id") & sound)
-    return usable.withColumn("dims", F.size("vector"))
+    return usable.distinct().withColumn("dims", F.size("vector"))
 
 
-def _part_of(key: Column, parts: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(max(parts, 1)))
+def _part_of_row(parts: int) -> Column:
+    return F.pmod(F.xxhash64("id", "vector"), F.lit(max(parts, 1)))
 
 
 def _every_part(parts: int) -> Column:
