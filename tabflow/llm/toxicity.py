@@ -28,6 +28,8 @@ from tabflow.sources.scratch import scratch_scope
 
 # The weight of a standing vote for "not toxic". It decides when no example is near.
 _DEFAULT_VOTE = 0.5
+# Longer Newton steps could overshoot where toxic examples are rare.
+_LONGEST_STEP = 2.0
 
 _SLICE_BYTES = 2**22
 _SHINGLE_WORDS = 5
@@ -112,8 +114,7 @@ def fit_toxicity(
     The sample has at most ``max_examples`` texts, and is thinned if they would give the index more
     than ``max_postings`` pairs of text and term. That bounds the model, which every task gets. Near
     copies with one label count as one example. A term is used if at least ``min_term_precision`` of
-    its examples are toxic and chance cannot explain that. Without usable labels, all scores are
-    0.5.
+    its examples are toxic and chance cannot explain that. With no usable label, scores are 0.5.
     """
     with scratch_scope(docs.sparkSession):
         examples = materialize(_without_copies(labelled_texts(docs, labels, label, max_examples)))
@@ -219,7 +220,8 @@ def _platt_curve(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     for _ in range(50):
         fitted = _sigmoid(design @ terms)
         curvature = design.T * (fitted * (1 - fitted)) @ design + 1e-3 * np.eye(2)
-        terms += np.linalg.solve(curvature, design.T @ (targets - fitted))
+        step = np.linalg.solve(curvature, design.T @ (targets - fitted))
+        terms += step / max(np.abs(step).max() / _LONGEST_STEP, 1)
     return float(terms[0]), float(terms[1])
 
 
