@@ -1,10 +1,12 @@
 """Fitted results agree with a brute-force fit of the same rows in numpy."""
 
 import hashlib
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from tabflow.operators import backtest
 from tabflow.passengers import FEATURES
 from tabflow.plans import other_tables, training
 from tabflow.plans.shared_sql import (
@@ -160,7 +162,16 @@ def test_backtest_knows_nothing_from_the_tested_month_or_later(spark, data_dir):
         tested = f"(SELECT * FROM {booked} AND {month} = '{start}')"
         train, test = (query(data_dir, encoded(rows, known)) for rows in (known, tested))
         expected.append((start.date(), len(train), len(test), loss(fit(train), test)))
-    assert_rows(training.monthly_backtest(spark, data_dir), expected)
+    fitted_rows, fit_jointly = [], backtest.fit_jointly
+
+    def counting(rows, *arguments):
+        fitted_rows.append(rows.count())
+        return fit_jointly(rows, *arguments)
+
+    with patch.object(backtest, "fit_jointly", counting):
+        assert_rows(training.monthly_backtest(spark, data_dir), expected)
+    # All months share one copy of the last month's training rows.
+    assert fitted_rows == [max(train_rows for _, train_rows, *_ in expected)]
 
 
 def test_retraining_compares_both_models_on_the_same_rows(spark, sample_dir):
