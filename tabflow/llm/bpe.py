@@ -1,8 +1,7 @@
 """Byte-level BPE as Spark higher-order functions.
 
-A word is an array of byte pieces, and a fold merges its lowest-ranked pair of neighbours until no
-pair has a rank. The ranks are a literal of the plan. Spark searches a map from end to end, so maps
-are held as arrays of small maps that a hash of the key selects.
+A word starts as an array of byte tokens, and a fold merges its lowest-ranked pair of neighbours
+until no pair has a rank. The ranks are a constant map of the plan.
 
 The most frequent distinct words are folded once and handed to every task as a table of bounded
 size. The long tail is folded where it stands, by the same expression. So only word counts are ever
@@ -10,31 +9,29 @@ shuffled, and neither texts nor tokens are.
 """
 
 import base64
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
+from itertools import accumulate
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.functions.literals import array_literal
-from tabflow.llm.columns import let, or_empty, restored, set_aside
-from tabflow.llm.hashed_maps import hashed_map_literal, hashed_map_of, value_in
+from tabflow.llm.columns import or_empty, restored, set_aside
+from tabflow.llm.hashed_maps import HashedMap, LookUp
+from tabflow.llm.merges import NO_TOKEN, merged_tokens, rank_map
 from tabflow.llm.steps import materialize
+from tabflow.sources.scratch import scratch_scope
+from tabflow.sources.tables import small_table
 
 # Contractions, runs of letters, digits or other signs with one leading space, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Only words up to this size enter the table of frequent words, which bounds its size.
 FREQUENT_WORD_BYTES = 32
-# In longer words than this, all occurrences of a pair are merged in one step.
-LONG_WORD_BYTES = 2048
 
-# Joints above every rank: between pieces that form no token, and inside a piece.
-_NO_RANK, _MERGED = 2**61, 2**62
-
-_RankOf = Callable[[Column], Column]
+_BANDS_PER_DOUBLING = 16
 
 
 @dataclass(frozen=True)
@@ -50,6 +47,8 @@ class Tokenizer:
     def __post_init__(self) -> None:
         if not all(bytes([byte]) in self.ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a rank for each of the 256 bytes")
+        if not all(0 <= rank < NO_TOKEN for rank in self.ranks.values()):
+            raise ValueError(f"Ranks must lie between 0 and {NO_TOKEN - 1}")
 
     @classmethod
     def load(cls, path: str, pattern: str = SPLIT_PATTERN) -> "Tokenizer":
@@ -65,28 +64,18 @@ class Tokenizer:
         folded beforehand changes only the speed.
         """
         words = F.regexp_extract_all(or_empty("text"), F.lit(f"(?U){self.pattern}"), 0)
-        frequent = (
-            docs.select(F.explode(words).alias("key"))
-            .where(F.octet_length("key") <= FREQUENT_WORD_BYTES)
-            .groupBy("key")
-            .count()
-            .where("count > 1")
-            .orderBy(F.desc("count"), "key")
-            .limit(frequent_words)
-            .repartition(docs.sparkSession.sparkContext.defaultParallelism)
-        )
-        folded = self._with_ranks(lambda rank: _word_ids(F.col("key"), rank))
-        table = materialize(frequent.select("key", folded.alias("value")))
-
-        def token_ids(known: Column, rank: _RankOf) -> Column:
-            return F.flatten(
-                F.transform(words, lambda w: F.coalesce(value_in(known, w), _word_ids(w, rank)))
-            )
-
-        # A subquery may not be written inside a lambda. Used once, the optimizer moves it there.
-        rows = set_aside(docs, "text").withColumn("known", hashed_map_of(table))
-        ids = let(F.col("known"), lambda known: self._with_ranks(lambda r: token_ids(known, r)))
-        return restored(rows, docs, token_ids=ids)
+        ranks = rank_map(docs.sparkSession, self.ranks)
+        with scratch_scope(docs.sparkSession):
+            frequent = _most_frequent(docs.select(F.explode(words).alias("key")), frequent_words)
+            table = materialize(self._word_table(frequent, ranks), outlive_scope=True)
+        rows, known = HashedMap.of_table(table).attached(set_aside(docs, "text"), "known")
+        rows, ranks = ranks.attached(rows, "ranks")
+
+        def token_ids(ids_of: LookUp) -> Column:
+            by_word = F.transform(words, lambda w: F.coalesce(ids_of(w), self._folded(w, ranks)))
+            return F.flatten(by_word)
+
+        return restored(rows, docs, token_ids=known.bind(token_ids))
 
     def decode(self, token_ids: Column) -> Column:
         """The bytes of an array of ids; null for null. An unknown or null id gives U+FFFD."""
@@ -96,120 +85,29 @@ class Tokenizer:
         pieces = F.transform(token_ids, lambda rank: F.get(by_id.cast("array<string>"), rank))
         return F.array_join(pieces, "", "�").cast("binary")
 
-    def _with_ranks(self, body: Callable[[_RankOf], Column]) -> Column:
-        """Give an expression the rank of a piece in hex digits, from one copy of the literal."""
-        by_digits = {token.hex().upper(): rank for token, rank in self.ranks.items()}
-        ranks = hashed_map_literal(by_digits, "int")
-        return let(ranks, lambda table: body(lambda piece: value_in(table, piece)))
-
-
-def _word_ids(word: Column, rank: _RankOf) -> Column:
-    def ids(digits: Column) -> Column:
-        return (
-            F.when(rank(digits).isNotNull(), F.array(rank(digits)))
-            .when(F.octet_length(word) <= LONG_WORD_BYTES, _merge_one_by_one(digits, rank))
-            .otherwise(_merge_rank_by_rank(digits, rank))
-        )
-
-    return let(F.hex(word), ids)
-
-
-def _merge_one_by_one(digits: Column, rank: _RankOf) -> Column:
-    """Fold an array with one number per byte, for the joint before it.
-
-    The number packs the rank of the two pieces that meet there, their start and their end. So the
-    minimum is the next merge, and a merge looks up only the joints on either side of it.
-    """
-
-    def rank_between(start: Column, end: Column) -> Column:
-        return let(digits.substr(start * 2 + 1, (end - start) * 2), rank)
-
-    def joint(start: Column, end: Column) -> Column:
-        ranked = F.coalesce(F.shiftleft(rank_between(start, end).cast("long"), 32), F.lit(_NO_RANK))
-        return ranked.bitwiseOR(F.shiftleft(start, 16).bitwiseOR(end))
-
-    def start_of(packed: Column) -> Column:
-        return F.shiftright(packed, 16).bitwiseAND(0xFFFF).cast("int")
-
-    def end_of(packed: Column) -> Column:
-        return packed.bitwiseAND(0xFFFF).cast("int")
-
-    def merged(joints: Column, start: Column, end: Column) -> Column:
-        return F.transform(
-            joints,
-            lambda old, at: F.when((at > end) | (at < start) | (at == 0), old)
-            .when(at == start, joint(start_of(old), end))
-            .when(at == end, joint(start, end_of(old)))
-            .otherwise(_MERGED),
-        )
-
-    def step(joints: Column, _: Column) -> Column:
-        def apply(best: Column) -> Column:
-            after = let(start_of(best), lambda s: let(end_of(best), lambda e: merged(joints, s, e)))
-            return F.when(best < _NO_RANK, after).otherwise(joints)
-
-        return let(F.array_min(joints), apply)
-
-    def ids(joints: Column) -> Column:
-        def pieces(cuts: Column) -> Column:
-            ends = F.transform(cuts, lambda _, i: F.coalesce(F.get(cuts, i + 1), F.size(joints)))
-            return F.zip_with(cuts, ends, rank_between)
-
-        open_joints = F.transform(joints, lambda packed, at: F.when(packed < _MERGED, at))
-        return let(F.filter(open_joints, lambda at: at.isNotNull()), pieces)
-
-    places = F.sequence(F.lit(0), F.shiftright(F.octet_length(digits), 1) - 1)
-    apart = F.transform(places, lambda i: F.when(i > 0, joint(i - 1, i + 1)).otherwise(_NO_RANK))
-    return F.aggregate(places, apart, step, ids)
-
-
-def _merge_rank_by_rank(digits: Column, rank: _RankOf) -> Column:
-    """Fold the pieces as the text ``<61><62>``, in which one replacement merges a pair everywhere.
-
-    Where the new piece could open a merge of still lower rank, only the leftmost pair is merged.
-    """
-
-    def pieces_of(marked: Column) -> Column:
-        return F.regexp_extract_all(marked, F.lit(r"\w+"), 0)
-
-    def state_of(marked: Column, done: bool) -> Column:
-        return F.struct(marked.alias("marked"), F.lit(done).alias("done"))
-
-    def merged(marked: Column, pieces: Column, joints: Column, lowest: Column) -> Column:
-        def opened(at: Column) -> Column:
-            before, left, right, after = (F.get(pieces, at + step) for step in (-1, 0, 1, 2))
-            new = F.concat(left, right)
-            pairs = F.array(F.concat(before, new), F.concat(new, after), F.concat(new, new))
-            return F.array_min(F.transform(pairs, rank))
-
-        next_ranks = F.transform(joints, lambda joint, at: F.when(joint == lowest, opened(at)))
-        pair = F.slice(pieces, F.array_position(joints, lowest).cast("int"), 2)
-        apart, joined = _bracketed(pair, "><"), _bracketed(pair, "")
-        leftmost = F.overlay(marked, joined, F.position(apart, marked), F.length(apart))
-        changed = F.when(F.array_min(next_ranks) < lowest, leftmost)
-        changed = changed.otherwise(F.replace(marked, apart, joined))
-        return F.when(lowest.isNull(), state_of(marked, True)).otherwise(state_of(changed, False))
-
-    def step(state: Column, _: Column) -> Column:
-        def advance(pieces: Column) -> Column:
-            pairs = F.transform(pieces, lambda piece, i: F.concat(piece, F.get(pieces, i + 1)))
-            return let(
-                F.transform(pairs, rank),
-                lambda ranks: let(F.array_min(ranks), partial(merged, state.marked, pieces, ranks)),
-            )
-
-        return F.when(state.done, state).otherwise(let(pieces_of(state.marked), advance))
-
-    single_bytes = F.regexp_extract_all(digits, F.lit(".."), 0)
-    # Spark copies the state after every step, so finished words skip whole blocks of steps.
-    steps = F.sequence(F.lit(0), F.sqrt(F.octet_length(digits)).cast("int"))
-    folded = F.aggregate(
-        steps,
-        state_of(_bracketed(single_bytes, "><"), False),
-        lambda state, _: F.when(state.done, state).otherwise(F.aggregate(steps, state, step)),
-    )
-    return F.transform(pieces_of(folded.marked), rank)
-
-
-def _bracketed(pieces: Column, between: str) -> Column:
-    return F.concat(F.lit("<"), F.array_join(pieces, between), F.lit(">"))
+    def _word_table(self, words: DataFrame, ranks: HashedMap) -> DataFrame:
+        """The ids of these distinct words, and of all that are one token whatever merges give."""
+        spark = words.sparkSession
+        tokens = small_table(spark, self.ranks.items(), "token binary, rank int")
+        whole = tokens.selectExpr("string(token) AS key", "array(rank) AS value")
+        whole = materialize(whole.where(F.is_valid_utf8("key")))
+        others = words.join(whole, "key", "anti").repartition(spark.sparkContext.defaultParallelism)
+        others, ranks = ranks.attached(others, "ranks")
+        return whole.union(others.select("key", self._folded(F.col("key"), ranks).alias("value")))
+
+    def _folded(self, word: Column, ranks: HashedMap) -> Column:
+        by_value = array_literal([self.ranks[bytes([byte])] for byte in range(256)], "array<long>")
+        one_character_per_byte = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
+        tokens = F.transform(one_character_per_byte, lambda byte: by_value[F.ascii(byte)])
+        return merged_tokens(tokens, ranks)
+
+
+def _most_frequent(words: DataFrame, most: int) -> DataFrame:
+    """At most that many words. A histogram of counts gives the cut, so no task ranks all words."""
+    counts = words.where(F.octet_length("key") <= FREQUENT_WORD_BYTES).groupBy("key").count()
+    band = F.floor(F.log2("count") * _BANDS_PER_DOUBLING).alias("band")
+    banded = materialize(counts.where("count > 1").select("key", band))
+    histogram = sorted(banded.groupBy("band").count().collect(), reverse=True)
+    totals = accumulate(size for _, size in histogram)
+    too_many = [band for (band, _), total in zip(histogram, totals) if total > most]
+    return banded.where(F.col("band") > max(too_many, default=0))

@@ -1,54 +1,77 @@
-"""Constant-time lookup of text keys inside an expression, where no join can reach.
+"""Constant-time lookup inside an expression, where no join can reach.
 
-A hashed map is an array of small maps. A key lives in the one that its CRC-32 selects.
+Spark searches a map from end to end. A hashed map is therefore an array of small maps, and each key
+lives in the one that a hash of it selects.
+
+The array enters the plan as a scalar subquery. Tasks then get it as one block of bytes, and Spark
+does not print its megabytes into every description of the plan, as it would for ``lit``.
 """
 
-import zlib
-from collections.abc import Mapping
-from typing import Any
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.functions.literals import array_literal
-
-_KEYS_PER_SLOT = 3
-
-
-def hashed_map_literal(entries: Mapping[str, Any], value_type: str) -> Column:
-    """The entries as a constant of the plan."""
-    slots: list[dict[str, Any]] = [{} for _ in range(_slot_count(len(entries)))]
-    for key, value in entries.items():
-        slots[zlib.crc32(key.encode()) % len(slots)][key] = value
-    return array_literal(slots, f"array<map<string,{value_type}>>")
-
+from tabflow.llm.arrays import list_array, offsets_of
+from tabflow.llm.columns import let
 
-def hashed_map_of(table: DataFrame) -> Column:
-    """A stored table of unique ``key`` and ``value`` as a scalar subquery.
+# From a key to its value; null if the key is null or absent.
+LookUp = Callable[[Column], Column]
 
-    Every task gets all of it, so its size must be bounded.
-    """
-    slots = _slot_count(table.count())
-    entry = F.when(F.isnotnull("key"), F.struct("key", "value"))
-    in_order = F.sort_array(F.collect_list(F.struct("id", "entries")))["entries"]
-    return (
-        table.withColumn("id", _slot(F.col("key"), F.lit(slots)))
-        .unionByName(table.sparkSession.range(slots), allowMissingColumns=True)
-        .groupBy("id")
-        .agg(F.collect_list(entry).alias("entries"))
-        .agg(F.transform(in_order, lambda entries: F.map_from_entries(entries)))
-        .scalar()
-    )
-
-
-def value_in(hashed_map: Column, key: Column) -> Column:
-    """The key's value; null if the key is null or absent."""
-    return hashed_map[_slot(key, F.size(hashed_map))][key]
-
-
-def _slot(key: Column, slots: Column) -> Column:
-    return F.crc32(key.cast("binary")) % slots
+_KEYS_PER_SLOT = 3
 
 
-def _slot_count(keys: int) -> int:
-    return keys // _KEYS_PER_SLOT + 1
+@dataclass(frozen=True)
+class HashedMap:
+    """The array of small maps, and the function that gives a key's place in it."""
+
+    slots: Column
+    slot_of: Callable[[Column], Column]
+
+    @classmethod
+    def literal(cls, spark: SparkSession, entries: Mapping[int, int]) -> Self:
+        """A constant map between non-negative integers."""
+        count = len(entries) // _KEYS_PER_SLOT | 1
+        keys, values = (np.fromiter(side, np.int64) for side in (entries, entries.values()))
+        order = np.argsort(keys % count)
+        offsets = offsets_of(np.bincount(keys % count, minlength=count)).astype(np.int32)
+        slots = list_array([count], pa.MapArray.from_arrays(offsets, keys[order], values[order]))
+        one_row = spark.createDataFrame(pa.table({"slots": slots}))
+        return cls(one_row.scalar(), lambda key: key % count)
+
+    @classmethod
+    def of_table(cls, table: DataFrame) -> Self:
+        """A stored table of a unique text ``key`` and a ``value``.
+
+        Every task gets all of it, so its size must be bounded.
+        """
+        count = 2 ** (table.count() // _KEYS_PER_SLOT).bit_length()
+
+        def slot_of(key: Column) -> Column:
+            return F.crc32(key.cast("binary")).bitwiseAND(count - 1)
+
+        entry = F.when(F.isnotnull("key"), F.struct("key", "value"))
+        in_order = F.sort_array(F.collect_list(F.struct("id", "entries")))["entries"]
+        slots = (
+            table.withColumn("id", slot_of(F.col("key")))
+            .unionByName(table.sparkSession.range(count), allowMissingColumns=True)
+            .groupBy("id")
+            .agg(F.collect_list(entry).alias("entries"))
+            .agg(F.transform(in_order, lambda entries: F.map_from_entries(entries)))
+        )
+        return cls(slots.scalar(), slot_of)
+
+    def attached(self, rows: DataFrame, name: str) -> tuple[DataFrame, Self]:
+        """The rows with the map as a column, and the map that the next ``select`` must bind once.
+
+        A subquery may not be written inside a lambda, but the optimizer moves it there.
+        """
+        return rows.withColumn(name, self.slots), replace(self, slots=F.col(name))
+
+    def bind(self, body: Callable[[LookUp], Column]) -> Column:
+        """Build an expression that may look up keys in many places, with one copy of the map."""
+        return let(self.slots, lambda slots: body(lambda key: slots[self.slot_of(key)][key]))

@@ -8,7 +8,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from tabflow.llm import bpe, queries
+from tabflow.llm import merges, queries
 from tabflow.llm.bpe import Tokenizer
 from tests.llm.brute_force import sha256
 from tests.llm.corpora import assert_clashes_untouched, documents, with_clashes
@@ -25,10 +25,10 @@ def library_ids(tokenizer):
     return lambda text: encoding.encode_ordinary(text or "")
 
 
-def assert_like_library(tokenizer, docs):
+def assert_like_library(tokenizer, docs, **options):
     ids = library_ids(tokenizer)
     decoded = tokenizer.decode(F.col("token_ids"))
-    rows = tokenizer.encode(docs).withColumn("bytes", decoded).collect()
+    rows = tokenizer.encode(docs, **options).withColumn("bytes", decoded).collect()
     assert len(rows) == docs.count()
     for row in rows:
         assert row.token_ids == ids(row.text), row.text
@@ -43,12 +43,12 @@ def test_odd_texts_are_encoded_like_the_library_does(spark, tokenizer):
     texts += ["".join(rng.choices("etaoin", k=2_500)), "many short words " * 20_000]
     texts += ["".join(rng.choices(letters, k=60)) for _ in range(100)]
     docs = with_clashes(documents(spark, [(None, text) for text in texts + texts[:4]]), "token_ids")
-    assert_clashes_untouched(assert_like_library(tokenizer, docs))
+    assert_clashes_untouched(assert_like_library(tokenizer, docs, frequent_words=20))
 
 
 @pytest.mark.parametrize("long_word_bytes", [0, 2048])
 def test_both_folds_follow_ranks_in_any_order(spark, monkeypatch, long_word_bytes):
-    monkeypatch.setattr(bpe, "LONG_WORD_BYTES", long_word_bytes)
+    monkeypatch.setattr(merges, "LONG_WORD_BYTES", long_word_bytes)
     rng = random.Random(2)
     pieces = [bytes(piece) for size in (2, 3, 4) for piece in product(b"abc", repeat=size)]
     tokenizer = Tokenizer(SINGLE_BYTES | {p: n for n, p in enumerate(rng.sample(pieces, 80), 256)})
@@ -62,8 +62,8 @@ def test_report_matches_the_library_and_shuffles_no_text(spark, tokenizer, sampl
         (doc_id, len(ids(text)), sha256(",".join(map(str, ids(text)))), sha256(text))
         for doc_id, text in sample_docs
     ]
-    # As a column of its own, the table of frequent words would be copied into every row.
-    assert not re.search(r"AS known#|hashpartitioning\(doc_id", physical_plan(report))
+    # As columns of their own, the maps would be copied into every row.
+    assert not re.search(r"AS (known|ranks)#|hashpartitioning\(doc_id", physical_plan(report))
     assert_rows(report, expected)
 
 
