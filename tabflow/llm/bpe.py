@@ -17,6 +17,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabflow.functions.generators import computed_once
 from tabflow.functions.literals import array_literal
 from tabflow.llm.columns import or_empty, restored, set_aside
 from tabflow.llm.hashed_maps import HashedMap, LookUp
@@ -26,7 +27,7 @@ from tabflow.sources.scratch import scratch_scope
 from tabflow.sources.tables import small_table
 
 # Contractions, runs of letters, digits or other signs with one leading space, and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # Only words up to this size enter the table of frequent words, which bounds its size.
 FREQUENT_WORD_BYTES = 32
@@ -68,7 +69,8 @@ class Tokenizer:
         with scratch_scope(docs.sparkSession):
             frequent = _most_frequent(docs.select(F.explode(words).alias("key")), frequent_words)
             table = materialize(self._word_table(frequent, ranks), outlive_scope=True)
-        rows, known = HashedMap.of_table(table).attached(set_aside(docs, "text"), "known")
+        rows = set_aside(docs, "text").withColumn("text", computed_once(F.col("text")))
+        rows, known = HashedMap.of_table(table).attached(rows, "known")
         rows, ranks = ranks.attached(rows, "ranks")
 
         def token_ids(ids_of: LookUp) -> Column:
@@ -83,17 +85,18 @@ class Tokenizer:
         by_id = array_literal([tokens.get(n) for n in range(max(tokens) + 1)], "array<binary>")
         # Spark joins only text, and leaves its bytes as they are even where a piece is not UTF-8.
         pieces = F.transform(token_ids, lambda rank: F.get(by_id.cast("array<string>"), rank))
-        return F.array_join(pieces, "", "�").cast("binary")
+        return F.array_join(pieces, "", "\ufffd").cast("binary")
 
     def _word_table(self, words: DataFrame, ranks: HashedMap) -> DataFrame:
         """The ids of these distinct words, and of all that are one token whatever merges give."""
         spark = words.sparkSession
         tokens = small_table(spark, self.ranks.items(), "token binary, rank int")
-        whole = tokens.selectExpr("string(token) AS key", "array(rank) AS value")
+        whole = tokens.selectExpr("string(token) AS key", "array(rank) AS whole")
         whole = materialize(whole.where(F.is_valid_utf8("key")))
-        others = words.join(whole, "key", "anti").repartition(spark.sparkContext.defaultParallelism)
-        others, ranks = ranks.attached(others, "ranks")
-        return whole.union(others.select("key", self._folded(F.col("key"), ranks).alias("value")))
+        keys = words.join(whole, "key", "full").repartition(spark.sparkContext.defaultParallelism)
+        keys, ranks = ranks.attached(keys, "ranks")
+        value = F.coalesce("whole", self._folded(F.col("key"), ranks))
+        return keys.select("key", value.alias("value"), F.col("band").alias("priority"))
 
     def _folded(self, word: Column, ranks: HashedMap) -> Column:
         by_value = array_literal([self.ranks[bytes([byte])] for byte in range(256)], "array<long>")

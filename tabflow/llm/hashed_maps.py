@@ -34,10 +34,10 @@ class HashedMap:
 
     @classmethod
     def literal(cls, spark: SparkSession, entries: Mapping[int, int]) -> Self:
-        """A constant map between non-negative integers."""
+        """A constant map between non-negative integers. Earlier entries are found sooner."""
         count = len(entries) // _KEYS_PER_SLOT | 1
         keys, values = (np.fromiter(side, np.int64) for side in (entries, entries.values()))
-        order = np.argsort(keys % count)
+        order = np.argsort(keys % count, stable=True)
         offsets = offsets_of(np.bincount(keys % count, minlength=count)).astype(np.int32)
         slots = list_array([count], pa.MapArray.from_arrays(offsets, keys[order], values[order]))
         one_row = spark.createDataFrame(pa.table({"slots": slots}))
@@ -45,30 +45,32 @@ class HashedMap:
 
     @classmethod
     def of_table(cls, table: DataFrame) -> Self:
-        """A stored table of a unique text ``key`` and a ``value``.
+        """A stored table of a unique text ``key``, a ``value`` and a ``priority``.
 
-        Every task gets all of it, so its size must be bounded.
+        Every task gets all of it, so its size must be bounded. Keys of high priority lead their
+        slots, and are found with one comparison.
         """
         count = 2 ** (table.count() // _KEYS_PER_SLOT).bit_length()
 
         def slot_of(key: Column) -> Column:
             return F.crc32(key.cast("binary")).bitwiseAND(count - 1)
 
-        entry = F.when(F.isnotnull("key"), F.struct("key", "value"))
+        entry = F.when(F.isnotnull("key"), F.struct("priority", "key", "value"))
         in_order = F.sort_array(F.collect_list(F.struct("id", "entries")))["entries"]
         slots = (
             table.withColumn("id", slot_of(F.col("key")))
             .unionByName(table.sparkSession.range(count), allowMissingColumns=True)
             .groupBy("id")
-            .agg(F.collect_list(entry).alias("entries"))
-            .agg(F.transform(in_order, lambda entries: F.map_from_entries(entries)))
+            .agg(F.sort_array(F.collect_list(entry), asc=False).alias("entries"))
+            .agg(F.transform(in_order, lambda slot: F.map_from_arrays(slot.key, slot.value)))
         )
         return cls(slots.scalar(), slot_of)
 
     def attached(self, rows: DataFrame, name: str) -> tuple[DataFrame, Self]:
         """The rows with the map as a column, and the map that the next ``select`` must bind once.
 
-        A subquery may not be written inside a lambda, but the optimizer moves it there.
+        A subquery may not be written inside a lambda, but the optimizer moves it there. It does so
+        only if the columns that the ``select`` uses twice are stored or ``computed_once``.
         """
         return rows.withColumn(name, self.slots), replace(self, slots=F.col(name))
 

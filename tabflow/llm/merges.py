@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -12,29 +13,51 @@ from tabflow.llm.hashed_maps import HashedMap, LookUp
 # Three ids fit one long, and the highest id stands for none.
 _ID_BITS = 21
 NO_TOKEN = 2**_ID_BITS - 1
-# In longer words than this, all occurrences of a pair are merged in one step.
+# Words beyond the first size are cut where no token could span the cut. In pieces beyond the
+# second, all occurrences of a pair are merged in one step.
+UNCUT_WORD_BYTES = 64
 LONG_WORD_BYTES = 2048
 
+# Marks a key of the rank map as two bytes that are neighbours inside some token.
+_INSIDE_TOKEN = 1 << 2 * _ID_BITS
+
 
 def rank_map(spark: SparkSession, ranks: Mapping[bytes, int]) -> HashedMap:
-    """A literal from each pair of tokens that together are a token to the rank of that."""
-    pairs = {
-        ranks[token[:cut]] << _ID_BITS | ranks[token[cut:]]: rank
-        for token, rank in ranks.items()
-        for cut in range(1, len(token))
-        if token[:cut] in ranks and token[cut:] in ranks
-    }
+    """A constant map from each pair of tokens that together are a token to the rank of that."""
+    byte_ids, pairs = [ranks[bytes([byte])] for byte in range(256)], {}
+    for token, rank in ranks.items():
+        for cut, (before, after) in enumerate(pairwise(token), 1):
+            pairs[_INSIDE_TOKEN | byte_ids[before] << _ID_BITS | byte_ids[after]] = rank
+            if token[:cut] in ranks and token[cut:] in ranks:
+                pairs[ranks[token[:cut]] << _ID_BITS | ranks[token[cut:]]] = rank
     return HashedMap.literal(spark, pairs)
 
 
-def merged_tokens(tokens: Column, ranks: HashedMap) -> Column:
+def merged_tokens(byte_tokens: Column, ranks: HashedMap) -> Column:
     """Merge the leftmost pair of the lowest rank in a ``rank_map``, for as long as there is one."""
 
-    def merged(rank_of_pair: LookUp, start: Column) -> Column:
-        short = F.when(F.size(start) <= LONG_WORD_BYTES, _merge_one_by_one(start, rank_of_pair))
-        return short.otherwise(_merge_rank_by_rank(start, rank_of_pair))
+    def merged(rank_of_pair: LookUp) -> Column:
+        def fold(piece: Column) -> Column:
+            short = F.when(F.size(piece) <= LONG_WORD_BYTES, _merge_one_by_one(piece, rank_of_pair))
+            return short.otherwise(_merge_rank_by_rank(piece, rank_of_pair))
+
+        pieces = let(byte_tokens, lambda tokens: _independent_pieces(tokens, rank_of_pair))
+        return F.flatten(F.transform(pieces, fold))
+
+    return ranks.bind(merged)
+
+
+def _independent_pieces(tokens: Column, rank_of_pair: LookUp) -> Column:
+    def cut_before(token: Column, at: Column) -> Column:
+        neighbours = _pair(F.get(tokens, at - 1), token).bitwiseOR(_INSIDE_TOKEN)
+        return F.when(let(neighbours, rank_of_pair).isNull(), at)
+
+    def pieces(cuts: Column) -> Column:
+        ends = F.transform(cuts, lambda _, i: F.coalesce(F.get(cuts, i + 1), F.size(tokens)))
+        return F.zip_with(cuts, ends, lambda start, end: F.slice(tokens, start + 1, end - start))
 
-    return ranks.bind(lambda rank_of_pair: let(tokens, partial(merged, rank_of_pair)))
+    cuts = F.filter(F.transform(tokens, cut_before), lambda at: at.isNotNull())
+    return F.when(F.size(tokens) <= UNCUT_WORD_BYTES, F.array(tokens)).otherwise(let(cuts, pieces))
 
 
 def _pair(left: Column, right: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import string
 from itertools import product
 
 import pytest
@@ -14,14 +15,13 @@ from tests.llm.brute_force import sha256
 from tests.llm.corpora import assert_clashes_untouched, documents, with_clashes
 from tests.support import assert_rows, physical_plan
 
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 def library_ids(tokenizer):
     ranks = dict(tokenizer.ranks)
-    encoding = tiktoken.Encoding(
-        "test", pat_str=tokenizer.pattern, mergeable_ranks=ranks, special_tokens={}
-    )
+    encoding = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: encoding.encode_ordinary(text or "")
 
 
@@ -41,6 +41,7 @@ def test_odd_texts_are_encoded_like_the_library_does(spark, tokenizer):
     letters = "aab eE'sdt 12 .!\n\r\t\x00\x1c\x85\xa0\u2028\u200b\ufeff\u0301éßЖ中文😀²٣"
     texts = [None, "", " ", "I'll've <|endoftext|>  it's\n\n", "a" * 30_001, " " * 9_000 + "x"]
     texts += ["".join(rng.choices("etaoin", k=2_500)), "many short words " * 20_000]
+    texts.append("".join(rng.choices(string.ascii_lowercase, k=100_000)))
     texts += ["".join(rng.choices(letters, k=60)) for _ in range(100)]
     docs = with_clashes(documents(spark, [(None, text) for text in texts + texts[:4]]), "token_ids")
     assert_clashes_untouched(assert_like_library(tokenizer, docs, frequent_words=20))
@@ -62,15 +63,22 @@ def test_report_matches_the_library_and_shuffles_no_text(spark, tokenizer, sampl
         (doc_id, len(ids(text)), sha256(",".join(map(str, ids(text)))), sha256(text))
         for doc_id, text in sample_docs
     ]
-    # As columns of their own, the maps would be copied into every row.
-    assert not re.search(r"AS (known|ranks)#|hashpartitioning\(doc_id", physical_plan(report))
+    assert not re.search(r"partitioning\((doc_id|text)", physical_plan(report))
     assert_rows(report, expected)
 
 
+def test_maps_are_not_copied_into_every_row_of_a_computed_text(spark):
+    docs = spark.range(3).select(F.sha1(F.col("id").cast("string")).alias("text"))
+    encoded = Tokenizer(SINGLE_BYTES).encode(docs).where(F.size("token_ids") == 40)
+    assert not re.search(r"AS (known|ranks)#", physical_plan(encoded))
+    assert len(encoded.collect()) == 3
+
+
 def test_unknown_ids_and_empty_tables_have_defined_results(spark):
     tokenizer = Tokenizer(SINGLE_BYTES)
     ids = documents(spark, [([97, 999, -1, None],), (None,)], "ids array<int>")
-    assert_rows(ids.select(tokenizer.decode(F.col("ids"))), [("a���".encode(),), (None,)])
+    decoded = ids.select(tokenizer.decode(F.col("ids")))
+    assert_rows(decoded, [("a\ufffd\ufffd\ufffd".encode(),), (None,)])
     assert tokenizer.encode(documents(spark, [])).collect() == []
 
 
