@@ -2,8 +2,8 @@
 
 Each feature is cut into bins of equal ratio, and rows with the same label and bins form a cell. A
 cell keeps its number of rows and their feature sums. Its rows are so alike that their mean stands
-for them. The summary does not depend on any coefficients or on the order of the rows, and it stops
-growing once the usual combinations have been seen.
+for them. The summary does not depend on any coefficients or on the order of the rows, and it grows
+little once the usual combinations have been seen.
 """
 
 from collections.abc import Mapping, Sequence
