@@ -8,7 +8,7 @@ each example gets from the others, turns a vote into a probability.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -30,6 +30,8 @@ from tabflow.sources.scratch import scratch_scope
 _DEFAULT_VOTE = 0.5
 # Longer Newton steps could overshoot where toxic examples are rare.
 _LONGEST_STEP = 2.0
+# Terms of more examples than this share the last bin of the histogram that sets the test's level.
+_MOST_TEXTS_BINNED = 64
 
 _SLICE_BYTES = 2**22
 _SHINGLE_WORDS = 5
@@ -145,8 +147,9 @@ def _indexed(weights: TermWeights, postings: pa.Table, neighbours: int) -> Toxic
 
 
 def _votes(labels: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+    """The root of the toxic share of the weight, which spreads the small shares of close calls."""
     weights = cosines**2
-    return (weights * labels).sum(axis=1) / (weights.sum(axis=1) + _DEFAULT_VOTE)
+    return np.sqrt((weights * labels).sum(axis=1) / (weights.sum(axis=1) + _DEFAULT_VOTE))
 
 
 def _without_copies(examples: DataFrame) -> DataFrame:
@@ -177,20 +180,40 @@ def _telling_terms(examples: DataFrame, max_terms: int, min_precision: float) ->
 
     tallies = examples.mapInArrow(tally, "term string, toxic long, texts long")
     totals = materialize(tallies.groupBy("term").sum().toDF(*tallies.columns).where("texts > 1"))
-    tested, all_toxic, all_texts = totals.agg(F.count("*"), F.sum("toxic"), F.sum("texts")).first()
-    if not tested or all_toxic in (0, all_texts):
+    toxic, texts = F.col("toxic"), F.col("texts")
+    bins = (
+        totals.groupBy(F.least(texts, F.lit(_MOST_TEXTS_BINNED)).alias("size"))
+        .agg(F.count("*").alias("terms"), F.sum(toxic).alias("toxic"), F.sum(texts).alias("texts"))
+        .collect()
+    )
+    base_rate = sum(row.toxic for row in bins) / max(sum(row.texts for row in bins), 1)
+    if base_rate in (0, 1):
         return pa.array([], pa.string())
-    base_rate, toxic, texts = all_toxic / all_texts, F.col("toxic"), F.col("texts")
     evidence = sum(
         F.zeroifnull(seen * F.log(seen / (texts * rate)))
         for seen, rate in ((toxic, base_rate), (texts - toxic, 1 - base_rate))
     )
     telling = totals.where(toxic >= texts * max(min_precision, base_rate))
-    significant = telling.where(evidence > math.log(tested))
-    strongest = significant.orderBy(-evidence, "term").limit(max_terms)
+    needed = evidence_needed({row.size: row.terms for row in bins}, base_rate)
+    strongest = telling.where(evidence > needed).orderBy(-evidence, "term").limit(max_terms)
     return pa.array([row.term for row in strongest.collect()], pa.string())
 
 
+def evidence_needed(terms_by_size: Mapping[int, int], base_rate: float) -> float:
+    """The log-likelihood ratio that a term must exceed: the log of the number of terms that could.
+
+    A term's size is its number of examples. Most terms are too small to pass even if all their
+    examples were toxic, so they do not count as tests (Tarone, 1990).
+    """
+
+    def level(least_size: int) -> float:
+        tested = sum(terms for size, terms in terms_by_size.items() if size >= least_size)
+        best_of_smaller = (least_size - 1) * -math.log(base_rate)
+        return max(math.log(tested), best_of_smaller + 1e-9)
+
+    return min(map(level, range(1, max(terms_by_size) + 1)))
+
+
 def _inverse_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = np.zeros(len(vocabulary), np.int64)

@@ -10,7 +10,7 @@ import pytest
 from tabflow.llm import queries
 from tabflow.llm.block_max import BlockMaxIndex
 from tabflow.llm.terms import term_counts
-from tabflow.llm.toxicity import fit_toxicity
+from tabflow.llm.toxicity import evidence_needed, fit_toxicity
 from tabflow.sources.tables import load_table, small_table
 from tests.llm.corpora import assert_clashes_untouched, documents, mutated, prose, with_clashes
 from tests.support import assert_rows, pairwise_auc, physical_plan
@@ -63,6 +63,12 @@ def test_terms_come_from_distinct_examples_and_their_frequencies_from_all(corpus
     assert idf["blurgh"] == pytest.approx(1 + np.log(541 / (1 + holders)))
 
 
+def test_terms_too_rare_to_pass_do_not_count_as_tests():
+    assert evidence_needed({9: 1_000}, 0.1) == pytest.approx(np.log(1_000))
+    assert evidence_needed({2: 10**9, 4: 400, 9: 601}, 0.1) == pytest.approx(np.log(1_001))
+    assert 4 * np.log(10) < evidence_needed({4: 10**9, 5: 10}, 0.1) < 5 * np.log(10)
+
+
 def test_odd_rows_are_scored_by_their_whole_text_alone(spark, model):
     long = "calm " * 100_000
     cases = [(None, None, 0), (1, "", 0), (1, "", 0), (2, long, 0)]
@@ -87,6 +93,13 @@ def test_without_usable_labels_every_score_is_a_half(spark):
     assert fit_toxicity(docs.limit(0), labels).score(docs.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("label", [0, 1])
+def test_examples_of_one_label_give_every_text_that_label(spark, label):
+    docs = documents(spark, [(n, f"shared words {n}") for n in range(30)])
+    model = fit_toxicity(docs, small_table(spark, [(n, label) for n in range(20)], LABELS))
+    assert_rows(model.score(docs).select("predicted").distinct(), [(label,)])
+
+
 def test_report_is_accurate_on_the_held_out_third(spark, sample_dir):
     report = queries.toxicity_scores(spark, sample_dir)
     rows = report.join(load_table(spark, sample_dir, "labels"), "doc_id", "left").toPandas()
