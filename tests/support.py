@@ -67,6 +67,12 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def partition_rows(result):
+    """The numbers of rows in the partitions that have any, from least to most."""
+    sizes = result.selectExpr("spark_partition_id() AS part").groupBy("part").count()
+    return sorted(row["count"] for row in sizes.collect())
+
+
 def assert_matches_sql(result, sql, data_dir):
     """The DataFrame has the columns, types and rows of the SQL."""
     cursor = database(data_dir).execute(sql)
