@@ -16,11 +16,11 @@ from tabflow.functions.numeric import sigmoid
 from tabflow.functions.text import probability_pair
 from tabflow.jobs.preprocess import encoder_path
 from tabflow.operators.classifier import Classifier, fit_regression
-from tabflow.operators.encoding import FeatureEncoder, model_table
+from tabflow.operators.encoding import FeatureEncoder, model_row_bytes, model_table
 from tabflow.operators.joins import join_spread
 from tabflow.operators.metrics import evaluate
 from tabflow.operators.portable import portable_model
-from tabflow.operators.sizes import ModelTooLargeError
+from tabflow.operators.sizes import ModelTooLargeError, bound_partitions
 from tabflow.operators.split import SIDE
 from tabflow.passengers import DATASET
 from tabflow.schema import require_columns, verbatim
@@ -148,6 +148,7 @@ def _as_report(scored: DataFrame, raw: DataFrame) -> DataFrame:
 def _fit_and_test(table: DataFrame, encoder: FeatureEncoder, dataset: Dataset) -> _Fit:
     training, test = (table.where(dataset.side() == side) for side in ("train", "test"))
     regression, coefficients = fit_regression(training, dataset.budget)
+    test, _ = bound_partitions(test, model_row_bytes(table))
     return _Fit(Classifier(encoder, coefficients), regression, coefficients.score_vectors(test))
 
 

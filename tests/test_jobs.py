@@ -15,7 +15,7 @@ from tabflow.jobs.preprocess import preprocess, set_aside_path
 from tabflow.jobs.retrain import retrain_and_promote
 from tabflow.jobs.score import read_predictions, score_deliveries, score_received, score_table
 from tabflow.jobs.train import portable_path, trace_rows, train, train_and_score
-from tabflow.operators.classifier import Classifier
+from tabflow.operators.classifier import Classifier, Coefficients
 from tabflow.operators.registry import ModelVersion
 from tabflow.passengers import COLUMNS, DATASET, FEATURES, PASSENGER_SCHEMA
 from tabflow.plans.common import current_model
@@ -27,6 +27,7 @@ from tests.support import (
     converged_terms,
     margins,
     pairwise_auc,
+    partition_rows,
     settings,
     write_csv_file,
 )
@@ -111,6 +112,22 @@ def test_one_split_serves_statistics_fit_evaluation_and_both_models(spark, tmp_p
     assert_rows(portable.select("passenger_id", vector_to_array("probability")[1]), expected)
 
 
+def test_held_out_rows_of_a_crowded_partition_are_scored_by_many_tasks(spark, out, monkeypatch):
+    sizes, score_vectors = [], Coefficients.score_vectors
+
+    def measured(coefficients, table):
+        sizes.extend(partition_rows(table))
+        return score_vectors(coefficients, table)
+
+    monkeypatch.setattr(Coefficients, "score_vectors", measured)
+    raw = small_table(spark, rows(range(3_000)), PASSENGER_SCHEMA).coalesce(1)
+    # Room for 200 rows of eight features, a key and a label.
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(200 * 10 * 8)}):
+        training = train_and_score(raw, DATASET, out("model"), out("scores"))
+    assert max(sizes) <= 200
+    assert sum(sizes) == training.test_rows == training.predictions.where("side = 'test'").count()
+
+
 def test_training_checks_the_model_table(spark, out):
     write_table(spark.range(3).toDF("passenger_id"), out("table"))
     with pytest.raises(MissingColumnsError, match="features, label"):
