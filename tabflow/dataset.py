@@ -13,6 +13,7 @@ from tabflow.operators.features import FeatureSpec
 from tabflow.operators.split import SIDE, Holdout
 from tabflow.schema import Field, Layout
 from tabflow.sources.csv_files import read_csv
+from tabflow.sources.scratch import reused
 
 
 @dataclass(frozen=True)
@@ -55,12 +56,13 @@ class Dataset:
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The raw rows at a path."""
-        return read_csv(spark, path, self.layout, self.line_breaks)
+        key = spark, path, tuple(self.layout or ()), self.line_breaks
+        return reused(key, lambda: read_csv(spark, path, self.layout, self.line_breaks))
 
     def with_sides(self, raw: DataFrame) -> DataFrame:
         """Add the column ``SIDE``, train or test. The same raw rows always get the same sides."""
         if self.split == "random":
-            return self.holdout.draw_sides(raw)
+            return reused((raw, self.holdout), lambda: self.holdout.draw_sides(raw), store=True)
         return raw.withColumn(SIDE, self.holdout.side(self.spec.key))
 
     def narrow(self, raw: DataFrame) -> DataFrame:
