@@ -60,8 +60,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """
     tokenizer, ids = multilingual_tokenizer(), F.col("token_ids")
     original = F.coalesce("text", F.lit("")).cast("binary")
-    added = {"n_tokens": F.size(ids).cast("long"), "round_trips": tokenizer.decode(ids) == original}
-    return tokenizer.encode(docs).withColumns(added).drop("text")
+    encoded = tokenizer.encode(docs).withColumn("n_tokens", F.size(ids).cast("long"))
+    decoded = tokenizer.decode_rows(encoded, "round_trips")
+    return decoded.withColumn("round_trips", F.col("round_trips") == original).drop("text")
 
 
 STAGES = [

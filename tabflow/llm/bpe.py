@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from itertools import accumulate
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,14 +80,35 @@ class Tokenizer:
 
         return restored(rows, docs, token_ids=known.bind(token_ids))
 
-    def decode(self, token_ids: Column) -> Column:
-        """The bytes of an array of ids; null for null. An unknown or null id gives U+FFFD."""
-        tokens = {rank: base64.b64encode(token).decode() for token, rank in self.ranks.items()}
-        by_id = array_literal([tokens.get(n) for n in range(max(tokens) + 1)], "array<binary>")
+    def decode(self, token_ids: Column, vocabulary: Column | None = None) -> Column:
+        """The bytes of an array of ids; null for null. An unknown or null id gives U+FFFD.
+
+        Unless a ``vocabulary`` column holds the tokens by id, they become a literal, which the
+        driver prints into every description of the plan. ``decode_rows`` avoids that.
+        """
+        if vocabulary is None:
+            tokens = [None if t is None else base64.b64encode(t).decode() for t in self._by_id()]
+            vocabulary = array_literal(tokens, "array<binary>").cast("array<string>")
         # Spark joins only text, and leaves its bytes as they are even where a piece is not UTF-8.
-        pieces = F.transform(token_ids, lambda rank: F.get(by_id.cast("array<string>"), rank))
+        pieces = F.transform(token_ids, lambda rank: F.get(vocabulary, rank))
         return F.array_join(pieces, "", "\ufffd").cast("binary")
 
+    def decode_rows(self, encoded: DataFrame, name: str = "decoded") -> DataFrame:
+        """Add what ``decode`` gives for every row's ``token_ids``, replacing a column ``name``.
+
+        The vocabulary enters the plan as a subquery, in the way that a ``HashedMap`` does.
+        """
+        one_row = encoded.sparkSession.createDataFrame(pa.table({"tokens": [self._by_id()]}))
+        vocabulary = one_row.select(F.col("tokens").cast("array<string>")).scalar()
+        ids = F.col("token_ids")
+        rows = set_aside(encoded, "token_ids").withColumn("token_ids", computed_once(ids))
+        rows = rows.withColumn("vocabulary", vocabulary)
+        return restored(rows, encoded, **{name: self.decode(ids, F.col("vocabulary"))})
+
+    def _by_id(self) -> list[bytes | None]:
+        tokens = {rank: token for token, rank in self.ranks.items()}
+        return [tokens.get(rank) for rank in range(max(tokens) + 1)]
+
     def _word_table(self, words: DataFrame, ranks: HashedMap) -> DataFrame:
         """The ids of these distinct words, and of all that are one token whatever merges give."""
         spark = words.sparkSession

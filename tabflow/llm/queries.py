@@ -76,11 +76,12 @@ def multilingual_tokenizer(folder: str | None = None) -> Tokenizer:
 def byte_bpe(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of their decoded bytes."""
     tokenizer, ids = multilingual_tokenizer(tokenizer_dir), F.col("token_ids")
-    return tokenizer.encode(load_table(spark, data_dir, "documents")).select(
+    encoded = tokenizer.encode(load_table(spark, data_dir, "documents"))
+    return tokenizer.decode_rows(encoded).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(ids), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -82,6 +82,23 @@ def test_unknown_ids_and_empty_tables_have_defined_results(spark):
     assert tokenizer.encode(documents(spark, [])).collect() == []
 
 
+def test_rows_are_decoded_like_a_column(spark):
+    tokenizer = Tokenizer(SINGLE_BYTES | {b"\xe4\xb8": 300})
+    ids = [[300, 0xAD, 0xFF, 0], [299, 301, -1, None], [], None]
+    encoded = documents(spark, enumerate(ids), "doc_id long, token_ids array<int>")
+    decoded = tokenizer.decode_rows(with_clashes(encoded, "vocabulary"))
+    rows = sorted(decoded.withColumn("by_column", tokenizer.decode(F.col("token_ids"))).collect())
+    expected = ["中".encode() + b"\xff\x00", "\ufffd".encode() * 4, b"", None]
+    assert [row.decoded for row in rows] == [row.by_column for row in rows] == expected
+    assert_clashes_untouched(rows)
+
+
+def test_report_neither_prints_nor_copies_the_vocabulary(spark, sample_dir):
+    plan = physical_plan(queries.byte_bpe(spark, sample_dir))
+    assert len(plan) < 100_000
+    assert not re.search(r"AS (known|ranks|vocabulary)#", plan)
+
+
 def test_vocabulary_must_cover_all_bytes():
     with pytest.raises(ValueError, match="256 bytes"):
         Tokenizer({b"a": 0})

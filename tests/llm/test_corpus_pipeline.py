@@ -1,6 +1,7 @@
 """Every stage's decisions reach the final token table."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -10,6 +11,7 @@ import corpus_pipeline
 from tabflow.sources.scratch import stored
 from tabflow.sources.tables import load_table, small_table, table_path
 from tests.llm.corpora import assert_clashes_untouched, documents, mutated, prose, with_clashes
+from tests.support import physical_plan
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 PASSAGE = "".join(f" é{number}" for number in range(70))
@@ -67,6 +69,14 @@ def test_run_ends_in_tokens_of_what_the_stages_kept(spark, folder, tokenizer):
     assert not any("grobnik" in row.text or "é" in row.text for row in rows)
 
 
+def test_vocabulary_is_not_printed_into_the_plan_of_the_tokens(spark, folder):
+    tokens = corpus_pipeline.tokenize(spark, documents(spark, [(1, "a few words")]), folder)
+    plan = physical_plan(tokens)
+    assert len(plan) < 100_000
+    assert not re.search(r"AS (known|ranks|vocabulary)#", plan)
+    assert tokens.first().round_trips
+
+
 def test_empty_table_stays_empty(spark, folder):
     nothing = load_table(spark, folder, "documents").limit(0)
     for _, stage in corpus_pipeline.STAGES:
