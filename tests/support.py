@@ -2,6 +2,7 @@
 
 import csv
 import math
+import uuid
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
@@ -73,6 +74,22 @@ def partition_rows(result):
     return sorted(row["count"] for row in sizes.collect())
 
 
+@contextmanager
+def finished_stages(spark):
+    """Give a list that, after the block, holds the counters of the stages that ran in it."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    ids = {stage_id for job in jobs for stage_id in job.stageIds if tracker.getStageInfo(stage_id)}
+    stages += [stage for stage in map(store.lastStageAttempt, ids) if stage.numCompleteTasks()]
+
+
 def assert_matches_sql(result, sql, data_dir):
     """The DataFrame has the columns, types and rows of the SQL."""
     cursor = database(data_dir).execute(sql)
