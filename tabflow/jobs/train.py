@@ -1,7 +1,6 @@
 """Fitting a classifier on the training side, measuring it on the test side, and saving it."""
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -20,7 +19,7 @@ from tabflow.operators.encoding import FeatureEncoder, model_row_bytes, model_ta
 from tabflow.operators.joins import join_spread
 from tabflow.operators.metrics import evaluate
 from tabflow.operators.portable import portable_model
-from tabflow.operators.sizes import ModelTooLargeError, bound_partitions
+from tabflow.operators.sizes import ModelTooLargeError, bound_partitions, measure_partitions
 from tabflow.operators.split import SIDE
 from tabflow.passengers import DATASET
 from tabflow.schema import require_columns, verbatim
@@ -63,7 +62,8 @@ def train(
         fit_and_test = partial(_fit_and_test, table, encoder, dataset)
         fit, _ = run_together(spark, fit_and_test, raw_test.count)
         with cached(fit.tested):
-            report = partial(_held_out_report, fit, raw_test, dataset)
+            # Planning the join fills the cache. Two readers at once would both compute it.
+            report = _held_out_report(fit, raw_test, dataset)
             return _finish(fit, report, model_path, predictions_path)
 
 
@@ -86,7 +86,7 @@ def train_and_score(
             "probability",
             "prediction",
         )
-        return _finish(fit, lambda: predictions, model_path, predictions_path)
+        return _finish(fit, predictions, model_path, predictions_path)
 
 
 def trace_rows(raw: DataFrame, dataset: Dataset, classifier: Classifier) -> DataFrame:
@@ -146,19 +146,20 @@ def _as_report(scored: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def _fit_and_test(table: DataFrame, encoder: FeatureEncoder, dataset: Dataset) -> _Fit:
-    training, test = (table.where(dataset.side() == side) for side in ("train", "test"))
-    regression, coefficients = fit_regression(training, dataset.budget)
-    test, _ = bound_partitions(test, model_row_bytes(table))
+    sided = table.withColumn(SIDE, dataset.side())
+    sides = [F.col(SIDE) == side for side in ("train", "test")]
+    training, test = (sided.where(side).drop(SIDE) for side in sides)
+    training_sizes, test_sizes = measure_partitions(sided, *sides)
+    regression, coefficients = fit_regression(training, dataset.budget, training_sizes)
+    test, _ = bound_partitions(test, model_row_bytes(table), test_sizes)
     return _Fit(Classifier(encoder, coefficients), regression, coefficients.score_vectors(test))
 
 
-def _finish(
-    fit: _Fit, make_predictions: Callable[[], DataFrame], model_path: str, predictions_path: str
-) -> Training:
+def _finish(fit: _Fit, predictions: DataFrame, model_path: str, predictions_path: str) -> Training:
     spark = fit.tested.sparkSession
     written, quality, _ = run_together(
         spark,
-        lambda: replace_table(make_predictions(), predictions_path),
+        lambda: replace_table(predictions, predictions_path),
         lambda: evaluate(fit.tested).first(),
         lambda: _save(spark, fit, model_path),
     )

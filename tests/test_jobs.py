@@ -25,6 +25,7 @@ from tests.made_up_passengers import HEADINGS, rows
 from tests.support import (
     assert_rows,
     converged_terms,
+    finished_stages,
     margins,
     pairwise_auc,
     partition_rows,
@@ -128,6 +129,24 @@ def test_held_out_rows_of_a_crowded_partition_are_scored_by_many_tasks(spark, ou
     assert sum(sizes) == training.test_rows == training.predictions.where("side = 'test'").count()
 
 
+def test_training_reads_the_model_table_to_count_to_fit_and_to_test(spark, tmp_path, out):
+    # Made-up passengers, some of them twice and some without an id.
+    raw = rows(range(3_000)) + rows(range(100)) + [(None, *row[1:]) for row in rows(range(50))]
+    path = write_csv_file(tmp_path / "in.csv", [HEADINGS, *raw])
+    preprocess(spark, path, out("table"), out("readable"))
+    with finished_stages(spark) as stages:
+        training = train(spark, out("table"), path, out("model"), out("report"))
+    # One pass counts both sides, Spark ML takes two, and one scores the test side.
+    assert sum(stage.inputRecords() for stage in stages) // len(raw) == 4
+
+    keys = small_table(spark, [row[:1] for row in raw], "id bigint")
+    tested = [row.id for row in DATASET.holdout.split_by_key(keys, "id")[1].collect()]
+    assert training.test_rows == len(tested)
+    assert training.classifier.coefficients.train_rows == len(raw) - len(tested)
+    pairs = [row for key in tested for row in raw if row[0] == key]
+    assert_rows(training.predictions.select(COLUMNS), pairs)
+
+
 def test_training_checks_the_model_table(spark, out):
     write_table(spark.range(3).toDF("passenger_id"), out("table"))
     with pytest.raises(MissingColumnsError, match="features, label"):

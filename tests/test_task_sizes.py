@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tabflow.operators.classifier import fit_regression
 from tabflow.operators.encoding import assemble
-from tests.support import partition_rows, settings
+from tabflow.operators.sizes import measure_partitions
+from tests.support import finished_stages, partition_rows, settings
 
 # Room for 500 rows of two features, a key and a label.
 SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": str(500 * 4 * 8)}
@@ -29,6 +30,20 @@ def test_crowded_partition_is_spread_before_the_fit(spark, described):
     assert coefficients.by_term("ab") == pytest.approx(expected.by_term("ab"), abs=1e-9)
 
 
+def test_spread_rows_are_counted_once_and_shuffled_once(spark):
+    with settings(spark, SMALL_TASKS), finished_stages(spark) as stages:
+        fit_regression(table_of(spark.range(0, 10_000, 1, 1)))
+    assert 10_000 <= sum(stage.shuffleWriteRecords() for stage in stages) < 11_000
+    assert 20_000 <= sum(stage.inputRecords() for stage in stages) < 21_000
+
+
+def test_partitions_are_measured_for_several_conditions_at_once(spark):
+    table = spark.range(0, 30, 1, 3).select(F.nullif("id", F.lit(0)).alias("id"))
+    conditions = F.col("id") < 14, F.col("id") >= 14, F.col("id") < 0
+    assert measure_partitions(table, *conditions) == [(13, 9), (16, 10), (0, 0)]
+    assert measure_partitions(table.limit(0), *conditions) == [(0, 0)] * 3
+
+
 def test_partitions_within_the_limit_are_fitted_where_they_are(spark):
     with settings(spark, SMALL_TASKS):
         regression, _ = fit_regression(table_of(spark.range(0, 1_500, 1, 3).where("id < 1100")))
